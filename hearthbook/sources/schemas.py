@@ -32,7 +32,11 @@ class TableSpec:
     allowed: dict[str, tuple[str, ...]] = field(default_factory=dict)
     # column -> (low, high, low_inclusive, high_inclusive); None means unbounded
     ranges: dict[str, tuple] = field(default_factory=dict)
+    # (earlier, later, rule name): rows where earlier >= later break the rule
+    ordered: tuple[tuple[str, str, str], ...] = ()
     unique: tuple[str, ...] = ()
+    # (column, parent table, parent column, relation name)
+    references: tuple[tuple[str, str, str, str], ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -72,7 +76,9 @@ SVC_BOOKINGS = TableSpec(
     not_null=("member_id", "start_time", "end_time", "status", "created_at"),
     lengths={"status": 20, "cancellation_reason": 4000},
     allowed={"status": SVC_BOOKING_STATUSES},
+    ordered=(("start_time", "end_time", "start_before_end"),),
     unique=("booking_id",),
+    references=(("member_id", "svc_members", "member_id", "bookings_member_fk"),),
 )
 
 SVC_BOOKING_ITEMS = TableSpec(
@@ -80,11 +86,12 @@ SVC_BOOKING_ITEMS = TableSpec(
     columns=(("booking_item_id", LONG), ("booking_id", LONG), ("service_name", STR), ("quantity", dec(10, 2)),
              ("unit_price", dec(12, 2)), ("discount_pct", dec(5, 2))),
     key="booking_item_id",
-    not_null=("booking_id", "service_name", "quantity", "unit_price", "discount_pct"),
+    not_null=("booking_item_id", "booking_id", "service_name", "quantity", "unit_price", "discount_pct"),
     lengths={"service_name": 200},
     ranges={"quantity": (0, None, False, True), "unit_price": (0, None, True, True),
             "discount_pct": (0, 100, True, True)},
     unique=("booking_item_id",),
+    references=(("booking_id", "svc_bookings", "booking_id", "booking_items_booking_fk"),),
 )
 
 HTL_MEMBERS = TableSpec(
@@ -120,6 +127,8 @@ HTL_BOOKINGS = TableSpec(
     allowed={"status": HTL_BOOKING_STATUSES},
     ranges={"num_guests": (1, 10, True, True)},
     unique=("booking_id",),
+    references=(("member_id", "htl_members", "member_id", "bookings_member_fk"),
+                ("room_id", "htl_rooms", "room_id", "bookings_room_fk")),
 )
 
 HTL_PAYMENTS = TableSpec(
@@ -132,6 +141,7 @@ HTL_PAYMENTS = TableSpec(
     allowed={"method": HTL_PAYMENT_METHODS},
     ranges={"amount": (0, None, True, True)},
     unique=("payment_id",),
+    references=(("booking_id", "htl_bookings", "booking_id", "payments_booking_fk"),),
 )
 
 HTL_BOOKINGS_AUDIT = TableSpec(
