@@ -16,6 +16,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,7 +34,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def configure(spark: SparkSession) -> None:
     """Apply the runtime-settable part of ``SESSION_CONF`` to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
@@ -67,3 +68,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     session setting when the context has none yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for grouped pandas steps).
+
+    The package is zipped into the shared folder and added with ``addPyFile`` once
+    per application, so executors fetch it from a location they all reach.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(root.rglob("*.py")):
+            zf.write(f, f"{root.name}/{f.relative_to(root)}")
+        for f in sorted(root.rglob("*.sql")):
+            zf.write(f, f"{root.name}/{f.relative_to(root)}")
+    target = f"{new_run_dir(spark, 'pyfiles')}/{root.name}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
