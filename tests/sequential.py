@@ -65,3 +65,58 @@ def upsert(requests, members):
             state[mid if mid is not None else ("new", seq)] = {"email": r["email"], "status": status}
             out[seq] = (action, True, None, old)
     return out
+
+
+OCCUPYING = {"CONFIRMED", "CHECKED_IN"}
+
+
+def hotel_cycle(requests, members, rooms, bookings, creates_check_availability=True, only_creates=False):
+    """Hotel booking requests one at a time: outcome per request seq as
+    ``(applied, error_code, error_message)``; creates get ``("new", seq)`` ids."""
+    people = {m["member_id"]: m["status"] for m in members}
+    cap = {r["room_id"]: r["capacity"] for r in rooms}
+    state = {b["booking_id"]: dict(b) for b in bookings}
+    out = {}
+    for seq, r in sorted(_distinct(requests, "request_seq").items()):
+        act = r["action"]
+        guests = r["num_guests"] if r["num_guests"] is not None else 1
+        if only_creates and act != "CREATE":
+            continue
+        if act == "CREATE" and creates_check_availability:
+            if r["member_id"] not in people:
+                out[seq] = (False, -20005)
+            elif people[r["member_id"]] is not None and people[r["member_id"]] != "ACTIVE":
+                out[seq] = (False, -20001)
+            elif r["room_id"] not in cap:
+                out[seq] = (False, -20005)
+            elif guests > cap[r["room_id"]]:
+                out[seq] = (False, -20002)
+            elif r["end_date"] <= r["start_date"]:
+                out[seq] = (False, -20003)
+            elif any(b["room_id"] == r["room_id"] and b["status"] in OCCUPYING and b["start_date"] < r["end_date"]
+                     and b["end_date"] > r["start_date"] for b in state.values()):
+                out[seq] = (False, -20004)
+            else:
+                state[("new", seq)] = {"room_id": r["room_id"], "start_date": r["start_date"],
+                                       "end_date": r["end_date"], "status": "CONFIRMED"}
+                out[seq] = (True, None)
+            continue
+        if act in ("UPDATE", "DELETE") and r["booking_id"] not in state:
+            out[seq] = (False, "not_found")
+            continue
+        if act == "DELETE":
+            del state[r["booking_id"]]
+            out[seq] = (True, None)
+            continue
+        if r["end_date"] <= r["start_date"]:
+            out[seq] = (False, -20010)
+        elif r["room_id"] not in cap:
+            out[seq] = (False, "room_not_found")
+        elif guests > cap[r["room_id"]]:
+            out[seq] = (False, -20011)
+        else:
+            key = r["booking_id"] if act == "UPDATE" else ("new", seq)
+            state[key] = {"room_id": r["room_id"], "start_date": r["start_date"], "end_date": r["end_date"],
+                          "status": r["status"] if act == "UPDATE" else (r["status"] or "CONFIRMED")}
+            out[seq] = (True, None)
+    return out
