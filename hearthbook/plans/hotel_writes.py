@@ -95,7 +95,7 @@ def validate_booking_changes(requests: DataFrame, rooms: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- updates and deletes
 
-def _updates_and_deletes(reqs: DataFrame, rooms: DataFrame, state: DataFrame) -> DataFrame:
+def updates_and_deletes(reqs: DataFrame, rooms: DataFrame, state: DataFrame) -> DataFrame:
     """Outcome, before and after image of every UPDATE and DELETE request.
 
     A stored stay exists until its first DELETE; an UPDATE applies when the stay
@@ -142,7 +142,7 @@ def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataF
     change has its before and after image."""
     reqs = distinct_requests(requests)
     state = distinct_by_key(bookings, "booking_id")
-    ud = _updates_and_deletes(reqs, rooms, state)
+    ud = updates_and_deletes(reqs, rooms, state)
     creates = _change_rules(rooms, reqs.filter(F.col("action") == "CREATE"))
     ok = creates.filter(F.col("_msg").isNull()).select("request_seq")
     start = id_floor((state, "booking_id"), (payments, "payment_id"))
