@@ -78,3 +78,16 @@ def htl_room_availability(spark: SparkSession, path: str) -> DataFrame:
 
 def htl_room_overlap_pairs(spark: SparkSession, path: str) -> DataFrame:
     return ha.room_overlap_pairs(*_t(spark, path, "bookings"))
+
+
+def htl_statement_lines(spark: SparkSession, path: str) -> DataFrame:
+    from hearthbook.plans.reports import statement_lines
+
+    return statement_lines(*_t(spark, path, "members", "bookings", "payments"))
+
+
+def htl_occupancy_report_lines(spark: SparkSession, path: str, start: str = "2025-09-01 00:00:00",
+                               end: str = "2025-09-30 00:00:00") -> DataFrame:
+    from hearthbook.plans.reports import occupancy_report_lines
+
+    return occupancy_report_lines(*_t(spark, path, "rooms", "bookings"), start=start, end=end)

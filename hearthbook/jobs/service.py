@@ -61,3 +61,22 @@ def svc_booking_total_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def svc_monthly_active_members_approx(spark: SparkSession, path: str) -> DataFrame:
     return sa.monthly_active_members_approx(*_tables(spark, path))
+
+
+def svc_member_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
+    from hearthbook.plans.identity import identity_clusters
+
+    return identity_clusters(read_table(spark, path, "svc_members"))
+
+
+def svc_activity_report_lines(spark: SparkSession, path: str, start: str = "2025-08-02 00:00:00",
+                              end: str = "2025-09-02 00:00:00") -> DataFrame:
+    from hearthbook.plans.reports import activity_report_lines
+
+    return activity_report_lines(*_tables(spark, path), start=start, end=end)
+
+
+def svc_monthly_report_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    from hearthbook.plans.reports import monthly_report_lines
+
+    return monthly_report_lines(*_tables(spark, path), year=year)
