@@ -136,16 +136,18 @@ def _created_rows(creates: DataFrame, as_of) -> Column:
 
 
 def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataFrame, payments: DataFrame,
-                          as_of: str | dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                          as_of: str | dt.datetime = DEFAULT_AS_OF,
+                          start_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply creates, updates and deletes in order with the insert-and-update rules
     (no availability or member checks). Returns ``(changes, new_bookings)``; each
-    change has its before and after image."""
+    change has its before and after image. New stays get ids from ``start_id``
+    (default: above every stay and payment id in use)."""
     reqs = distinct_requests(requests)
     state = distinct_by_key(bookings, "booking_id")
     ud = updates_and_deletes(reqs, rooms, state)
     creates = _change_rules(rooms, reqs.filter(F.col("action") == "CREATE"))
     ok = creates.filter(F.col("_msg").isNull()).select("request_seq")
-    start = id_floor((state, "booking_id"), (payments, "payment_id"))
+    start = start_id if start_id is not None else id_floor((state, "booking_id"), (payments, "payment_id"))
     new_ids = global_rank(ok, [F.col("request_seq").asc()], "_new_id", start=start)
     creates = (creates.join(new_ids, "request_seq", "left")
                .withColumn("booking_id", F.col("_new_id")))
