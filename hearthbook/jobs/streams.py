@@ -107,3 +107,34 @@ def htl_audit_stream(spark: SparkSession, path: str, as_of: str = AS_OF, actor:
     out = _run(spark, runner, src, state_root, finish)
     return out.select("request_seq", "booking_id", "action", "old_status", "new_status", "old_start_date",
                       "old_end_date", "new_start_date", "new_end_date")
+
+
+def svc_member_value_incremental(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
+                                 state_root: str | None = None) -> DataFrame:
+    """The member value table maintained from streams of bookings and items."""
+    from hearthbook.streaming.incremental import (IncrementalView, member_value_initial, member_value_update,
+                                                  unified_stream)
+
+    members = read_table(spark, path, "svc_members")
+    sources = sources or {"bookings": table_glob(path, "svc_bookings"), "items": table_glob(path, "svc_booking_items")}
+    state_root = state_root or new_run_dir(spark, "svc-member-value")
+    stream = unified_stream({"bookings": request_stream(spark, sources["bookings"], "svc_bookings"),
+                             "items": request_stream(spark, sources["items"], "svc_booking_items")})
+    view = IncrementalView(spark, state_root, member_value_initial(spark, members), member_value_update(members))
+    view.run(stream, f"{state_root}/_source")
+    return view.table()
+
+
+def htl_member_ltv_incremental(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
+                               state_root: str | None = None) -> DataFrame:
+    """Guest lifetime value maintained from streams of stays and payments."""
+    from hearthbook.streaming.incremental import IncrementalView, member_ltv_initial, member_ltv_update, unified_stream
+
+    members = read_table(spark, path, "htl_members")
+    sources = sources or {"bookings": table_glob(path, "htl_bookings"), "payments": table_glob(path, "htl_payments")}
+    state_root = state_root or new_run_dir(spark, "htl-member-ltv")
+    stream = unified_stream({"bookings": request_stream(spark, sources["bookings"], "htl_bookings"),
+                             "payments": request_stream(spark, sources["payments"], "htl_payments")})
+    view = IncrementalView(spark, state_root, member_ltv_initial(spark, members), member_ltv_update(members))
+    view.run(stream, f"{state_root}/_source")
+    return view.table()

@@ -56,3 +56,57 @@ def test_stream_restart_equals_batch(spark, odd, tmp_path, kind):
                                              read_table(spark, odd, "svc_bookings"))
         cols = ["request_seq", "action", "accepted", "error_code", "error_message"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def _split(spark, path, name, folder, pieces=3):
+    df = read_table(spark, path, name)
+    col = df.columns[0]
+    out = []
+    for i in range(pieces):
+        target = f"{folder}/{name}/part{i}"
+        df.filter(F.abs(F.xxhash64(col)) % pieces == i).coalesce(1).write.parquet(target)
+        out.append(target)
+    return out
+
+
+def test_member_value_incremental_equals_full(spark, odd, tmp_path):
+    from hearthbook.plans import service_analytics as sa
+
+    # Items arrive first, bookings later and partly twice.
+    items = _split(spark, odd, "svc_booking_items", str(tmp_path))
+    bookings = _split(spark, odd, "svc_bookings", str(tmp_path))
+    inbox_b, inbox_i = str(tmp_path / "in_b"), str(tmp_path / "in_i")
+    state = str(tmp_path / "state")
+    sources = {"bookings": f"{inbox_b}/*/*.parquet", "items": f"{inbox_i}/*/*.parquet"}
+    for i, p in enumerate(items[:2]):
+        spark.read.parquet(p).write.parquet(f"{inbox_i}/{i}")
+    spark.read.parquet(bookings[0]).write.parquet(f"{inbox_b}/0")
+    streams.svc_member_value_incremental(spark, odd, sources, state)
+    spark.read.parquet(items[2]).write.parquet(f"{inbox_i}/2")
+    for i, p in enumerate(bookings[1:] + bookings[:1], start=1):
+        spark.read.parquet(p).write.parquet(f"{inbox_b}/{i}")
+    got = streams.svc_member_value_incremental(spark, odd, sources, state)
+    full = sa.member_value(*(read_table(spark, odd, t) for t in ("svc_members", "svc_bookings", "svc_booking_items")))
+    cols = ["member_id", "lifetime_spend", "last_booking_at", "total_bookings", "value_segment"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
+
+
+def test_member_ltv_incremental_cancellation(spark, odd, tmp_path):
+    from hearthbook.plans import hotel_analytics as ha
+
+    payments = _split(spark, odd, "htl_payments", str(tmp_path))
+    bookings = read_table(spark, odd, "htl_bookings")
+    inbox_b, inbox_p = str(tmp_path / "in_b"), str(tmp_path / "in_p")
+    state = str(tmp_path / "state")
+    sources = {"bookings": f"{inbox_b}/*/*.parquet", "payments": f"{inbox_p}/*/*.parquet"}
+    # First every stay arrives as not cancelled; the real status arrives later.
+    bookings.withColumn("status", F.when(F.col("status") == "CANCELLED", F.lit("CONFIRMED"))
+                        .otherwise(F.col("status"))).write.parquet(f"{inbox_b}/0")
+    for i, p in enumerate(payments):
+        spark.read.parquet(p).write.parquet(f"{inbox_p}/{i}")
+    streams.htl_member_ltv_incremental(spark, odd, sources, state)
+    bookings.filter(F.col("status") == "CANCELLED").write.parquet(f"{inbox_b}/1")
+    got = streams.htl_member_ltv_incremental(spark, odd, sources, state)
+    full = ha.member_ltv(*(read_table(spark, odd, t) for t in ("htl_members", "htl_bookings", "htl_payments")))
+    cols = ["member_id", "total_bookings", "total_revenue", "last_booking_date"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
