@@ -91,3 +91,9 @@ def htl_occupancy_report_lines(spark: SparkSession, path: str, start: str = "202
     from hearthbook.plans.reports import occupancy_report_lines
 
     return occupancy_report_lines(*_t(spark, path, "rooms", "bookings"), start=start, end=end)
+
+
+def htl_cancellation_risk(spark: SparkSession, path: str, as_of: str = ha.DEFAULT_AS_OF) -> DataFrame:
+    from hearthbook.plans.risk import cancellation_risk
+
+    return cancellation_risk(*_t(spark, path, "members", "rooms", "bookings", "payments"), as_of=as_of)
