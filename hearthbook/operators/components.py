@@ -39,6 +39,14 @@ def _small_star(norm: DataFrame) -> DataFrame:
     return spokes.unionByName(centre)
 
 
+def _is_star_forest(norm: DataFrame) -> bool:
+    """True when every component is already a star around its smallest node: each
+    ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``."""
+    fanned = norm.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("hi")
+    chained = norm.select("hi").join(norm.select(F.col("lo").alias("hi")), "hi", "left_semi")
+    return fanned.unionByName(chained).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, component`` for every node of ``nodes`` (a single ``node`` column of
     longs); ``edges`` has long columns ``a`` and ``b``. The component id is the
@@ -46,13 +54,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     norm = _normalize(edges).checkpoint(eager=True)
-    previous = None
     for _ in range(max_rounds):
-        norm = _normalize(_small_star(_normalize(_large_star(norm)))).checkpoint(eager=True)
-        signature = norm.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if signature == previous:
+        if _is_star_forest(norm):
             break
-        previous = signature
+        norm = _normalize(_small_star(_normalize(_large_star(norm)))).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
     roots = norm.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

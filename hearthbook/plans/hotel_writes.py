@@ -27,6 +27,7 @@ from hearthbook.operators.integrity import union_all
 from hearthbook.operators.intervals import overlap_join, self_overlap_pairs
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
+from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.sources.schemas import HTL_PAYMENT_METHODS
 
 DEFAULT_AS_OF = "2025-09-01 12:00:00"
@@ -252,9 +253,10 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
     ``changes`` (applied updates and deletes of the same batch, with before and
     after images) makes the stays they touch change over request order.
     """
+    ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests).filter(F.col("action") == "CREATE")
     state = distinct_by_key(bookings, "booking_id")
-    checked = _create_rules(reqs, members, rooms)
+    checked = _create_rules(reqs, members, rooms).checkpoint()
     cands = checked.filter(F.col("_msg").isNull()).select("request_seq", "room_id", "start_date", "end_date")
     occupying = F.col("status").isin(*HTL_OCCUPYING)
     if changes is not None:
@@ -269,7 +271,7 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
             F.coalesce("after.start_date", "before.start_date").alias("start_date"),
             F.coalesce("after.end_date", "before.end_date").alias("end_date"),
             F.coalesce(F.col("after.status").isin(*HTL_OCCUPYING), F.lit(False)).alias("_occupying"))
-        versions = stored_v.unionByName(change_v)
+        versions = stored_v.unionByName(change_v).checkpoint()
     else:
         touched = state.limit(0).select("booking_id")
         versions = None
@@ -277,7 +279,7 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
               .select("room_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")))
     blocked = (overlap_join(cands, static, "room_id", "start_date", "end_date", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
-    live = cands.join(blocked, "request_seq", "left_anti")
+    live = cands.join(blocked, "request_seq", "left_anti").checkpoint()
     r_node = node("request", F.col("request_seq"))
     pairs = self_overlap_pairs(live, "room_id", "request_seq", "start_date", "end_date", bucket_seconds)
     edge_parts = [pairs.select(node("request", F.col("request_seq_a")).alias("a"),
@@ -302,11 +304,12 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
     unavailable = F.col("_msg").isNull() & ~F.col("accepted")
     decided = (decided
                .withColumn("error_code", F.when(unavailable, F.lit(-20004)).otherwise(F.col("_code")).cast("int"))
-               .withColumn("error_message", F.when(unavailable, F.lit(MSG_UNAVAILABLE)).otherwise(F.col("_msg"))))
+               .withColumn("error_message", F.when(unavailable, F.lit(MSG_UNAVAILABLE)).otherwise(F.col("_msg")))
+               ).checkpoint()
     start = id_floor((state, "booking_id"), (payments, "payment_id"))
     new_ids = global_rank(decided.filter("accepted").select("request_seq"), [F.col("request_seq").asc()],
                           "booking_id", start=start)
-    decided = decided.drop("booking_id").join(new_ids, "request_seq", "left")
+    decided = decided.drop("booking_id").join(new_ids, "request_seq", "left").checkpoint()
     outcomes = decided.select("request_seq", "booking_id", "accepted", "error_code", "error_message")
     created = decided.filter("accepted").select(
         "request_seq", "booking_id", F.lit("CREATE").alias("action"), F.lit(True).alias("applied"),

@@ -23,6 +23,7 @@ from hearthbook.operators.integrity import union_all
 from hearthbook.operators.intervals import overlap_join, self_overlap_pairs
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
+from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.sources.schemas import SVC_BOOKING_STATUSES, SVC_MEMBER_STATUSES
 
 DEFAULT_AS_OF = "2025-09-01 12:00:00"
@@ -179,12 +180,13 @@ def upsert_members(members: DataFrame, requests: DataFrame,
     stored member to its email, so a request that frees an email and one that
     takes it are replayed together.
     """
-    reqs = conformed_member_requests(requests)
+    ensure_checkpoint_dir(requests.sparkSession)
+    reqs = conformed_member_requests(requests).checkpoint()
     asked_ids = reqs.select("member_id").filter(F.col("member_id").isNotNull()).distinct()
     asked_emails = reqs.select("email").distinct()
     relevant = (members.join(asked_ids, "member_id", "left_semi")
                 .unionByName(members.join(asked_emails, "email", "left_semi")).distinct()
-                .select("member_id", "email", "status"))
+                .select("member_id", "email", "status")).checkpoint()
     r_node = node("request", F.col("request_seq"))
     edges = union_all([
         reqs.filter(F.col("member_id").isNotNull()).select(r_node.alias("a"), node("entity", F.col("member_id")).alias("b")),
@@ -206,10 +208,10 @@ def upsert_members(members: DataFrame, requests: DataFrame,
     folded = fold_islands(fold_rows, _fold_upserts, UPSERT_FOLD_SCHEMA)
     outcomes = (reqs.join(folded, "request_seq")
                 .select("request_seq", "member_id", "email", "full_name", "phone", "action", "accepted",
-                        "error_code", "error_message", "old_status", F.col("status").alias("new_status")))
+                        "error_code", "error_message", "old_status", F.col("status").alias("new_status"))).checkpoint()
     new_ids = _assign_member_ids(members, outcomes)
     outcomes = (outcomes.join(new_ids, "request_seq", "left")
-                .withColumn("member_id", F.coalesce("member_id", "_new_id")).drop("_new_id"))
+                .withColumn("member_id", F.coalesce("member_id", "_new_id")).drop("_new_id")).checkpoint()
     return outcomes, _apply_upserts(members, outcomes, as_of)
 
 
@@ -328,7 +330,8 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     share a booking id or overlap in time for one member; each island is replayed
     in order. Only an accepted request blocks later ones.
     """
-    validated = validate_booking_requests(requests, members, as_of)
+    ensure_checkpoint_dir(requests.sparkSession)
+    validated = validate_booking_requests(requests, members, as_of).checkpoint()
     state = distinct_by_key(bookings, "booking_id")
     cands = (validated.filter("accepted")
              .select("request_seq", "booking_id", "member_id", "start_time", "end_time", "status"))
@@ -341,7 +344,8 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     blocked = (overlap_join(cands.filter(active).select("request_seq", "member_id", "start_time", "end_time"),
                             static, "member_id", "start_time", "end_time", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
-    live = cands.join(blocked, "request_seq", "left_anti")
+    live = cands.join(blocked, "request_seq", "left_anti").checkpoint()
+    dynamic = dynamic.checkpoint()
 
     r_node = node("request", F.col("request_seq"))
     live_active = live.filter(active).select("member_id", "request_seq", "start_time", "end_time")
@@ -386,13 +390,13 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
                .withColumn("action", F.when(F.coalesce("_stored", F.lit(False))
                                             | F.coalesce(F.col("_first") < F.col("request_seq"), F.lit(False)),
                                             F.lit("UPDATE")).otherwise(F.lit("INSERT")))
-               .drop("_stored", "_first"))
+               .drop("_stored", "_first")).checkpoint()
     created = decided.filter(F.col("accepted") & F.col("booking_id").isNull()).select("request_seq")
     top = (state.select("booking_id").unionByName(decided.select("booking_id"))
            .agg(F.max("booking_id")).first()[0]) or 0
     new_ids = global_rank(created, [F.col("request_seq").asc()], "_new_id", start=int(top) + 1)
     decided = (decided.join(new_ids, "request_seq", "left")
-               .withColumn("booking_id", F.coalesce("booking_id", "_new_id")).drop("_new_id"))
+               .withColumn("booking_id", F.coalesce("booking_id", "_new_id")).drop("_new_id")).checkpoint()
     outcomes = decided.select("request_seq", "booking_id", "action", "accepted", "error_code", "error_message")
     return outcomes, _apply_admissions(state, decided, as_of)
 
