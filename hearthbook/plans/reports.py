@@ -64,8 +64,7 @@ def activity_report_lines(members: DataFrame, bookings: DataFrame, items: DataFr
     by its priced lines by service name."""
     summary = sa.member_activity_summary(members, bookings, items, start, end)
     lo, hi = ts_lit(start), ts_lit(end)
-    in_range = (sa.booking_values(bookings, items)
-                .filter((F.col("start_time") >= lo) & (F.col("start_time") < hi))
+    in_range = (sa.booking_values(bookings, items, (F.col("start_time") >= lo) & (F.col("start_time") < hi))
                 .join(members.select("member_id"), "member_id", "left_semi"))
     eid = F.col("member_id").cast("string")
     header = summary.select(eid.alias("entity_id"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,8 +27,14 @@ DEFAULT_AS_OF = "2025-09-01 12:00:00"
 BOOKING_COLUMNS = ["member_id", "start_time", "end_time", "status"]
 
 
-def distinct_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Service bookings, one row per ``booking_id`` (copies of a row count once)."""
+def distinct_bookings(bookings: DataFrame, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Service bookings, one row per ``booking_id`` (copies of a row count once).
+
+    ``where`` is applied before de-duplication: rows with equal ids are exact
+    copies, so this is equivalent, and it lets the predicate reach the Parquet scan.
+    """
+    if where is not None:
+        bookings = bookings.filter(where)
     return distinct_by_key(bookings, "booking_id", columns or BOOKING_COLUMNS)
 
 
@@ -44,23 +50,25 @@ def booking_totals(items: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("item_count")))
 
 
-def booking_values(bookings: DataFrame, items: DataFrame) -> DataFrame:
+def booking_values(bookings: DataFrame, items: DataFrame, where: Column | None = None) -> DataFrame:
     """Distinct bookings with ``booking_total`` and ``item_count`` (0 and 0 without items).
 
     Both sides are hash-partitioned on ``booking_id`` by their own aggregation, so
     the join adds no further exchange.
     """
     totals = booking_totals(items)
-    return (distinct_bookings(bookings).join(totals, "booking_id", "left")
+    return (distinct_bookings(bookings, where=where).join(totals, "booking_id", "left")
             .withColumn("booking_total", F.coalesce("booking_total", F.lit(0)).cast(LINE_TYPE))
             .withColumn("item_count", F.coalesce("item_count", F.lit(0)).cast("long")))
 
 
-def booking_overview(members: DataFrame, bookings: DataFrame, items: DataFrame) -> DataFrame:
+def booking_overview(members: DataFrame, bookings: DataFrame, items: DataFrame,
+                     where: Column | None = None) -> DataFrame:
     """One row per booking of a known member, with the member's name and email, the
-    booking's exact value and its number of priced lines. Every status is kept."""
+    booking's exact value and its number of priced lines. Every status is kept
+    unless ``where`` narrows the bookings."""
     people = members.select("member_id", "full_name", "email")
-    return (booking_values(bookings, items).join(people, "member_id", "inner")
+    return (booking_values(bookings, items, where).join(people, "member_id", "inner")
             .select("booking_id", "member_id", "start_time", "end_time", "status", "full_name", "email",
                     "booking_total", "item_count"))
 
@@ -92,8 +100,14 @@ def member_segments(members: DataFrame, bookings: DataFrame, items: DataFrame) -
     return member_value(members, bookings, items).select("member_id", "value_segment")
 
 
-def _earning(overview: DataFrame) -> DataFrame:
-    return overview.filter(F.col("status").isin(*SVC_EARNING))
+def _earning_between(lo=None, hi=None) -> Column:
+    """Earning status and, when given, ``lo <= start_time < hi``."""
+    cond = F.col("status").isin(*SVC_EARNING)
+    if lo is not None:
+        cond = cond & (F.col("start_time") >= ts_lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("start_time") < ts_lit(hi))
+    return cond
 
 
 def revenue_window(as_of: str | dt.datetime = DEFAULT_AS_OF) -> tuple[dt.datetime, dt.datetime]:
@@ -111,9 +125,8 @@ def revenue_by_segment(members: DataFrame, bookings: DataFrame, items: DataFrame
     to the members' segments, which are computed over all time and statuses.
     """
     lo, hi = revenue_window(as_of)
-    overview = booking_overview(members, bookings, items)
-    monthly = (_earning(overview)
-               .filter((F.col("start_time") >= ts_lit(lo)) & (F.col("start_time") < ts_lit(hi)))
+    overview = booking_overview(members, bookings, items, _earning_between(lo, hi))
+    monthly = (overview
                .groupBy("member_id", month_text("start_time").alias("month"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("booking_total").alias("rev")))
     return (monthly.join(member_segments(members, bookings, items), "member_id")
@@ -129,9 +142,10 @@ def upcoming_daily(members: DataFrame, bookings: DataFrame, items: DataFrame,
     ``as_of``, per day, with distinct members per lifetime value segment."""
     lo = midnight(as_of)
     hi = lo + dt.timedelta(days=days)
-    overview = booking_overview(members, bookings, items)
-    per_member = (overview.filter(F.col("status").isin(*SVC_ACTIVE)
-                                  & (F.col("start_time") >= ts_lit(lo)) & (F.col("start_time") < ts_lit(hi)))
+    upcoming = (F.col("status").isin(*SVC_ACTIVE) & (F.col("start_time") >= ts_lit(lo))
+                & (F.col("start_time") < ts_lit(hi)))
+    overview = booking_overview(members, bookings, items, upcoming)
+    per_member = (overview
                   .groupBy(day_text("start_time").alias("booking_date"), "member_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("item_count").alias("items"),
                        F.sum("booking_total").alias("rev")))
@@ -156,9 +170,8 @@ def member_activity_summary(members: DataFrame, bookings: DataFrame, items: Data
     """Every member with earning bookings and spend starting in ``[start, end)``,
     numbered in report order: spend descending, first character of the name as
     stored, member id."""
-    overview = booking_overview(members, bookings, items)
-    in_range = (_earning(overview)
-                .filter((F.col("start_time") >= ts_lit(start)) & (F.col("start_time") < ts_lit(end)))
+    overview = booking_overview(members, bookings, items, _earning_between(start, end))
+    in_range = (overview
                 .groupBy("member_id")
                 .agg(F.count(F.lit(1)).alias("bookings_in_range"), F.sum("booking_total").alias("spend")))
     rows = (members.select("member_id", "full_name", "status")
@@ -185,8 +198,7 @@ def monthly_revenue(members: DataFrame, bookings: DataFrame, items: DataFrame, y
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     months = spark.range(12).select(
         F.make_date(F.lit(year), (F.col("id") + 1).cast("int"), F.lit(1)).alias("month_start"))
-    agg = (_earning(booking_overview(members, bookings, items))
-           .filter((F.col("start_time") >= ts_lit(lo)) & (F.col("start_time") < ts_lit(hi)))
+    agg = (booking_overview(members, bookings, items, _earning_between(lo, hi))
            .groupBy(F.trunc(F.col("start_time").cast("date"), "month").alias("month_start"))
            .agg(F.count(F.lit(1)).alias("num_bookings"), F.sum("booking_total").alias("revenue")))
     return (months.join(F.broadcast(agg), "month_start", "left")
@@ -204,8 +216,7 @@ def monthly_top_members(members: DataFrame, bookings: DataFrame, items: DataFram
     month, and Spark limits each month's rows before the shuffle."""
     year = year or _year_of(as_of)
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    per_member = (_earning(booking_overview(members, bookings, items))
-                  .filter((F.col("start_time") >= ts_lit(lo)) & (F.col("start_time") < ts_lit(hi)))
+    per_member = (booking_overview(members, bookings, items, _earning_between(lo, hi))
                   .groupBy(F.trunc(F.col("start_time").cast("date"), "month").alias("month_start"), "member_id")
                   .agg(F.sum("booking_total").cast(LINE_TYPE).alias("revenue")))
     w = Window.partitionBy("month_start").orderBy(F.col("revenue").desc(), F.col("member_id").asc())
@@ -220,7 +231,7 @@ def service_revenue(members: DataFrame, bookings: DataFrame, items: DataFrame) -
     """Lines, quantity, exact revenue and distinct bookings per (month, service name)
     over earning bookings of known members. Lines are first summed per booking and
     service, so the distinct booking count needs no expansion."""
-    earning = (distinct_bookings(bookings).filter(F.col("status").isin(*SVC_EARNING))
+    earning = (distinct_bookings(bookings, where=_earning_between())
                .join(members.select("member_id"), "member_id", "left_semi")
                .select("booking_id", month_text("start_time").alias("month")))
     per_booking = (item_lines(items).join(earning, "booking_id")
@@ -270,7 +281,7 @@ def booking_total_quantiles(members: DataFrame, bookings: DataFrame, items: Data
                             accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 95th percentile of earning booking value per month
     (relative rank error about ``1/accuracy``), with the exact booking count."""
-    overview = _earning(booking_overview(members, bookings, items))
+    overview = booking_overview(members, bookings, items, _earning_between())
     value = F.col("booking_total").cast("double")
     return (overview.groupBy(month_text("start_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"),
@@ -286,7 +297,7 @@ def monthly_active_members_approx(members: DataFrame, bookings: DataFrame, items
     small groups stay in the sketch's exact list mode). Booking rows feed the
     sketches map-side, so no exchange ever carries the distinct member list.
     """
-    overview = _earning(booking_overview(members, bookings, items))
+    overview = booking_overview(members, bookings, items, _earning_between())
     per_booking = overview.select(month_text("start_time").alias("month"), "member_id")
     return (per_booking.join(member_segments(members, bookings, items), "member_id")
             .groupBy("month", "value_segment")
