@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,19 +198,18 @@ CREATE_FOLD_SCHEMA = T.StructType([T.StructField("request_seq", T.LongType()),
                                    T.StructField("accepted", T.BooleanType())])
 
 
-def _fold_creates(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_creates(rows: list[dict]) -> list[tuple]:
     """Replay one island of room creates in order. Stays changed by updates or
     deletes arrive as versions valid from a request seq on."""
     versions: dict = {}
-    vs = pdf[pdf["_kind"] == "version"].sort_values("request_seq")
-    for bid, seq, room, start, end, occ in zip(vs["_bid"], vs["request_seq"], vs["room_id"], vs["start_date"],
-                                              vs["end_date"], vs["_occupying"]):
-        versions.setdefault(int(bid), []).append((seq, room, start, end, occ))
+    for v in sorted((r for r in rows if r["_kind"] == "version"), key=lambda r: r["request_seq"]):
+        versions.setdefault(int(v["_bid"]), []).append(
+            (v["request_seq"], v["room_id"], v["start_date"], v["end_date"], v["_occupying"]))
     accepted = []
     out = []
-    reqs = pdf[pdf["_kind"] == "request"].sort_values("request_seq")
-    for seq, room, start, end in zip(reqs["request_seq"], reqs["room_id"], reqs["start_date"], reqs["end_date"]):
-        clash = any(r == room and s < end and e > start for r, s, e in accepted)
+    for r in sorted((r for r in rows if r["_kind"] == "request"), key=lambda r: r["request_seq"]):
+        seq, room, start, end = r["request_seq"], r["room_id"], r["start_date"], r["end_date"]
+        clash = any(rm == room and s < end and e > start for rm, s, e in accepted)
         if not clash:
             for history in versions.values():
                 current = None
@@ -224,7 +222,7 @@ def _fold_creates(pdf: pd.DataFrame) -> pd.DataFrame:
         if not clash:
             accepted.append((room, start, end))
         out.append((seq, not clash))
-    return pd.DataFrame(out, columns=["request_seq", "accepted"])
+    return out
 
 
 def _create_rules(reqs: DataFrame, members: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,19 +131,18 @@ UPSERT_FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _fold_upserts(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_upserts(rows: list[dict]) -> list[tuple]:
     """Replay one island of member upserts in request order."""
     members: dict = {}
     holders: dict = {}
-    stored = pdf[pdf["_kind"] == "member"]
-    for mid, email, status in zip(stored["_id"], stored["email"], stored["status"]):
-        members[int(mid)] = [email, status]
-        holders.setdefault(email, set()).add(int(mid))
+    for r in rows:
+        if r["_kind"] == "member":
+            members[int(r["_id"])] = [r["email"], r["status"]]
+            holders.setdefault(r["email"], set()).add(int(r["_id"]))
     out = []
-    reqs = pdf[pdf["_kind"] == "request"].sort_values("request_seq")
-    for seq, has_id, mid, email, status in zip(reqs["request_seq"], reqs["_has_id"], reqs["_id"], reqs["email"],
-                                               reqs["status"]):
-        key = int(mid) if has_id else None
+    for r in sorted((r for r in rows if r["_kind"] == "request"), key=lambda r: r["request_seq"]):
+        seq, email, status = r["request_seq"], r["email"], r["status"]
+        key = int(r["_id"]) if r["_has_id"] else None
         exists = key is not None and key in members
         action = "UPDATE" if exists else "INSERT"
         others = holders.get(email, set()) - ({key} if exists else set())
@@ -162,7 +160,7 @@ def _fold_upserts(pdf: pd.DataFrame) -> pd.DataFrame:
         members[key] = [email, status]
         holders.setdefault(email, set()).add(key)
         out.append((seq, action, True, None, None, old_status))
-    return pd.DataFrame(out, columns=[f.name for f in UPSERT_FOLD_SCHEMA.fields])
+    return out
 
 
 def conformed_member_requests(requests: DataFrame) -> DataFrame:
@@ -293,19 +291,16 @@ ADMIT_FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _fold_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_admissions(rows: list[dict]) -> list[tuple]:
     """Replay one island of booking requests in order against its stored bookings."""
     state: dict = {}
-    stored = pdf[pdf["_kind"] == "booking"]
-    for bid, mid, start, end, status in zip(stored["_id"], stored["member_id"], stored["start_time"],
-                                            stored["end_time"], stored["status"]):
-        state[int(bid)] = (mid, start, end, status)
+    for r in rows:
+        if r["_kind"] == "booking":
+            state[int(r["_id"])] = (r["member_id"], r["start_time"], r["end_time"], r["status"])
     out = []
-    reqs = pdf[pdf["_kind"] == "request"].sort_values("request_seq")
-    for seq, has_id, bid, mid, start, end, status in zip(reqs["request_seq"], reqs["_has_id"], reqs["_id"],
-                                                        reqs["member_id"], reqs["start_time"], reqs["end_time"],
-                                                        reqs["status"]):
-        key = int(bid) if has_id else ("new", int(seq))
+    for r in sorted((r for r in rows if r["_kind"] == "request"), key=lambda r: r["request_seq"]):
+        seq, mid, start, end, status = r["request_seq"], r["member_id"], r["start_time"], r["end_time"], r["status"]
+        key = int(r["_id"]) if r["_has_id"] else ("new", int(seq))
         if status in SVC_ACTIVE:
             clash = any(other != key and m == mid and st in SVC_ACTIVE and s < end and e > start
                         for other, (m, s, e, st) in state.items())
@@ -314,7 +309,7 @@ def _fold_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
                 continue
         state[key] = (mid, start, end, status)
         out.append((seq, True))
-    return pd.DataFrame(out, columns=["request_seq", "accepted"])
+    return out
 
 
 def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: DataFrame,
