@@ -142,6 +142,7 @@ def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataF
     (no availability or member checks). Returns ``(changes, new_bookings)``; each
     change has its before and after image. New stays get ids from ``start_id``
     (default: above every stay and payment id in use)."""
+    ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests)
     state = distinct_by_key(bookings, "booking_id")
     ud = updates_and_deletes(reqs, rooms, state)
@@ -156,7 +157,7 @@ def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataF
         F.col("_code").alias("error_code"), F.col("_msg").alias("error_message"),
         F.lit(None).cast(ROW_TYPE).alias("before"),
         F.when(F.col("_msg").isNull(), _created_rows(creates, as_of)).alias("after"))
-    changes = ud.unionByName(created)
+    changes = ud.unionByName(created).checkpoint()
     return changes, apply_changes(state, changes)
 
 
@@ -325,6 +326,7 @@ def add_payments(bookings: DataFrame, payments: DataFrame, requests: DataFrame,
     cancelled, amount present, method in the allowed set. Returns ``(outcomes,
     new_payments)``; accepted payments get ids above every id in use in request
     order, CARD when no method is given and ``paid_date = as_of``."""
+    ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests)
     stays = distinct_by_key(bookings, "booking_id", ["status"]).select(
         "booking_id", F.col("status").alias("_status"), F.lit(True).alias("_found"))
@@ -343,7 +345,7 @@ def add_payments(bookings: DataFrame, payments: DataFrame, requests: DataFrame,
     ids = global_rank(checked.filter("accepted").select("request_seq"), [F.col("request_seq").asc()],
                       "payment_id", start=start_id)
     decided = checked.join(ids, "request_seq", "left").withColumn(
-        "method", F.when(F.col("accepted"), F.coalesce("method", F.lit("CARD"))))
+        "method", F.when(F.col("accepted"), F.coalesce("method", F.lit("CARD")))).checkpoint()
     outcomes = decided.select("request_seq", "payment_id", "accepted", "error_code", "error_message", "method")
     new_rows = decided.filter("accepted").select("payment_id", "booking_id", "amount", ts_lit(as_of).alias("paid_date"),
                                                  "method", F.lit(None).cast("string").alias("note"))

@@ -88,6 +88,7 @@ def cancel_bookings(bookings: DataFrame, requests: DataFrame,
     later ones see it already cancelled. The earliest request per booking is a
     grouped minimum, not a window, so a booking asked for many times stays cheap.
     """
+    ensure_checkpoint_dir(requests.sparkSession)
     state = distinct_by_key(bookings, "booking_id")
     reqs = distinct_by_key(requests, "request_seq", ["booking_id", "reason"])
     stored = state.select("booking_id", F.col("status").alias("_status"), F.col("start_time").alias("_start"),
@@ -110,7 +111,7 @@ def cancel_bookings(bookings: DataFrame, requests: DataFrame,
         F.when(later, F.lit(-20003)).otherwise(F.col("_code")).cast("int").alias("error_code"),
         F.when(later, F.lit(MSG_ALREADY)).otherwise(F.col("_msg")).alias("error_message"),
         F.when(F.col("_msg").isNull() & ~later, F.coalesce("reason", F.lit(DEFAULT_CANCEL_REASON)))
-        .alias("cancellation_reason"))
+        .alias("cancellation_reason")).checkpoint()
     applied = outcomes.filter("accepted").select("booking_id", F.col("cancellation_reason").alias("_reason"))
     new_bookings = (state.join(applied, "booking_id", "left")
                     .withColumn("status", F.when(F.col("_reason").isNotNull(), F.lit("CANCELLED"))
