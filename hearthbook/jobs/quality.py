@@ -23,7 +23,7 @@ def htl_row_violations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def svc_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
-    return quality.all_duplicate_keys(load_tables(spark, path, "svc"), "svc", normalized_email=True)
+    return quality.all_duplicate_keys(load_tables(spark, path, "svc"), "svc")
 
 
 def htl_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ any violation and quarantines the rest with their rule names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, row_violations,
@@ -21,18 +21,21 @@ def all_row_violations(tables: dict[str, DataFrame], model: str) -> DataFrame:
     return union_all([row_violations(tables[spec.name], spec) for spec in MODELS[model]])
 
 
-def all_duplicate_keys(tables: dict[str, DataFrame], model: str, normalized_email: bool = False) -> DataFrame:
-    """Key values held by more than one distinct row, per table and unique key.
+def _unique_keys(spec: TableSpec) -> list[tuple[str, Column]]:
+    """``(key name, key expression)`` of every uniqueness rule of a table."""
+    keys = [(key, F.col(key)) for key in spec.unique]
+    keys += [(f"{c}_normalized", F.lower(F.trim(c))) for c in spec.normalized_unique]
+    return keys
 
-    With ``normalized_email`` members' emails are also compared trimmed and
-    lower-cased (``email_normalized``)."""
+
+def all_duplicate_keys(tables: dict[str, DataFrame], model: str) -> DataFrame:
+    """Key values held by more than one distinct row, per table and unique key
+    (including keys compared trimmed and lower-cased, such as member emails)."""
     frames = []
     for spec in MODELS[model]:
         rows = tables[spec.name].distinct()
-        for key in spec.unique:
-            frames.append(duplicate_key_values(rows, spec.name, key, F.col(key)))
-        if normalized_email and "email" in spec.unique:
-            frames.append(duplicate_key_values(rows, spec.name, "email_normalized", F.lower(F.trim("email"))))
+        for name, expr in _unique_keys(spec):
+            frames.append(duplicate_key_values(rows, spec.name, name, expr))
     return union_all(frames)
 
 
@@ -50,10 +53,10 @@ def flag_rows(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     """Distinct rows of one table with ``_rules``: every rule they break (column
     rules, duplicated unique keys, missing parents)."""
     rows = tables[spec.name].distinct().withColumn("_rules", broken_rules(spec))
-    for key in spec.unique:
-        dups = (duplicate_key_values(rows, spec.name, key, F.col(key))
-                .select(F.col("key_value").alias("_dup"), F.lit(f"{key}_duplicate").alias("_dup_rule")))
-        rows = (rows.join(dups, F.col(key).cast("string") == F.col("_dup"), "left")
+    for name, expr in _unique_keys(spec):
+        dups = (duplicate_key_values(rows, spec.name, name, expr)
+                .select(F.col("key_value").alias("_dup"), F.lit(f"{name}_duplicate").alias("_dup_rule")))
+        rows = (rows.join(dups, expr.cast("string") == F.col("_dup"), "left")
                 .withColumn("_rules", F.when(F.col("_dup_rule").isNull(), F.col("_rules"))
                             .otherwise(F.array_append("_rules", F.col("_dup_rule"))))
                 .drop("_dup", "_dup_rule"))

@@ -37,6 +37,8 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     # (column, parent table, parent column, relation name)
     references: tuple[tuple[str, str, str, str], ...] = ()
+    # columns also compared trimmed and lower-cased; reported as ``<column>_normalized``
+    normalized_unique: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -66,6 +68,7 @@ SVC_MEMBERS = TableSpec(
     lengths={"email": 255, "full_name": 200, "phone": 50, "status": 20},
     allowed={"status": SVC_MEMBER_STATUSES},
     unique=("member_id", "email"),
+    normalized_unique=("email",),
 )
 
 SVC_BOOKINGS = TableSpec(
