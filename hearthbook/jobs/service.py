@@ -80,3 +80,8 @@ def svc_monthly_report_lines(spark: SparkSession, path: str, year: int | None =
     from hearthbook.plans.reports import monthly_report_lines
 
     return monthly_report_lines(*_tables(spark, path), year=year)
+
+
+def svc_cohort_retention(spark: SparkSession, path: str, horizon: int = 12) -> DataFrame:
+    return sa.cohort_retention(read_table(spark, path, "svc_members"), read_table(spark, path, "svc_bookings"),
+                               horizon=horizon)

@@ -303,3 +303,27 @@ def monthly_active_members_approx(members: DataFrame, bookings: DataFrame, items
             .groupBy("month", "value_segment")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("long")
                  .alias("members_approx")))
+
+
+def cohort_retention(members: DataFrame, bookings: DataFrame, horizon: int = 12) -> DataFrame:
+    """Monthly retention of service members: each known member belongs to the cohort
+    of the month of its first earning booking; for every later month up to
+    ``horizon`` months on, ``active_members`` counts cohort members with an earning
+    booking starting in that month and ``retention`` divides by the cohort size.
+
+    Bookings collapse to one row per (member, month) before any join, so a member
+    with very many bookings costs one row per active month.
+    """
+    active = (distinct_bookings(bookings, ["member_id", "start_time"], where=_earning_between())
+              .join(members.select("member_id"), "member_id", "left_semi")
+              .select("member_id", F.trunc(F.col("start_time").cast("date"), "month").alias("month"))
+              .distinct())
+    firsts = active.groupBy("member_id").agg(F.min("month").alias("cohort"))
+    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offsets = (active.join(firsts, "member_id")
+               .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
+               .filter(F.col("months_since") <= horizon)
+               .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_members")))
+    return (offsets.join(sizes, "cohort")
+            .select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size",
+                    "active_members", (F.col("active_members") / F.col("cohort_size")).alias("retention")))

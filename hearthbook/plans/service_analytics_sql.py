@@ -100,3 +100,15 @@ g AS (SELECT member_id, s1, s2,
              CASE WHEN s2 >= 5000 THEN 'Gold' WHEN s2 >= 1000 THEN 'Silver' WHEN s2 > 0 THEN 'Bronze' ELSE 'New' END AS g2
       FROM s)
 SELECT member_id, s1 AS spend_t1, g1 AS segment_t1, s2 AS spend_t2, g2 AS segment_t2 FROM g WHERE g1 <> g2"""
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT b.member_id, date_trunc('month', b.start_time) AS month
+           FROM svc_bookings b JOIN svc_members m USING (member_id)
+           WHERE b.status IN ('CONFIRMED', 'COMPLETED')),
+f AS (SELECT member_id, MIN(month) AS cohort FROM a GROUP BY member_id),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY cohort),
+o AS (SELECT f.cohort, date_diff('month', f.cohort, a.month) AS months_since, COUNT(*) AS active_members
+      FROM a JOIN f USING (member_id) GROUP BY 1, 2)
+SELECT strftime(o.cohort, '%Y-%m') AS cohort_month, o.months_since, s.cohort_size, o.active_members,
+       CAST(o.active_members AS DOUBLE) / s.cohort_size AS retention
+FROM o JOIN s USING (cohort) WHERE o.months_since <= 12"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.svc_service_revenue, q.SERVICE_REVENUE_SQL, ["month", "service_name"]),
     (jobs.svc_cancellation_rates, q.CANCELLATION_RATES_SQL, ["month", "value_segment"]),
     (jobs.svc_segment_transitions, q.SEGMENT_TRANSITIONS_SQL, ["member_id"]),
+    (jobs.svc_cohort_retention, q.COHORT_RETENTION_SQL, ["cohort_month", "months_since"]),
 ]
 
 
