@@ -40,8 +40,14 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 
 def paid_per_booking(payments: DataFrame) -> DataFrame:
-    """Per stay id: number of payments, exact total, first and last payment date."""
-    return (distinct_payments(payments).groupBy("booking_id")
+    """Per stay id: number of payments, exact total, first and last payment date.
+
+    Copies of a payment share its stay id, so one hash partitioning by stay serves
+    both the de-duplication and the per-stay sums: a single exchange.
+    """
+    distinct = (payments.select("payment_id", "booking_id", "amount", "paid_date", "method")
+                .repartition("booking_id").dropDuplicates(["booking_id", "payment_id"]))
+    return (distinct.groupBy("booking_id")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum(F.coalesce("amount", F.lit(0))).cast(AMOUNT_SUM_TYPE).alias("total_paid"),
                  F.min("paid_date").alias("first_paid"), F.max("paid_date").alias("last_paid")))
