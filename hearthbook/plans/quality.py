@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, row_violations,
-                                            union_all)
+from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, protecting_children,
+                                            row_violations, union_all)
 from hearthbook.sources.schemas import MODELS, SPECS, TableSpec
 from hearthbook.sources.snapshot import publish
 
@@ -49,6 +49,17 @@ def all_orphans(tables: dict[str, DataFrame], model: str) -> DataFrame:
     return union_all(frames)
 
 
+def all_protected_parents(tables: dict[str, DataFrame], model: str) -> DataFrame:
+    """Per declared reference, the parents that existing children protect from
+    deletion, with the number of distinct children."""
+    frames = []
+    for spec in MODELS[model]:
+        for column, parent, parent_column, relation in spec.references:
+            frames.append(protecting_children(tables[spec.name], spec.key, column, tables[parent], parent_column,
+                                              relation))
+    return union_all(frames)
+
+
 def flag_rows(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     """Distinct rows of one table with ``_rules``: every rule they break (column
     rules, duplicated unique keys, missing parents)."""

@@ -58,7 +58,7 @@ def assert_same_rows(df, path: str, sql: str, key: list[str]) -> int:
 
     exp = {k(r): r for r in expected}
     act = {k(tuple(r)): tuple(r) for r in got}
-    assert len(exp) == len(expected), "oracle key not unique"
+    assert len(exp) == len(expected), "expected rows repeat a key"
     assert len(act) == len(got), f"duplicate keys in result: {len(got) - len(act)}"
     missing = sorted(set(exp) - set(act))[:5]
     extra = sorted(set(act) - set(exp))[:5]
