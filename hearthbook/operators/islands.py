@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthbook.operators.components import connected_components
 
 # Node ids of different kinds share one long space: kind in the low bits.
-_KINDS = {"request": 0, "entity": 1, "value": 2, "other": 3}
+_KINDS = {"request": 0, "entity": 1, "value": 2}
 _HASH_MASK = (1 << 60) - 1
 
 

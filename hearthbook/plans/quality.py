@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, protecting_children,
                                             row_violations, union_all)
-from hearthbook.sources.schemas import MODELS, SPECS, TableSpec
+from hearthbook.sources.schemas import MODELS, TableSpec
 from hearthbook.sources.snapshot import publish
 
 
@@ -100,7 +100,3 @@ def ingest(spark: SparkSession, tables: dict[str, DataFrame], model: str, out_ro
     summary = spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_repeated long, rows_quarantined long, rows_clean long")
     return summary, snapshot
-
-
-def specs_of(model: str) -> list[TableSpec]:
-    return [SPECS[s.name] for s in MODELS[model]]

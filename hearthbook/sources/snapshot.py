@@ -24,14 +24,14 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -60,12 +60,12 @@ def manifest(spark: SparkSession, snapshot: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, root: str, model: str) -> str | None:
     """The newest snapshot folder of ``model`` whose manifest was committed."""
     folder = f"{root.rstrip('/')}/{model}/snapshots"
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return None
-    fs, hpath = _hadoop_fs(spark, folder)
+    fs, hpath = hadoop_fs(spark, folder)
     names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
     for name in names:
-        if _exists(spark, f"{folder}/{name}/{MANIFEST}/_SUCCESS"):
+        if path_exists(spark, f"{folder}/{name}/{MANIFEST}/_SUCCESS"):
             return f"{folder}/{name}"
     return None
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hearthbook.sources.snapshot import _exists, _hadoop_fs
+from hearthbook.sources.snapshot import hadoop_fs, path_exists
 
 _MARK = "_committed"
 _MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("tables", T.StringType())])
@@ -26,14 +26,14 @@ class VersionedState:
 
     def versions(self) -> list[tuple[int, str]]:
         """Committed versions as ``(batch_id, folder)``, oldest first."""
-        if not _exists(self.spark, self.root):
+        if not path_exists(self.spark, self.root):
             return []
-        fs, hpath = _hadoop_fs(self.spark, self.root)
+        fs, hpath = hadoop_fs(self.spark, self.root)
         out = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
             folder = f"{self.root}/{name}"
-            if name.startswith("v") and _exists(self.spark, f"{folder}/{_MARK}/_SUCCESS"):
+            if name.startswith("v") and path_exists(self.spark, f"{folder}/{_MARK}/_SUCCESS"):
                 out.append((int(name[1:].split("-")[0]), folder))
         return sorted(out)
 
@@ -45,7 +45,7 @@ class VersionedState:
         return self.spark.read.parquet(f"{folder}/{name}")
 
     def has(self, folder: str, name: str) -> bool:
-        return _exists(self.spark, f"{folder}/{name}/_SUCCESS")
+        return path_exists(self.spark, f"{folder}/{name}/_SUCCESS")
 
     def parts(self, name: str) -> list[str]:
         """Folders of an append-only table across all committed versions."""
