@@ -110,3 +110,34 @@ def test_member_ltv_incremental_cancellation(spark, odd, tmp_path):
     full = ha.member_ltv(*(read_table(spark, odd, t) for t in ("htl_members", "htl_bookings", "htl_payments")))
     cols = ["member_id", "total_bookings", "total_revenue", "last_booking_date"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("kind", ["members", "audit"])
+def test_more_streams_restart_equal_batch(spark, odd, tmp_path, kind):
+    name = "svc_member_requests" if kind == "members" else "htl_booking_requests"
+    staged = _deliver(spark, odd, name, str(tmp_path))
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    job = streams.svc_member_request_stream if kind == "members" else streams.htl_audit_stream
+    _arrive(spark, staged[0], inbox, 0)
+    job(spark, odd, source=f"{inbox}/*/*.parquet", state_root=state, finish=False)
+    for i in (1, 2):
+        _arrive(spark, staged[i], inbox, i)
+    got = job(spark, odd, source=f"{inbox}/*/*.parquet", state_root=state, finish=True)
+    assert got.count() == got.select("request_seq").distinct().count()
+    if kind == "members":
+        batch, _ = sw.upsert_members(read_table(spark, odd, "svc_members"), read_table(spark, odd, name))
+        cols = ["request_seq", "action", "accepted", "error_code", "error_message", "old_status", "new_status"]
+        given = read_table(spark, odd, name).filter(F.col("member_id").isNotNull()).select("request_seq").distinct()
+        assert sorted(map(tuple, got.join(given, "request_seq").select("request_seq", "member_id").collect())) == \
+            sorted(map(tuple, batch.join(given, "request_seq").select("request_seq", "member_id").collect()))
+    else:
+        changes, _ = hw.apply_booking_changes(read_table(spark, odd, name), read_table(spark, odd, "htl_rooms"),
+                                              read_table(spark, odd, "htl_bookings"),
+                                              read_table(spark, odd, "htl_payments"))
+        batch = hw.audit_rows(changes, 10 ** 12)
+        cols = ["request_seq", "action", "old_status", "new_status", "old_start_date", "old_end_date",
+                "new_start_date", "new_end_date"]
+        kept = got.filter(F.col("action") != "INSERT").select("request_seq", "booking_id")
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, batch.filter(F.col("action") != "INSERT")
+                                                                 .select("request_seq", "booking_id").collect()))
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
