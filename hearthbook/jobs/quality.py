@@ -59,22 +59,20 @@ def svc_conform_member_requests(spark: SparkSession, path: str) -> DataFrame:
         (F.col("email").isNotNull() & F.col("full_name").isNotNull()).alias("not_null_ok"))
 
 
-def id_counter(tables: dict[str, DataFrame], model: str) -> int:
-    """The next free id: one above every id in use (the hotel model shares one
-    counter across stays and payments)."""
-    keys = [tables[spec.name].select(F.max(spec.key).alias("m")) for spec in MODELS[model]
-            if spec.name != "svc_members"]
-    top = keys[0]
-    for k in keys[1:]:
-        top = top.unionByName(k)
-    value = top.agg(F.max("m")).first()[0]
-    return int(value or 0) + 1
+def id_counters(tables: dict[str, DataFrame], model: str) -> dict[str, int]:
+    """The next free id of each table: one above every id in use. Hotel stays and
+    payments share one counter; every other table counts on its own."""
+    tops = {spec.name: int(tables[spec.name].agg(F.max(spec.key)).first()[0] or 0) + 1 for spec in MODELS[model]}
+    if model == "htl":
+        shared = max(tops["htl_bookings"], tops["htl_payments"])
+        tops["htl_bookings"] = tops["htl_payments"] = shared
+    return tops
 
 
 def publish_snapshot(spark: SparkSession, path: str, model: str = "svc", out: str | None = None) -> DataFrame:
     """Write every table of ``model`` as one new snapshot with its id counter and
     return the row count of each table as read back from the snapshot."""
     tables = load_tables(spark, path, model)
-    snapshot = publish(spark, tables, out or output_root(spark), model, next_id=id_counter(tables, model))
+    snapshot = publish(spark, tables, out or output_root(spark), model, next_id=id_counters(tables, model))
     counts = [(name, spark.read.parquet(f"{snapshot}/{name}").count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.jobs.quality import id_counters
 from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
 from hearthbook.session import output_root
@@ -17,8 +18,9 @@ from hearthbook.sources.tables import read_table
 AS_OF = "2025-09-01 12:00:00"
 
 
-def _publish(spark: SparkSession, out: str | None, name: str, tables: dict[str, DataFrame]) -> str:
-    return publish(spark, tables, out or output_root(spark), name)
+def _publish(spark: SparkSession, out: str | None, name: str, tables: dict[str, DataFrame],
+             next_id: dict[str, int] | None = None) -> str:
+    return publish(spark, tables, out or output_root(spark), name, next_id)
 
 
 def _rejects(outcomes: DataFrame, flag: str = "accepted") -> DataFrame:
@@ -110,13 +112,14 @@ def svc_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, ou
     bookings3 = bookings3.checkpoint()
     admitted = admitted.checkpoint()
     cancels, bookings4 = sw.cancel_bookings(bookings3, cancel_reqs, as_of)
+    bookings4 = bookings4.checkpoint()
     tables = {"svc_members": members2, "svc_bookings": bookings4, "svc_booking_items": items}
     snap = _publish(spark, out, "svc", {
         **tables,
         "rejects_member_requests": _rejects(upserts), "rejects_booking_requests": _rejects(admitted),
         "rejects_cancel_requests": _rejects(cancels), "deactivation_cancellations": cascade,
         "quarantine_member_requests": member_bad, "quarantine_booking_requests": booking_bad,
-        "quarantine_cancel_requests": cancel_bad})
+        "quarantine_cancel_requests": cancel_bad}, next_id=id_counters(tables, "svc"))
     counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
@@ -193,13 +196,16 @@ def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, ac
     audit = hw.audit_rows(all_changes, audit_start, as_of, actor).checkpoint()
     pay_start = hw.id_floor((new_bookings, "booking_id"), (payments, "payment_id"), (audit, "audit_id"))
     pay_outcomes, new_payments = hw.add_payments(new_bookings, payments, pay_reqs, as_of, start_id=pay_start)
+    new_payments = new_payments.checkpoint()
     tables = {"htl_bookings": new_bookings, "htl_payments": new_payments, "bookings_audit": audit}
+    shared = hw.id_floor((new_bookings, "booking_id"), (new_payments, "payment_id"), (audit, "audit_id"))
     booking_rejects = (outcomes.filter(~F.col("accepted")).select("request_seq", "error_code", "error_message")
                        .unionByName(changes.filter(~F.col("applied"))
                                     .select("request_seq", "error_code", "error_message")))
     snap = _publish(spark, out, "htl", {
         **tables, "htl_members": members, "htl_rooms": rooms,
         "rejects_booking_requests": booking_rejects, "rejects_payment_requests": _rejects(pay_outcomes),
-        "quarantine_booking_requests": reqs_bad, "quarantine_payment_requests": pay_bad})
+        "quarantine_booking_requests": reqs_bad, "quarantine_payment_requests": pay_bad},
+        next_id={name: shared for name in tables})
     counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")

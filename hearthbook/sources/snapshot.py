@@ -41,14 +41,16 @@ def new_snapshot_id() -> str:
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, model: str,
-            next_id: int | None = None) -> str:
+            next_id: int | dict[str, int] | None = None) -> str:
     """Write ``tables`` as a new snapshot and return its folder. The manifest with
-    each table's row count (read back from what was written) and the id counter is
-    written after every table has been committed."""
+    each table's row count (read back from what was written) and its next free id
+    (one counter for all tables, or one per table) is written after every table
+    has been committed."""
     base = f"{root.rstrip('/')}/{model}/snapshots/{new_snapshot_id()}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    counts = [(name, spark.read.parquet(f"{base}/{name}").count(), next_id) for name in tables]
+    ids = next_id if isinstance(next_id, dict) else {name: next_id for name in tables}
+    counts = [(name, spark.read.parquet(f"{base}/{name}").count(), ids.get(name)) for name in tables]
     spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
     return base
 

@@ -62,7 +62,7 @@ def test_publish_snapshot_round_trip_and_rerun(spark, sf0001, tmp_path):
         assert back.count() == count == src.count()
         assert back.schema == src.schema or [f.dataType for f in back.schema] == [f.dataType for f in src.schema]
         assert back.exceptAll(src).count() == 0
-    counter = manifest(spark, snap2).first().next_id
+    counter = {r.table_name: r.next_id for r in manifest(spark, snap2).collect()}["htl_payments"]
     _, top = duck_rows(sf0001, "SELECT GREATEST((SELECT MAX(booking_id) FROM htl_bookings), "
                                "(SELECT MAX(payment_id) FROM htl_payments))")
     assert counter == top[0][0] + 1
