@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_manifest"
@@ -24,15 +26,16 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def committed(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame | None:
+    """Rows of every committed JSON marker matching ``pattern``, with ``_file``.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = hadoop_fs(spark, path)
-    return fs.exists(hpath)
+    Output files only appear once a write job commits, so a marker that can be
+    read marks a finished write; ``None`` when nothing matches yet.
+    """
+    try:
+        return spark.read.schema(schema).json(pattern).withColumn("_file", F.input_file_name())
+    except AnalysisException:
+        return None
 
 
 def new_snapshot_id() -> str:
@@ -61,15 +64,12 @@ def manifest(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str, model: str) -> str | None:
     """The newest snapshot folder of ``model`` whose manifest was committed."""
-    folder = f"{root.rstrip('/')}/{model}/snapshots"
-    if not path_exists(spark, folder):
+    marks = committed(spark, f"{root.rstrip('/')}/{model}/snapshots/*/{MANIFEST}", MANIFEST_SCHEMA)
+    if marks is None:
         return None
-    fs, hpath = hadoop_fs(spark, folder)
-    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
-    for name in names:
-        if path_exists(spark, f"{folder}/{name}/{MANIFEST}/_SUCCESS"):
-            return f"{folder}/{name}"
-    return None
+    folder = F.regexp_extract("_file", rf"^(.*)/{MANIFEST}/[^/]+$", 1)
+    newest = marks.select(folder.alias("folder")).distinct().orderBy(F.col("folder").desc()).first()
+    return newest.folder if newest else None
 
 
 def read_snapshot(spark: SparkSession, snapshot: str, table: str) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthbook.sources.snapshot import hadoop_fs, path_exists
+from hearthbook.sources.snapshot import committed
 
 _MARK = "_committed"
 _MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("tables", T.StringType())])
@@ -24,32 +25,26 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[tuple[int, str]]:
-        """Committed versions as ``(batch_id, folder)``, oldest first."""
-        if not path_exists(self.spark, self.root):
+    def versions(self) -> list[tuple[int, str, tuple[str, ...]]]:
+        """Committed versions as ``(batch_id, folder, tables)``, oldest first."""
+        marks = committed(self.spark, f"{self.root}/v*/{_MARK}", _MARK_SCHEMA)
+        if marks is None:
             return []
-        fs, hpath = hadoop_fs(self.spark, self.root)
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            folder = f"{self.root}/{name}"
-            if name.startswith("v") and path_exists(self.spark, f"{folder}/{_MARK}/_SUCCESS"):
-                out.append((int(name[1:].split("-")[0]), folder))
-        return sorted(out)
+        folder = F.regexp_extract("_file", rf"^(.*)/{_MARK}/[^/]+$", 1)
+        rows = marks.select("batch_id", "tables", folder.alias("folder")).collect()
+        # Paths come back as URIs; keep them as given so they read back the same.
+        return sorted((r.batch_id, r.folder, tuple(r.tables.split(","))) for r in rows)
 
     def latest(self) -> tuple[int | None, str | None]:
         v = self.versions()
-        return v[-1] if v else (None, None)
+        return (v[-1][0], v[-1][1]) if v else (None, None)
 
     def table(self, folder: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{folder}/{name}")
 
-    def has(self, folder: str, name: str) -> bool:
-        return path_exists(self.spark, f"{folder}/{name}/_SUCCESS")
-
     def parts(self, name: str) -> list[str]:
         """Folders of an append-only table across all committed versions."""
-        return [f"{folder}/{name}" for _, folder in self.versions() if self.has(folder, name)]
+        return [f"{folder}/{name}" for _, folder, tables in self.versions() if name in tables]
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> str:
         folder = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
