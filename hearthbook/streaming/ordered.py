@@ -1,7 +1,7 @@
 """Applying a request feed that arrives as a stream, late and repeated.
 
-Each micro-batch adds its rows to the received log (repeated deliveries of a
-``request_seq`` are dropped), then decides, in ``request_seq`` order, every
+Each micro-batch appends the sequence numbers it has not seen before to the
+received log (repeated deliveries are dropped), then decides, in ``request_seq`` order, every
 undecided request up to the *frontier*: the end of the gap-free run of received
 sequence numbers. A request is therefore decided only after every smaller one.
 When the input is exhausted, ``finish`` decides whatever remains. Deciding reuses
@@ -53,7 +53,8 @@ class OrderedRequestStream:
         if folder is None:
             return batch, self.initial_state, None, self.first_seq - 1
         state = {name: self.store.table(folder, f"state_{name}") for name in self.initial_state}
-        received = self.store.table(folder, "received")
+        parts = self.store.parts("received")
+        received = self.spark.read.parquet(*parts) if parts else None
         upto = self.store.table(folder, "meta").first().decided_upto
         return batch, state, received, upto
 
@@ -61,17 +62,24 @@ class OrderedRequestStream:
         last, state, received, upto = self._current()
         if last is not None and last >= batch_id:
             return
-        parts = [df for df in (received, arrived) if df is not None]
+        # The received log is append-only: this batch adds only sequence numbers not seen before.
+        fresh = arrived.dropDuplicates(["request_seq"]) if arrived is not None else None
+        if fresh is not None and received is not None:
+            fresh = fresh.join(received.select("request_seq"), "request_seq", "left_anti")
+        if fresh is not None:
+            fresh = fresh.checkpoint(eager=True)
+        parts = [df for df in (received, fresh) if df is not None]
         if not parts:
             return
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        log = log.dropDuplicates(["request_seq"]).checkpoint(eager=True)
         if final:
             top = log.agg(F.max("request_seq")).first()[0]
             end = max(int(top), upto) if top is not None else upto
         else:
             end = frontier(log, upto)
-        tables: dict[str, DataFrame] = {"received": log}
+        tables: dict[str, DataFrame] = {}
+        if fresh is not None:
+            tables["received"] = fresh
         if end > upto:
             todo = log.filter((F.col("request_seq") > upto) & (F.col("request_seq") <= end))
             outcomes, new_state = self.decide(state, todo)
