@@ -19,6 +19,26 @@ def _epoch_seconds(col: Column) -> Column:
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
 
 
+MIN_BUCKET_SECONDS = 60
+MAX_BUCKET_SECONDS = 30 * 86400
+
+
+def bucket_width(df: DataFrame, start: str, end: str) -> int:
+    """A bucket width suited to the data: the approximate median interval length,
+    rounded up to whole minutes and kept between one minute and thirty days.
+
+    Intervals then span about two buckets, and a bucket holds roughly the intervals
+    that are open at the same time, so candidate pairs track real overlaps. The
+    result never depends on the width; only the balance of work does.
+    """
+    length = seconds_between(F.col(start), F.col(end))
+    median = (df.filter(length > 0).agg(F.percentile_approx(length, 0.5, 1000).alias("m")).first().m)
+    if median is None:
+        return 86400
+    minutes = -(-int(median) // 60)
+    return int(min(max(minutes * 60, MIN_BUCKET_SECONDS), MAX_BUCKET_SECONDS))
+
+
 def with_buckets(df: DataFrame, start: str, end: str, bucket_seconds: int, out: str = "_bucket") -> DataFrame:
     """One row per interval and bucket it covers. A reversed or empty interval gets
     only the bucket of its start."""
@@ -30,13 +50,15 @@ def with_buckets(df: DataFrame, start: str, end: str, bucket_seconds: int, out:
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str, left_start: str, left_end: str,
-                 right_start: str, right_end: str, bucket_seconds: int = 86400) -> DataFrame:
+                 right_start: str, right_end: str, bucket_seconds: int | None = 86400) -> DataFrame:
     """Inner join of ``left`` and ``right`` rows with equal ``key`` whose half-open
     intervals overlap: ``left_start < right_end`` and ``right_start < left_end``.
 
     Column names of the two sides must differ except for ``key``. Each matching pair
-    is returned once.
+    is returned once. ``bucket_seconds=None`` picks the width from ``right``.
     """
+    if bucket_seconds is None:
+        bucket_seconds = bucket_width(right, right_start, right_end)
     lb = with_buckets(left, left_start, left_end, bucket_seconds, "_bucket")
     rb = with_buckets(right, right_start, right_end, bucket_seconds, "_bucket")
     overlap_start = F.greatest(F.col(left_start), F.col(right_start))
@@ -48,10 +70,12 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str, left_start: str, l
 
 
 def self_overlap_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str,
-                       bucket_seconds: int = 86400) -> DataFrame:
+                       bucket_seconds: int | None = 86400) -> DataFrame:
     """Pairs ``(a, b)`` of different rows with equal ``key`` and overlapping
     intervals, once each with ``a.id < b.id``. Columns come back suffixed ``_a`` and
-    ``_b`` (the key unsuffixed)."""
+    ``_b`` (the key unsuffixed). ``bucket_seconds=None`` picks the width from the data."""
+    if bucket_seconds is None:
+        bucket_seconds = bucket_width(df, start, end)
     cols = [c for c in df.columns if c != key]
     a = df.select(key, *[F.col(c).alias(f"{c}_a") for c in cols])
     b = df.select(key, *[F.col(c).alias(f"{c}_b") for c in cols])

@@ -282,7 +282,7 @@ def capacity_violations(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
                     "room_id", "num_guests", "capacity"))
 
 
-def room_availability(requests: DataFrame, bookings: DataFrame, bucket_seconds: int = 7 * 86400) -> DataFrame:
+def room_availability(requests: DataFrame, bookings: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """For each distinct CREATE request: occupying stays of its room overlapping the
     requested interval, and whether the room is free. Requests are not checked
     against each other here."""
@@ -298,7 +298,7 @@ def room_availability(requests: DataFrame, bookings: DataFrame, bucket_seconds:
             .withColumn("is_available", F.col("overlap_count") == 0))
 
 
-def room_overlap_pairs(bookings: DataFrame, bucket_seconds: int = 7 * 86400) -> DataFrame:
+def room_overlap_pairs(bookings: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Double bookings: pairs of occupying stays of one room with overlapping dates,
     once each, with the shared length in fractional days."""
     stays = (bookings.filter(F.col("status").isin(*HTL_OCCUPYING) & (F.col("start_date") < F.col("end_date")))

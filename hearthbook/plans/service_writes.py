@@ -416,10 +416,10 @@ def _apply_admissions(state: DataFrame, decided: DataFrame, as_of) -> DataFrame:
         F.when(changed, stamp).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
-def overlap_pairs(bookings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def overlap_pairs(bookings: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Pairs of active bookings of one member with overlapping times, once each,
-    with the shared length in seconds. Hot members are paired in full; the hourly
-    buckets keep each task's work close to the number of real overlaps."""
+    with the shared length in seconds. Hot members are paired in full; buckets about
+    as wide as a typical booking keep each task's work close to the real overlaps."""
     active = (distinct_by_key(bookings, "booking_id").filter(F.col("status").isin(*SVC_ACTIVE)
                                                              & (F.col("start_time") < F.col("end_time")))
               .select("member_id", "booking_id", "start_time", "end_time"))
