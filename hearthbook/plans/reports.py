@@ -112,10 +112,19 @@ def monthly_report_lines(members: DataFrame, bookings: DataFrame, items: DataFra
     return number_lines(month_lines.unionByName(top_lines))
 
 
-def statement_lines(members: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
+def statement_lines(members: DataFrame, bookings: DataFrame, payments: DataFrame,
+                    member_ids: list[int] | None = None) -> DataFrame:
     """Per guest: a header, one line per stay (latest start first), each followed by
     its payments by date, and the totals footer (payments on cancelled stays
-    included)."""
+    included). With ``member_ids`` only those guests are reported, and an id with
+    no guest gets the single line ``No such member``."""
+    unknown = None
+    if member_ids is not None:
+        spark = members.sparkSession
+        wanted = spark.createDataFrame([(int(i),) for i in member_ids], "member_id long")
+        unknown = wanted.join(members.select("member_id"), "member_id", "left_anti").distinct()
+        members = members.join(wanted, "member_id", "left_semi")
+        bookings = bookings.join(wanted, "member_id", "left_semi")
     totals = ha.member_statement_totals(members, bookings, payments)
     eid = F.col("member_id").cast("string")
     stays = bookings.select("booking_id", "member_id", "room_id", "start_date", "end_date", "status") \
@@ -144,7 +153,14 @@ def statement_lines(members: DataFrame, bookings: DataFrame, payments: DataFrame
                                                         _none("timestamp_ntz"), _none("long")).alias("_key"),
                            text("  Total stays: ", F.col("total_bookings").cast("string"), "  Total paid: ",
                                 money("total_paid")).alias("line"))
-    return number_lines(union_all([header, stay_lines, pay_lines, footer]))
+    parts = [header, stay_lines, pay_lines, footer]
+    if unknown is not None:
+        parts.append(unknown.select(eid.alias("entity_id"),
+                                    _key(F.lit(0), _none("long"), _none("long"), F.lit(0), _none("timestamp_ntz"),
+                                         _none("long")).alias("_key"),
+                                    text("Member ", F.col("member_id").cast("string"), ": No such member")
+                                    .alias("line")))
+    return number_lines(union_all(parts))
 
 
 def occupancy_report_lines(rooms: DataFrame, bookings: DataFrame, start: str | dt.datetime = "2025-09-01 00:00:00",

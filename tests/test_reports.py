@@ -45,3 +45,16 @@ def test_line_numbers_are_dense_per_entity(spark, odd):
         stats = df.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"),
                                             F.max("line_no").alias("hi"), F.countDistinct("line_no").alias("d"))
         assert stats.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
+
+
+def test_statement_for_chosen_guests(spark, odd):
+    from hearthbook.sources.tables import read_table
+
+    members, bookings, payments = (read_table(spark, odd, f"htl_{t}") for t in ("members", "bookings", "payments"))
+    known = members.orderBy("member_id").first().member_id
+    lines = reports.statement_lines(members, bookings, payments, member_ids=[known, -5]).collect()
+    assert {r.entity_id for r in lines} == {str(known), "-5"}
+    assert [r.line for r in lines if r.entity_id == "-5"] == ["Member -5: No such member"]
+    full = reports.statement_lines(members, bookings, payments).filter(F.col("entity_id") == str(known))
+    assert sorted((r.line_no, r.line) for r in lines if r.entity_id == str(known)) == \
+        sorted((r.line_no, r.line) for r in full.collect())
