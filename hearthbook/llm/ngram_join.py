@@ -8,6 +8,7 @@ shingles is at least 0.8. Documents are compared as follows:
    texts that link share no group with a probability of (1 - 0.8**4)**40 = 7e-10 at most.
 3. In every group each text is first compared with the group's leader that it meets most
    often. This joins large families of near copies at a cost in proportion to their size.
+   In large groups, texts outside the largest component then meet members of it.
 4. Groups that still hold several components get signature trees. A node holds the OR of
    the token bitmaps below it and the range of their set sizes; walking two trees together
    drops a pair of nodes when even the greatest overlap that its bitmaps and sizes allow
@@ -169,14 +170,29 @@ def _leaf_pairs(tree, ids, groups, a, b, c, d) -> Iterator[tuple[int, int]]:
             yield min(x, y), max(x, y)
 
 
-def _block_pairs(frame: pd.DataFrame) -> pd.DataFrame:
+def _block_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The trees of consecutive blocks; rows come sorted, and a block may span frames."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        key, block = frame["key"].to_numpy(), frame["block"].to_numpy()
+        edges = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (block[1:] != block[:-1]))))
+        rest = frame.iloc[edges[-1]:]
+        yield _pairs_of_blocks(frame, edges)
+    if rest is not None:
+        yield _pairs_of_blocks(rest, np.array([0, len(rest)]))
+
+
+def _pairs_of_blocks(frame: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+    ids, groups, sizes = (frame[c].to_numpy() for c in ("rep", "component", "n_shingles"))
     maps = [np.frombuffer(m, dtype=np.uint64) for m in frame["bitmap"]]
-    pairs = set(tree_pairs(frame["rep"].to_numpy(), frame["component"].to_numpy(), frame["n_shingles"].to_numpy(), maps))
+    pairs = {p for a, b in zip(edges[:-1], edges[1:]) for p in tree_pairs(ids[a:b], groups[a:b], sizes[a:b], maps[a:b])}
     return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that link, decided on their exact shingle sets."""
+    pairs = pairs.checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = documents.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = map_arrow(texts, _sets, {"shingles": T.ArrayType(T.LongType())}, keep=["doc_id"]).persist(StorageLevel.DISK_ONLY)
@@ -212,9 +228,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     nodes = members.select(F.col("rep").alias("node")).distinct()
     found = connected_components(nodes, links).checkpoint()
 
-    pairs = _open_pairs(members, found, reps)
-    more = _linked(pairs, documents)
-    found = connected_components(nodes, links.unionByName(more))
+    links = links.unionByName(_linked(_anchor_pairs(*_open_groups(members, found)), documents))
+    found = connected_components(nodes, links).checkpoint()
+    links = links.unionByName(_linked(_tree_pairs(*_open_groups(members, found), reps), documents))
+    found = connected_components(nodes, links)
 
     component = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "class_hash", F.coalesce("component", "rep").alias("component_id"))
@@ -222,17 +239,31 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _open_pairs(members: DataFrame, found: DataFrame, reps: DataFrame) -> DataFrame:
-    """Pairs that share a group, lie in different components and pass the trees."""
+def _open_groups(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All members with their components, and the groups that hold several components:
+    their size, their largest component and one member of it, another for each group."""
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     placed = members.join(found.withColumnRenamed("node", "rep"), "rep").join(sizes, "component")
     groups = (placed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.struct("component_size", "component")).alias("main")).filter("low < high")
-        .select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"), F.col("main.component").alias("main")))
-    own = F.array(F.pmod(F.hash("rep"), F.col("blocks")))
+        F.max(F.struct("component_size", "component", F.hash("rep", "key"), "rep")).alias("main"))
+        .filter("low < high").select("key", "n", F.col("main.component").alias("main"), F.col("main.rep").alias("anchor")))
+    return placed.select("key", "rep", "component"), groups
+
+
+def _anchor_pairs(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """In large groups, every text outside the largest component with one inside."""
+    return (placed.join(groups.filter(F.col("n") >= LEAF), "key").filter("component != main")
+            .select(F.least("rep", "anchor").alias("a"), F.greatest("rep", "anchor").alias("b")).distinct())
+
+
+def _tree_pairs(placed: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
+    """Pairs that share a group, lie in different components and pass the trees."""
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = placed.join(groups, "key").select(
-        "key", "rep", "component",
-        F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("block"))
+        "key", "rep", "component", F.explode(
+            F.when(F.col("component") == F.col("main"), F.array(F.pmod(F.hash("rep"), blocks)))
+            .otherwise(F.sequence(F.lit(0), blocks - 1))).alias("block"))
     rows = dealt.join(reps.select("rep", "n_shingles", "bitmap"), "rep")
-    return rows.groupBy("key", "block").applyInPandas(_block_pairs, "a long, b long").distinct().checkpoint()
+    return (rows.repartition("key", "block").sortWithinPartitions("key", "block")
+            .mapInPandas(_block_pairs, "a long, b long").distinct())
