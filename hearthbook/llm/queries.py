@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import bpe, ngram_join
+from hearthbook.llm import bpe, chat_format, decontaminate, ngram_join, pii, quality, secret_scan, spans, text_search, toxicity, url_filter
 from hearthbook.session import configure
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -35,3 +35,65 @@ def document_tokens(spark: SparkSession, path: str) -> DataFrame:
     documents = _table(spark, path, "documents").select("doc_id", "text")
     encoded = bpe.encode_texts(documents, definition).drop("text")
     return bpe.token_digests(bpe.decode_ids(encoded, definition))
+
+
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+# Signs of bad pages: names of hosts that sell such goods, and words glued to signs.
+BAD_HOSTS = "casino|pills|bets"
+JUNK = r"[#$%*]{3}|(&amp;){3}|!! | \| "
+
+
+def judged_urls(spark: SparkSession, path: str) -> DataFrame:
+    """Every page's URL under the rules and, where none fits, under its path template.
+    Pages with junk in every twentieth word, or on hosts of known bad trades, are labelled bad."""
+    words = F.length("html") - F.length(F.replace("html", F.lit(" "), F.lit("")))
+    bad = F.col("url").rlike(f"://[^/]*({BAD_HOSTS})") | (20 * F.regexp_count("html", F.lit(JUNK)) > words)
+    pages = _table(spark, path, "pages").select("page_id", "url", bad.alias("bad"))
+    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+
+
+def document_secrets(spark: SparkSession, path: str) -> DataFrame:
+    """The credentials in every document."""
+    found = secret_scan.find_secrets(_table(spark, path, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *spans.report(F.col("spans"), ("assign", "access", "hex")))
+
+
+def document_personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """The personal data in every document."""
+    found = pii.find_personal_data(_table(spark, path, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *spans.report(F.col("spans"), pii.BASE_KINDS))
+
+
+def formatted_conversations(spark: SparkSession, path: str) -> DataFrame:
+    """Every conversation written with the chat template and read back, together with one
+    made-up conversation that quotes marks of chat templates."""
+    turns = _table(spark, path, "conversations").select("conv_id", "turn", "role", "text")
+    quoted = "\\### Assistant: </turn> ok"
+    turns = turns.unionByName(spark.createDataFrame([(-7, 0, "user", quoted), (-7, 1, "assistant", quoted)], turns.schema))
+    return chat_format.conversation_digests(chat_format.format_conversations(turns.withColumn("parts", chat_format.text_part(F.col("text")))))
+
+
+def benchmark_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how far it is edited."""
+    return decontaminate.find_items(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
+    """The expected severity of toxic language in every document."""
+    documents = _table(spark, path, "documents").select("doc_id", "text")
+    return toxicity.score(documents, toxicity.fit(documents, _table(spark, path, "labels"))).drop("text")
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The chance that a document is of good quality."""
+    documents = _table(spark, path, "documents").select("doc_id", "text")
+    scored = quality.score(documents, quality.fit(documents, _table(spark, path, "labels")))
+    return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """For every twentieth document the ten others or itself that match its text best."""
+    documents = _table(spark, path, "documents").select("doc_id", "text")
+    queries = documents.filter("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    return text_search.top_documents(documents, queries)

@@ -60,10 +60,10 @@ def text_slices(column: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[tup
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, within: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and the first word index of each row (one
-    more entry than rows)."""
-    word = _IS_WORD[data]
+    more entry than rows). ``within`` tells for each byte whether words may hold it."""
+    word = within[data]
     before = np.empty_like(word)
     after = np.empty_like(word)
     if len(word):

@@ -1,8 +1,50 @@
-"""Stages of the corpus pipeline: each takes and returns a documents table."""
+"""Stages of a corpus pipeline: ``(spark, documents, folder of tables)`` to documents.
 
+Every stage judges each row it is given. All but the last return the columns they got.
+"""
 
-def _todo(*a):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-drop_toxic = keep_one_of_each_group = drop_benchmark_copies = mask_personal_data = encode_documents = _todo
+from hearthbook.llm import bpe, decontaminate, ngram_join, pii, toxicity
+from hearthbook.llm.queries import tokenizer_definition
+from hearthbook.session import configure
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Documents whose language is likelier clean than toxic."""
+    configure(spark)
+    model = toxicity.fit(docs, spark.read.parquet(f"{path.rstrip('/')}/labels.parquet"))
+    return toxicity.score(docs, model).filter("not toxic").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """One document, that of the smallest id, of each group of near duplicates."""
+    configure(spark)
+    classes = ngram_join.near_duplicate_classes(docs)
+    return docs.join(classes.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    configure(spark)
+    found = decontaminate.find_items(docs, spark.read.parquet(f"{path.rstrip('/')}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """All documents, with personal data replaced by the names of its kinds."""
+    configure(spark)
+    masked = pii.find_personal_data(docs, masked="text")
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """The token ids of all documents, and whether they decode to the same text."""
+    configure(spark)
+    definition = tokenizer_definition()
+    encoded = bpe.decode_ids(bpe.encode_texts(docs, definition), definition)
+    return encoded.select("doc_id", "lang", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

@@ -31,10 +31,12 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Re
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     kept = [f for f in df.schema if (keep is None or f.name in keep) and f.name not in added]
     schema = T.StructType([*(T.StructField(f.name, f.dataType, True) for f in kept), *(T.StructField(n, t, True) for n, t in added.items())])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from function(batch)
+                for part in function(batch):
+                    yield part.select(names)
 
     return df.mapInArrow(run, schema)
