@@ -68,19 +68,18 @@ class ItemIndex:
             words = word_hashes(data, starts, ends)
             self.items += [(ids[row + k], words[first[k]:first[k + 1]]) for k in range(len(offsets) - 1) if first[k + 1] > first[k]]
         self.tables = walks_for(recall)
+        self.steps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.stretch = min((-(-(len(w) - edits_allowed(len(w))) // (edits_allowed(len(w)) + 1)) for _, w in self.items), default=1)
         self.stretch = max(1, min(self.stretch, 5))
         places = defaultdict(set)
-        for _, words in self.items:
+        self.walks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        for k, (_, words) in enumerate(self.items):
             for i, h in enumerate(self._stretches(words).tolist()):
-                places[h].add(i)
+                places[h].add((i, len(words)))
+            for table, key in enumerate(self._keys(words[None])[0].tolist()):
+                self.walks[len(words), table, key].append(k)
         self.known = np.array(sorted(places), dtype=np.uint64)
         self.places = [sorted(places[h]) for h in self.known.tolist()]
-        self.lengths = sorted({len(w) for _, w in self.items})
-        self.walks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        for k, (_, words) in enumerate(self.items):
-            for table in range(self.tables):
-                self.walks[len(words), table, self._key(words[None], table)[0]].append(k)
 
     def _stretches(self, words: np.ndarray) -> np.ndarray:
         out = np.zeros(max(len(words) - self.stretch + 1, 0), dtype=np.uint64)
@@ -88,20 +87,29 @@ class ItemIndex:
             out = out * np.uint64(0x9E3779B97F4A7C15) + words[j:j + len(out)]
         return mix(out)
 
-    @staticmethod
-    def _key(windows: np.ndarray, table: int) -> list[int]:
-        """A hash of the sampled steps of table ``table``'s walk over each window."""
+    def _keys(self, windows: np.ndarray) -> np.ndarray:
+        """For each window and table a hash of the words at the sampled steps of its walk."""
         n, length = windows.shape
-        rng = np.random.default_rng([length, table])
-        sampled = set(rng.choice(2 * length, min(SAMPLED, 2 * length), replace=False).tolist())
-        salts = rng.integers(1 << 62, size=2 * length, dtype=np.uint64)
-        at, key, each = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.uint64), np.arange(n)
-        for step in range(max(sampled) + 1):
-            word = np.where(at < length, windows[each, np.minimum(at, length - 1)], np.uint64(0))
-            if step in sampled:
-                key = mix(key * np.uint64(31) + word)
-            at += (mix(word ^ salts[step]) & np.uint64(1)).astype(np.int64)
-        return key.tolist()
+        sampled, salts = self._steps(length)
+        words = np.concatenate([windows, np.zeros((n, 1), dtype=np.uint64)], axis=1)
+        at, keys = np.zeros((n, self.tables), dtype=np.int64), np.zeros((n, self.tables), dtype=np.uint64)
+        for step in range(len(salts)):
+            word = np.take_along_axis(words, at, axis=1)
+            taken = sampled[step]
+            if taken.any():
+                keys[:, taken] = mix(keys[:, taken] * np.uint64(31) + word[:, taken])
+            at = np.minimum(at + (mix(word ^ salts[step]) & np.uint64(1)).astype(np.int64), length)
+        return keys
+
+    def _steps(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which tables sample which step of a walk, and each step's random bits."""
+        if length not in self.steps:
+            rng = np.random.default_rng(length)
+            sampled = np.zeros((2 * length, self.tables), dtype=bool)
+            for table in range(self.tables):
+                sampled[rng.choice(2 * length, min(SAMPLED, 2 * length), replace=False), table] = True
+            self.steps[length] = sampled, rng.integers(1 << 62, size=sampled.shape, dtype=np.uint64)
+        return self.steps[length]
 
     def find(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """For each item that the text holds: distance, first word and words of its best window."""
@@ -109,27 +117,35 @@ class ItemIndex:
         if not len(self.known) or not len(stretches):
             return {}
         slot = np.minimum(np.searchsorted(self.known, stretches), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[slot] == stretches)
-        if not len(hits):
-            return {}
-        begins = np.unique([i - p for i, s in zip(hits.tolist(), slot[hits].tolist()) for p in self.places[s]])
+        begins = defaultdict(set)
+        for i in np.flatnonzero(self.known[slot] == stretches).tolist():
+            for place, length in self.places[slot[i]]:
+                begins[length].add(i - place)
         found: dict[int, tuple[int, int, int]] = {}
-        for length in self.lengths:
+        for length, near in begins.items():
             slack = edits_allowed(length)
-            near = np.unique((begins[:, None] + np.arange(-slack, slack + 1)).ravel())
+            near = np.unique((np.array(sorted(near))[:, None] + np.arange(-slack, slack + 1)).ravel())
             near = near[(near >= 0) & (near <= max(len(words) - length + slack, 0))]
             padded = np.concatenate([words, np.zeros(length, dtype=np.uint64)])
-            for part in np.array_split(near, len(near) * length // 200_000 + 1):
-                self._compare(padded, len(words), part, length, slack, found)
+            for part in np.array_split(near, len(near) * length // 20_000 + 1):
+                self._compare(padded, len(words), part, length, found)
         return found
 
-    def _compare(self, words, n, begins, length, slack, found) -> None:
-        windows = words[begins[:, None] + np.arange(length)]
-        pairs = {(b, k) for table in range(self.tables) for b, key in zip(begins.tolist(), self._key(windows, table))
-                 for k in self.walks.get((length, table, key), ())}
-        for begin, k in sorted(pairs):
+    def _compare(self, words, n, begins, length, found) -> None:
+        windows, slack = words[begins[:, None] + np.arange(length)], edits_allowed(length)
+        met = defaultdict(set)
+        for row, keys in enumerate(self._keys(windows).tolist()):
+            for table, key in enumerate(keys):
+                for k in self.walks.get((length, table, key), ()):
+                    met[k].add(row)
+        for k, rows in met.items():
             item, sequence = self.items[k]
-            best = min((edit_distance(sequence, words[begin:min(begin + size, n)]), begin, size) for size in range(max(1, length - slack), length + slack + 1))
+            rows = np.array(sorted(rows))
+            apart = (windows[rows] != sequence).sum(axis=1)
+            best = int(apart.min()), int(begins[rows[apart.argmin()]]), length
+            if best[0] > 1:  # up to one changed word, the edit distance is the same
+                best = min((edit_distance(sequence, words[b:min(b + size, n)]), b, size) for b in begins[rows].tolist()
+                           for size in range(max(1, length - slack), length + slack + 1))
             if best[0] <= slack and (item not in found or best < found[item]):
                 found[item] = best
 
@@ -148,21 +164,17 @@ def find_items(documents: DataFrame, items: DataFrame, recall: float = RECALL) -
     results = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
-        results.append(map_arrow(documents.select("doc_id", "text"), _finder(shared, recall), added, keep=["doc_id"]))
+        shared = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], recall))
+        results.append(map_arrow(documents.select("doc_id", "text"), _finder(shared), added, keep=["doc_id"]))
     union = results[0]
     for more in results[1:]:
         union = union.unionByName(more)
     return union.select("doc_id", F.inline("found")).distinct()
 
 
-def _finder(shared, recall: float):
-    index = None  # built once in each task
-
+def _finder(shared):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nonlocal index
-        index = index or ItemIndex(*shared.value, recall)
-        ids, found = [], []
+        index, ids, found = shared.value, [], []
         for row, data, offsets in text_slices(batch.column("text")):
             starts, ends, first = word_spans(data, offsets)
             words = word_hashes(data, starts, ends)

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.session import ensure_checkpoint_dir
+
 LEVELS = 4  # deeper segments belong to the last level together
 MAX_CHILDREN, FEW_PAGES = 50, 5
 SAME_BELOW = 2.5  # standard errors between shares that count as equal
@@ -60,7 +62,7 @@ def _generalise(leaves: DataFrame, level: int) -> DataFrame:
     crowded = (F.col("children") > MAX_CHILDREN) & (F.col("pages") <= FEW_PAGES)
     wild = (F.col(segment) != "") & (crowded | (apart < SAME_BELOW))
     decided = nodes.join(above, parent).select(*parent, segment, F.when(wild, "*").otherwise(F.col(segment)).alias("general"))
-    return (leaves.join(decided, [*parent, segment]).drop(segment).withColumnRenamed("general", segment))
+    return (leaves.join(decided, [*parent, segment]).drop(segment).withColumnRenamed("general", segment).checkpoint())
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     keys = [f"p{i}" for i in range(LEVELS)]
     leaves = pages.select("host", "bad", *segments).groupBy("host", *keys).agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-    leaves = leaves.select("*", *(F.col(k).alias(f"s{i}") for i, k in enumerate(keys)))
+    ensure_checkpoint_dir(pages.sparkSession)
+    leaves = leaves.select("*", *(F.col(k).alias(f"s{i}") for i, k in enumerate(keys))).checkpoint()
     leaves = reduce(_generalise, range(LEVELS), leaves)
     named = leaves.withColumn("template", F.concat_ws("/", "host", F.array_remove(F.array(*(f"s{i}" for i in range(LEVELS))), "")))
     purity = (F.sum("bad") + PRIOR_PAGES * PRIOR_SHARE) / (F.sum("labelled") + PRIOR_PAGES)
