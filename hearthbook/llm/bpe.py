@@ -58,36 +58,41 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, cut_bits: int) -> np.nda
     return starts[np.diff(starts, prepend=-1) > 0]
 
 
+class ByteTable:
+    """The bytes that each id of a byte-level vocabulary stands for. Such vocabularies write
+    printable bytes as themselves and the others as the characters from 256 on, in order."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        split = spec.get("pre_tokenizer") or {}
+        if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec.get("normalizer"):
+            raise ValueError("the tokenizer must be byte-level, without a normalizer or prefix space")
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in set(printable)]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        added = {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+        pieces = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in added} | added
+        in_order = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.length = np.array([len(p) for p in in_order], dtype=np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.data = np.frombuffer(b"".join(in_order), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        return gather_runs(self.data, self.start[ids], self.length[ids])
+
+
 class ByteLevelTokenizer:
     """A tokenizer definition file with its byte table and a bounded store of chunks."""
 
-    def __init__(self, definition: str, cut_bits: int, max_chunks: int):
+    def __init__(self, definition: str, table: ByteTable, cut_bits: int, max_chunks: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spec = json.loads(definition)
-        split = spec.get("pre_tokenizer") or {}
-        if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec.get("normalizer"):
-            raise ValueError("the tokenizer must be byte-level, without a normalizer or prefix space")
-        self.cut_bits, self.max_chunks = cut_bits, max_chunks
-        self._byte_table({t["id"]: t["content"] for t in spec.get("added_tokens", [])})
+        self.decode, self.cut_bits, self.max_chunks = table.decode, cut_bits, max_chunks
         self._forget()
 
-    def _byte_table(self, added: dict[int, str]) -> None:
-        """The bytes each id stands for. Byte-level vocabularies write printable bytes as
-        themselves and the others as the characters from 256 on, in order."""
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in set(printable)]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        pieces = [b""] * (max(self.tokenizer.get_vocab(True).values()) + 1)
-        for token, i in self.tokenizer.get_vocab(True).items():
-            pieces[i] = added[i].encode() if i in added else bytes(byte_of[c] for c in token)
-        self.piece_length = np.array([len(p) for p in pieces], dtype=np.int64)
-        self.piece_start = np.cumsum(self.piece_length) - self.piece_length
-        self.piece_bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
         self.start = np.zeros(0, dtype=np.int64)
@@ -134,19 +139,16 @@ class ByteLevelTokenizer:
             rows.append(own)
         return np.concatenate(rows), np.concatenate(([0], np.cumsum([len(r) for r in rows])))
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        return gather_runs(self.piece_bytes, self.piece_start[ids], self.piece_length[ids])
-
 
 _loaded: dict[tuple[int, int, int], ByteLevelTokenizer] = {}
 
 
-def _load(definition: str, cut_bits: int, max_chunks: int) -> ByteLevelTokenizer:
+def _load(definition: str, table: ByteTable, cut_bits: int, max_chunks: int) -> ByteLevelTokenizer:
     """One tokenizer per Python worker, kept from task to task."""
     key = (hash(definition), cut_bits, max_chunks)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = ByteLevelTokenizer(definition, cut_bits, max_chunks)
+        _loaded[key] = ByteLevelTokenizer(definition, table, cut_bits, max_chunks)
     return _loaded[key]
 
 
@@ -155,17 +157,17 @@ def _binary(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 
 def encode_texts(df: DataFrame, definition: str, text: str = "text", output: str = "ids",
-                 cut_bits: int = 0, max_chunks: int = 1_000_000) -> DataFrame:
+                 cut_bits: int = 0, max_chunks: int = 500_000) -> DataFrame:
     """Add ``output``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
     ``definition`` is the content of a byte-level tokenizer file; strings of its special
     tokens in a text become those tokens, and none are added. With ``cut_bits`` b a chunk
     spans 2**b words on average; ``max_chunks`` bounds the chunks a task remembers.
     """
-    shared = df.sparkSession.sparkContext.broadcast(definition)  # one tokenizer file, a few MB
+    shared = df.sparkSession.sparkContext.broadcast((definition, ByteTable(definition)))  # one file, a few MB
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(shared.value, cut_bits, max_chunks)
+        tokenizer = _load(*shared.value, cut_bits, max_chunks)
         for row, data, offsets in text_slices(batch.column(text)):
             ids, first = tokenizer.encode(data, offsets)
             part = batch.slice(row, len(offsets) - 1)
@@ -177,11 +179,10 @@ def encode_texts(df: DataFrame, definition: str, text: str = "text", output: str
 def decode_ids(df: DataFrame, definition: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add ``output``: the text that the packed token ids stand for, special tokens
     included. Bytes that are no valid UTF-8 become replacement characters."""
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast(ByteTable(definition))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(shared.value, 0, 1)
-        texts = [tokenizer.decode(np.frombuffer(x or b"", dtype="<u4")).tobytes().decode("utf-8", "replace") for x in batch.column(ids).to_pylist()]
+        texts = [shared.value.decode(np.frombuffer(x or b"", dtype="<u4")).tobytes().decode("utf-8", "replace") for x in batch.column(ids).to_pylist()]
         yield replace_columns(batch, {output: pa.array(texts, pa.string())})
 
     return map_arrow(df, run, {output: T.StringType()})

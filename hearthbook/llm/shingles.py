@@ -20,7 +20,7 @@ _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from hearthbook.session import ship_package
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def replace_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
