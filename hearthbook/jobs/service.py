@@ -82,6 +82,6 @@ def svc_monthly_report_lines(spark: SparkSession, path: str, year: int | None =
     return monthly_report_lines(*_tables(spark, path), year=year)
 
 
-def svc_cohort_retention(spark: SparkSession, path: str, horizon: int = 12) -> DataFrame:
+def svc_cohort_retention(spark: SparkSession, path: str, horizon: int | None = None) -> DataFrame:
     return sa.cohort_retention(read_table(spark, path, "svc_members"), read_table(spark, path, "svc_bookings"),
                                horizon=horizon)

@@ -12,14 +12,14 @@ from hearthbook.jobs.quality import id_counters
 from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
 from hearthbook.session import output_root
-from hearthbook.sources.snapshot import publish
+from hearthbook.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, committed, publish
 from hearthbook.sources.tables import read_table
 
 AS_OF = "2025-09-01 12:00:00"
 
 
 def _publish(spark: SparkSession, out: str | None, name: str, tables: dict[str, DataFrame],
-             next_id: dict[str, int] | None = None) -> str:
+             next_id: int | dict[str, int] | None = None) -> str:
     return publish(spark, tables, out or output_root(spark), name, next_id)
 
 
@@ -91,12 +91,12 @@ def svc_member_overlap_pairs(spark: SparkSession, path: str) -> DataFrame:
     return sw.overlap_pairs(read_table(spark, path, "svc_bookings"))
 
 
-def svc_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
+def svc_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None,
+                          state: str | None = None) -> DataFrame:
     """Member upserts and their deactivation cascade, then booking requests against
-    the updated members and bookings, then cancellations; one snapshot at the end."""
-    members = read_table(spark, path, "svc_members")
-    bookings = read_table(spark, path, "svc_bookings")
-    items = read_table(spark, path, "svc_booking_items")
+    the updated members and bookings, then cancellations; one snapshot at the end.
+    ``state`` names the snapshot to start from, by default the tables under ``path``."""
+    members, bookings, items = (read_table(spark, state or path, f"svc_{t}") for t in ("members", "bookings", "booking_items"))
     member_reqs, member_bad = _quarantine(read_table(spark, path, "svc_member_requests"),
                                           ["request_seq", "email", "full_name"])
     booking_reqs, booking_bad = _quarantine(read_table(spark, path, "svc_booking_requests"),
@@ -151,15 +151,31 @@ def htl_apply_booking_changes(spark: SparkSession, path: str, as_of: str = AS_OF
     return spark.read.parquet(f"{snap}/changes")
 
 
+def _trail(spark: SparkSession, state: str) -> tuple[DataFrame | None, int]:
+    """The audit table of a published snapshot and its next free id; raw tables have neither."""
+    marks = committed(spark, f"{state.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA)
+    if marks is None:
+        return None, 1
+    rows = {r.table_name: r.next_id for r in marks.collect()}
+    audit = spark.read.parquet(f"{state.rstrip('/')}/bookings_audit") if "bookings_audit" in rows else None
+    return audit, max([1, *(n for n in rows.values() if n)])
+
+
 def htl_audit_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, actor: str = "BATCH",
-                       out: str | None = None) -> DataFrame:
-    reqs, rooms, bookings, payments = _htl(spark, path, "booking_requests", "rooms", "bookings", "payments")
+                       out: str | None = None, state: str | None = None) -> DataFrame:
+    """The audit rows of the feed's changes. With ``state``, an earlier snapshot, they are
+    appended to its audit table and their ids go on from its counter."""
+    reqs, = _htl(spark, path, "booking_requests")
+    rooms, bookings, payments = _htl(spark, state or path, "rooms", "bookings", "payments")
+    earlier, free = _trail(spark, state or path)
     changes, new_bookings = hw.apply_booking_changes(reqs, rooms, bookings, payments, as_of)
     changes = changes.checkpoint()
-    start = hw.id_floor((new_bookings, "booking_id"), (payments, "payment_id"))
-    audit = hw.audit_rows(changes, start, as_of, actor)
-    snap = _publish(spark, out, "htl_audit", {"htl_bookings": new_bookings, "bookings_audit": audit})
-    return spark.read.parquet(f"{snap}/bookings_audit")
+    start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id")))
+    audit = hw.audit_rows(changes, start, as_of, actor).checkpoint()
+    whole = audit if earlier is None else earlier.unionByName(audit)
+    _publish(spark, out, "htl_audit", {"htl_bookings": new_bookings, "htl_rooms": rooms, "htl_payments": payments, "bookings_audit": whole},
+             next_id=max(start, hw.id_floor((audit, "audit_id"))))
+    return audit
 
 
 def htl_create_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
@@ -177,28 +193,33 @@ def htl_create_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, out:
 
 
 def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, actor: str = "BATCH",
-                          out: str | None = None) -> DataFrame:
+                          out: str | None = None, state: str | None = None) -> DataFrame:
     """Booking requests in order on one state (creates with availability, updates
     and deletes with their rules), their audit, then payments against the result;
-    one snapshot with bookings, payments and the audit."""
-    members, rooms, bookings, payments = _htl(spark, path, "members", "rooms", "bookings", "payments")
+    one snapshot with bookings, payments and the audit.
+
+    ``state`` names the snapshot to start from, by default the tables under ``path``, where
+    the feeds lie. Its audit table is continued and its id counter respected."""
+    members, rooms, bookings, payments = _htl(spark, state or path, "members", "rooms", "bookings", "payments")
+    earlier, free = _trail(spark, state or path)
     reqs, reqs_bad = _quarantine(read_table(spark, path, "htl_booking_requests"),
                                  ["request_seq", "action", "member_id", "room_id", "start_date", "end_date"])
     pay_reqs, pay_bad = _quarantine(read_table(spark, path, "htl_payment_requests"), ["request_seq", "booking_id"])
-    state = bookings.dropDuplicates(["booking_id"])
-    changes = hw.updates_and_deletes(hw.distinct_requests(reqs), rooms, state).checkpoint()
-    outcomes, created = hw.create_bookings(reqs, members, rooms, bookings, payments, as_of, changes=changes)
+    stored = bookings.dropDuplicates(["booking_id"])
+    changes = hw.updates_and_deletes(hw.distinct_requests(reqs), rooms, stored).checkpoint()
+    outcomes, created = hw.create_bookings(reqs, members, rooms, bookings, payments, as_of, changes=changes, start_id=free)
     created = created.checkpoint()
     outcomes = outcomes.checkpoint()
     all_changes = changes.unionByName(created)
-    new_bookings = hw.apply_changes(state, all_changes).checkpoint()
-    audit_start = hw.id_floor((new_bookings, "booking_id"), (payments, "payment_id"))
+    new_bookings = hw.apply_changes(stored, all_changes).checkpoint()
+    audit_start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id")))
     audit = hw.audit_rows(all_changes, audit_start, as_of, actor).checkpoint()
-    pay_start = hw.id_floor((new_bookings, "booking_id"), (payments, "payment_id"), (audit, "audit_id"))
+    pay_start = max(audit_start, hw.id_floor((audit, "audit_id")))
     pay_outcomes, new_payments = hw.add_payments(new_bookings, payments, pay_reqs, as_of, start_id=pay_start)
     new_payments = new_payments.checkpoint()
-    tables = {"htl_bookings": new_bookings, "htl_payments": new_payments, "bookings_audit": audit}
-    shared = hw.id_floor((new_bookings, "booking_id"), (new_payments, "payment_id"), (audit, "audit_id"))
+    whole_audit = audit if earlier is None else earlier.unionByName(audit)
+    tables = {"htl_bookings": new_bookings, "htl_payments": new_payments, "bookings_audit": whole_audit}
+    shared = max(pay_start, hw.id_floor((new_payments, "payment_id")))
     booking_rejects = (outcomes.filter(~F.col("accepted")).select("request_seq", "error_code", "error_message")
                        .unionByName(changes.filter(~F.col("applied"))
                                     .select("request_seq", "error_code", "error_message")))

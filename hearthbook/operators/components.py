@@ -47,19 +47,15 @@ def _is_star_forest(norm: DataFrame) -> bool:
     return fanned.unionByName(chained).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``nodes`` (a single ``node`` column of
     longs); ``edges`` has long columns ``a`` and ``b``. The component id is the
     smallest node id of the component; a node without edges is its own component."""
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     norm = _normalize(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(norm):
-            break
+    while not _is_star_forest(norm):
         norm = _normalize(_small_star(_normalize(_large_star(norm)))).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = norm.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (nodes.select("node").distinct().join(roots, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

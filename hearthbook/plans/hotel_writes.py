@@ -243,14 +243,15 @@ def _create_rules(reqs: DataFrame, members: DataFrame, rooms: DataFrame) -> Data
 def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, bookings: DataFrame,
                     payments: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
                     changes: DataFrame | None = None,
-                    bucket_seconds: int = 7 * 86400) -> tuple[DataFrame, DataFrame]:
+                    bucket_seconds: int = 7 * 86400, start_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Create stays from CREATE requests in order: member, member status, room,
     capacity and date rules, then no overlap with occupying stays of the room,
     including stays accepted earlier in the batch. Returns ``(outcomes, created)``
     where ``created`` holds the change rows (after images) of accepted creates.
 
     ``changes`` (applied updates and deletes of the same batch, with before and
-    after images) makes the stays they touch change over request order.
+    after images) makes the stays they touch change over request order. New ids are
+    above every id in use and not below ``start_id``.
     """
     ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests).filter(F.col("action") == "CREATE")
@@ -305,7 +306,7 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
                .withColumn("error_code", F.when(unavailable, F.lit(-20004)).otherwise(F.col("_code")).cast("int"))
                .withColumn("error_message", F.when(unavailable, F.lit(MSG_UNAVAILABLE)).otherwise(F.col("_msg")))
                ).checkpoint()
-    start = id_floor((state, "booking_id"), (payments, "payment_id"))
+    start = max(start_id, id_floor((state, "booking_id"), (payments, "payment_id")))
     new_ids = global_rank(decided.filter("accepted").select("request_seq"), [F.col("request_seq").asc()],
                           "booking_id", start=start)
     decided = decided.drop("booking_id").join(new_ids, "request_seq", "left").checkpoint()
@@ -325,7 +326,8 @@ def add_payments(bookings: DataFrame, payments: DataFrame, requests: DataFrame,
     """Record payment requests: amount not negative, stay exists and is not
     cancelled, amount present, method in the allowed set. Returns ``(outcomes,
     new_payments)``; accepted payments get ids above every id in use in request
-    order, CARD when no method is given and ``paid_date = as_of``."""
+    order, CARD when no method is given and ``paid_date = as_of``. Copies of a stored payment
+    are kept once."""
     ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests)
     stays = distinct_by_key(bookings, "booking_id", ["status"]).select(
@@ -349,4 +351,4 @@ def add_payments(bookings: DataFrame, payments: DataFrame, requests: DataFrame,
     outcomes = decided.select("request_seq", "payment_id", "accepted", "error_code", "error_message", "method")
     new_rows = decided.filter("accepted").select("payment_id", "booking_id", "amount", ts_lit(as_of).alias("paid_date"),
                                                  "method", F.lit(None).cast("string").alias("note"))
-    return outcomes, payments.select(*new_rows.columns).unionByName(new_rows)
+    return outcomes, payments.select(*new_rows.columns).dropDuplicates(["payment_id"]).unionByName(new_rows)

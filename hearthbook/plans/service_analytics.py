@@ -125,8 +125,7 @@ def revenue_by_segment(members: DataFrame, bookings: DataFrame, items: DataFrame
     to the members' segments, which are computed over all time and statuses.
     """
     lo, hi = revenue_window(as_of)
-    overview = booking_overview(members, bookings, items, _earning_between(lo, hi))
-    monthly = (overview
+    monthly = (booking_values(bookings, items, _earning_between(lo, hi))
                .groupBy("member_id", month_text("start_time").alias("month"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("booking_total").alias("rev")))
     return (monthly.join(member_segments(members, bookings, items), "member_id")
@@ -144,8 +143,7 @@ def upcoming_daily(members: DataFrame, bookings: DataFrame, items: DataFrame,
     hi = lo + dt.timedelta(days=days)
     upcoming = (F.col("status").isin(*SVC_ACTIVE) & (F.col("start_time") >= ts_lit(lo))
                 & (F.col("start_time") < ts_lit(hi)))
-    overview = booking_overview(members, bookings, items, upcoming)
-    per_member = (overview
+    per_member = (booking_values(bookings, items, upcoming)
                   .groupBy(day_text("start_time").alias("booking_date"), "member_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("item_count").alias("items"),
                        F.sum("booking_total").alias("rev")))
@@ -170,8 +168,7 @@ def member_activity_summary(members: DataFrame, bookings: DataFrame, items: Data
     """Every member with earning bookings and spend starting in ``[start, end)``,
     numbered in report order: spend descending, first character of the name as
     stored, member id."""
-    overview = booking_overview(members, bookings, items, _earning_between(start, end))
-    in_range = (overview
+    in_range = (booking_values(bookings, items, _earning_between(start, end))
                 .groupBy("member_id")
                 .agg(F.count(F.lit(1)).alias("bookings_in_range"), F.sum("booking_total").alias("spend")))
     rows = (members.select("member_id", "full_name", "status")
@@ -216,9 +213,10 @@ def monthly_top_members(members: DataFrame, bookings: DataFrame, items: DataFram
     month, and Spark limits each month's rows before the shuffle."""
     year = year or _year_of(as_of)
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    per_member = (booking_overview(members, bookings, items, _earning_between(lo, hi))
+    per_member = (booking_values(bookings, items, _earning_between(lo, hi))
                   .groupBy(F.trunc(F.col("start_time").cast("date"), "month").alias("month_start"), "member_id")
-                  .agg(F.sum("booking_total").cast(LINE_TYPE).alias("revenue")))
+                  .agg(F.sum("booking_total").cast(LINE_TYPE).alias("revenue"))
+                  .join(members.select("member_id"), "member_id", "left_semi"))
     w = Window.partitionBy("month_start").orderBy(F.col("revenue").desc(), F.col("member_id").asc())
     top = per_member.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     names = member_value(members, bookings, items).select("member_id", "full_name", "value_segment")
@@ -245,9 +243,8 @@ def service_revenue(members: DataFrame, bookings: DataFrame, items: DataFrame) -
 def cancellation_rates(members: DataFrame, bookings: DataFrame, items: DataFrame) -> DataFrame:
     """Bookings, cancellations, cancellation rate and lost value per month of start
     and lifetime value segment."""
-    overview = booking_overview(members, bookings, items)
     cancelled = F.col("status") == "CANCELLED"
-    per_member = (overview.groupBy(month_text("start_time").alias("month"), "member_id")
+    per_member = (booking_values(bookings, items).groupBy(month_text("start_time").alias("month"), "member_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(cancelled).alias("c"),
                        F.sum(F.when(cancelled, F.col("booking_total"))).alias("lost")))
     return (per_member.join(member_segments(members, bookings, items), "member_id")
@@ -294,35 +291,34 @@ def monthly_active_members_approx(members: DataFrame, bookings: DataFrame, items
     """Approximate distinct members with earning bookings per month and segment.
 
     Each group keeps a mergeable HLL sketch (about 1.6% error at ``lg_config_k`` 12;
-    small groups stay in the sketch's exact list mode). Booking rows feed the
-    sketches map-side, so no exchange ever carries the distinct member list.
+    small groups stay in the sketch's exact list mode). Bookings collapse to one row
+    per member and month before they meet the members' segments.
     """
-    overview = booking_overview(members, bookings, items, _earning_between())
-    per_booking = overview.select(month_text("start_time").alias("month"), "member_id")
-    return (per_booking.join(member_segments(members, bookings, items), "member_id")
+    active = (distinct_bookings(bookings, ["member_id", "start_time"], where=_earning_between())
+              .select(month_text("start_time").alias("month"), "member_id").distinct())
+    return (active.join(member_segments(members, bookings, items), "member_id")
             .groupBy("month", "value_segment")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("long")
                  .alias("members_approx")))
 
 
-def cohort_retention(members: DataFrame, bookings: DataFrame, horizon: int = 12) -> DataFrame:
+def cohort_retention(members: DataFrame, bookings: DataFrame, horizon: int | None = None) -> DataFrame:
     """Monthly retention of service members: each known member belongs to the cohort
-    of the month of its first earning booking; for every later month up to
-    ``horizon`` months on, ``active_members`` counts cohort members with an earning
+    of the month of its first earning booking; for every later month (up to
+    ``horizon`` months on, if given) ``active_members`` counts cohort members with an earning
     booking starting in that month and ``retention`` divides by the cohort size.
 
     Bookings collapse to one row per (member, month) before any join, so a member
     with very many bookings costs one row per active month.
     """
     active = (distinct_bookings(bookings, ["member_id", "start_time"], where=_earning_between())
-              .join(members.select("member_id"), "member_id", "left_semi")
               .select("member_id", F.trunc(F.col("start_time").cast("date"), "month").alias("month"))
-              .distinct())
+              .distinct().join(members.select("member_id"), "member_id", "left_semi"))
     firsts = active.groupBy("member_id").agg(F.min("month").alias("cohort"))
     sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     offsets = (active.join(firsts, "member_id")
                .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
-               .filter(F.col("months_since") <= horizon)
+               .filter(F.lit(True) if horizon is None else F.col("months_since") <= horizon)
                .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_members")))
     return (offsets.join(sizes, "cohort")
             .select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size",

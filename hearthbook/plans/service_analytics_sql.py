@@ -111,4 +111,4 @@ o AS (SELECT f.cohort, date_diff('month', f.cohort, a.month) AS months_since, CO
       FROM a JOIN f USING (member_id) GROUP BY 1, 2)
 SELECT strftime(o.cohort, '%Y-%m') AS cohort_month, o.months_since, s.cohort_size, o.active_members,
        CAST(o.active_members AS DOUBLE) / s.cohort_size AS retention
-FROM o JOIN s USING (cohort) WHERE o.months_since <= 12"""
+FROM o JOIN s USING (cohort)"""

@@ -8,13 +8,14 @@ from hearthbook.sources.schemas import MODELS, SPECS
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``<path>/<name>.parquet`` with the table's declared schema.
+    """Read ``<path>/<name>.parquet``, or ``<path>/<name>`` of a published snapshot, with
+    the table's declared schema.
 
     A declared schema skips inference and keeps every column typed as the model
     says; column pruning and filters still reach the Parquet scan.
     """
     spec = SPECS[name]
-    return spark.read.schema(spec.schema).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(spec.schema).parquet(f"{path.rstrip('/')}/{name}{{,.parquet}}")
 
 
 def load_tables(spark: SparkSession, path: str, model: str) -> dict[str, DataFrame]:

@@ -4,7 +4,9 @@ Each micro-batch appends the sequence numbers it has not seen before to the
 received log (repeated deliveries are dropped), then decides, in ``request_seq`` order, every
 undecided request up to the *frontier*: the end of the gap-free run of received
 sequence numbers. A request is therefore decided only after every smaller one.
-When the input is exhausted, ``finish`` decides whatever remains. Deciding reuses
+When the input is exhausted, ``finish`` decides whatever remains. The stream may go on
+after that: a request that arrives late, with a smaller number than some decided before, is
+decided on arrival, so every received request gets its outcome. Deciding reuses
 the batch operator on the current state, so the final outcomes equal a batch run
 over the whole feed.
 """
@@ -23,7 +25,9 @@ from hearthbook.streaming.state import VersionedState
 # decide(state tables, requests to decide) -> (outcomes, new state tables)
 Decide = Callable[[dict[str, DataFrame], DataFrame], tuple[DataFrame, dict[str, DataFrame]]]
 
-_META = T.StructType([T.StructField("decided_upto", T.LongType())])
+# The newest version's place in the feed: how far requests are decided, and the last
+# micro-batch of the source that it holds (versions have numbers of their own).
+_META = T.StructType([T.StructField("decided_upto", T.LongType()), T.StructField("source_batch", T.LongType())])
 
 
 def frontier(received: DataFrame, decided_upto: int) -> int:
@@ -48,63 +52,58 @@ class OrderedRequestStream:
         self.decide = decide
         self.first_seq = first_seq
 
-    def _current(self):
-        batch, folder = self.store.latest()
-        if folder is None:
-            return batch, self.initial_state, None, self.first_seq - 1
-        state = {name: self.store.table(folder, f"state_{name}") for name in self.initial_state}
-        parts = self.store.parts("received")
-        received = self.spark.read.parquet(*parts) if parts else None
-        upto = self.store.table(folder, "meta").first().decided_upto
-        return batch, state, received, upto
-
-    def _step(self, batch_id: int, arrived: DataFrame | None, final: bool) -> None:
-        last, state, received, upto = self._current()
-        if last is not None and last >= batch_id:
+    def _log(self, name: str) -> DataFrame | None:
+        parts = self.store.parts(name)
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def _step(self, source_batch: int | None, arrived: DataFrame | None) -> None:
+        """Take in one micro-batch, or decide all that is left if there is none."""
+        version, folder = self.store.latest()
+        upto, seen = self.first_seq - 1, -1
+        if folder is not None:
+            upto, seen = self.store.table(folder, "meta").first()
+        if source_batch is not None and source_batch <= seen:
             return
-        # The received log is append-only: this batch adds only sequence numbers not seen before.
-        fresh = arrived.dropDuplicates(["request_seq"]) if arrived is not None else None
-        if fresh is not None and received is not None:
-            fresh = fresh.join(received.select("request_seq"), "request_seq", "left_anti")
-        if fresh is not None:
-            fresh = fresh.checkpoint(eager=True)
-        parts = [df for df in (received, fresh) if df is not None]
-        if not parts:
-            return
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if final:
-            top = log.agg(F.max("request_seq")).first()[0]
-            end = max(int(top), upto) if top is not None else upto
-        else:
-            end = frontier(log, upto)
+        received, decided = self._log("received"), self._log("decided")
         tables: dict[str, DataFrame] = {}
-        if fresh is not None:
-            tables["received"] = fresh
-        if end > upto:
-            todo = log.filter((F.col("request_seq") > upto) & (F.col("request_seq") <= end))
-            outcomes, new_state = self.decide(state, todo)
-            tables["outcomes"] = outcomes
-            state = new_state
-        for name, df in state.items():
-            tables[f"state_{name}"] = df
-        tables["meta"] = self.spark.createDataFrame([(end,)], _META)
-        self.store.commit(batch_id, tables)
+        log = received
+        if arrived is not None:
+            # The received log is append-only: this batch adds only sequence numbers not seen before.
+            fresh = arrived.dropDuplicates(["request_seq"])
+            if received is not None:
+                fresh = fresh.join(received.select("request_seq"), "request_seq", "left_anti")
+            tables["received"] = fresh = fresh.checkpoint(eager=True)
+            log = fresh if received is None else received.unionByName(fresh)
+        if log is None:
+            return
+        end = frontier(log, upto) if source_batch is not None else max(upto, log.agg(F.max("request_seq")).first()[0] or upto)
+        todo = log.filter(F.col("request_seq") <= end)
+        if decided is not None:
+            todo = todo.join(decided, "request_seq", "left_anti")
+        todo = todo.checkpoint(eager=True)
+        if not todo.isEmpty():
+            state = {name: self.state(name) for name in self.initial_state}
+            tables["outcomes"], new_state = self.decide(state, todo)
+            tables["decided"] = todo.select("request_seq")
+            tables |= {f"state_{name}": df for name, df in new_state.items()}
+        tables["meta"] = self.spark.createDataFrame([(end, seen if source_batch is None else source_batch)], _META)
+        self.store.commit(0 if version is None else version + 1, tables)
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything available on ``source`` (a streaming DataFrame) and stop."""
-        query = (source.writeStream.foreachBatch(lambda df, bid: self._step(int(bid), df, False))
+        query = (source.writeStream.foreachBatch(lambda df, bid: self._step(int(bid), df))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
 
     def finish(self) -> None:
         """Decide every remaining received request: the input is complete."""
-        last, _, _, _ = self._current()
-        self._step((last or 0) + 1, None, True)
+        self._step(None, None)
 
     def outcomes(self) -> DataFrame:
         parts = self.store.parts("outcomes")
         return self.spark.read.parquet(*parts)
 
     def state(self, name: str) -> DataFrame:
-        _, folder = self.store.latest()
-        return self.store.table(folder, f"state_{name}")
+        """A state table as the newest version that changed it left it."""
+        parts = self.store.parts(f"state_{name}")
+        return self.spark.read.parquet(parts[-1]) if parts else self.initial_state[name]

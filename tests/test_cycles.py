@@ -19,21 +19,40 @@ def test_hotel_cycle_laws(spark, odd, tmp_path):
     for name, n in counts.items():
         assert read(name).count() == n
     bookings, payments, audit = read("htl_bookings"), read("htl_payments"), read("bookings_audit")
-    # Stored payments keep their re-extracted copies (same id, same row); ids of
-    # different rows never coincide across stays, payments and audit rows.
-    ids = (bookings.select(F.col("booking_id").alias("id")).distinct()
-           .unionByName(payments.select(F.col("payment_id").alias("id")).distinct())
+    ids = (bookings.select(F.col("booking_id").alias("id"))
+           .unionByName(payments.select(F.col("payment_id").alias("id")))
            .unionByName(audit.select(F.col("audit_id").alias("id"))))
     assert ids.count() == ids.distinct().count()
     assert bookings.count() == bookings.select("booking_id").distinct().count()
     # Accepted plus rejected equals distinct requests, per feed.
     booking_rejects = read("rejects_booking_requests").count()
     assert audit.count() + booking_rejects == _distinct(spark, odd, "htl_booking_requests")
-    stored = read_table(spark, odd, "htl_payments").count()
+    stored = read_table(spark, odd, "htl_payments").select("payment_id").distinct().count()
     assert (payments.count() - stored) + read("rejects_payment_requests").count() == \
         _distinct(spark, odd, "htl_payment_requests")
 
 
+def test_cycles_continue_from_their_own_snapshot(spark, odd, tmp_path):
+    """The same feeds once more, on the snapshot that the first cycle published."""
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    writes.htl_daily_write_cycle(spark, odd, out=first)
+    before = latest_snapshot(spark, first, "htl")
+    writes.htl_daily_write_cycle(spark, odd, out=second, state=before)
+    after = latest_snapshot(spark, second, "htl")
+    old, new = (spark.read.parquet(f"{s}/bookings_audit") for s in (before, after))
+    assert new.count() > old.count() and old.exceptAll(new).isEmpty()
+    counter = spark.read.json(f"{before}/_manifest").agg(F.max("next_id")).first()[0]
+    added = new.join(old, "audit_id", "left_anti")
+    assert added.agg(F.min("audit_id")).first()[0] >= counter
+    read = lambda t, c: spark.read.parquet(f"{after}/{t}").select(F.col(c).alias("id"))
+    ids = read("htl_bookings", "booking_id").unionByName(read("htl_payments", "payment_id")).unionByName(read("bookings_audit", "audit_id"))
+    assert ids.count() == ids.distinct().count()
+    out = str(tmp_path / "svc")
+    writes.svc_daily_write_cycle(spark, odd, out=out)
+    counts = writes.svc_daily_write_cycle(spark, odd, out=out, state=latest_snapshot(spark, out, "svc")).collect()
+    assert all(r.row_count for r in counts)
+
+
 def test_service_cycle_laws(spark, odd, tmp_path):
     out = str(tmp_path)
     counts = {r.table_name: r.row_count for r in writes.svc_daily_write_cycle(spark, odd, out=out).collect()}

@@ -58,6 +58,24 @@ def test_stream_restart_equals_batch(spark, odd, tmp_path, kind):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
 
 
+@pytest.mark.parametrize("job, name", [
+    (streams.htl_payment_stream, "htl_payment_requests"), (streams.svc_booking_request_stream, "svc_booking_requests"),
+    (streams.svc_member_request_stream, "svc_member_requests"), (streams.htl_audit_stream, "htl_booking_requests")])
+def test_resuming_after_the_end_decides_every_request(spark, sf0001, tmp_path, job, name):
+    """The second half holds later requests and one that comes late, with the smallest number."""
+    feed = read_table(spark, sf0001, name).dropDuplicates(["request_seq"])
+    bounds = feed.agg(F.min("request_seq"), F.expr("percentile_disc(0.5) within group (order by request_seq)")).first()
+    first = (F.col("request_seq") > bounds[0]) & (F.col("request_seq") <= bounds[1])
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    for part, rows in (("a", feed.filter(first)), ("b", feed.filter(~first))):
+        rows.coalesce(1).write.parquet(f"{inbox}/{part}")
+        got = job(spark, sf0001, source=f"{inbox}/*/*.parquet", state_root=state)
+    decided = spark.read.parquet(f"{state}/v*/decided")
+    assert sorted(decided.collect()) == sorted(feed.select("request_seq").collect())
+    seqs = [r.request_seq for r in got.select("request_seq").collect()]
+    assert len(seqs) == len(set(seqs)) and (job is streams.htl_audit_stream or len(seqs) == feed.count())
+
+
 def _split(spark, path, name, folder, pieces=3):
     df = read_table(spark, path, name)
     col = df.columns[0]
