@@ -184,10 +184,17 @@ def _block_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pairs_of_blocks(frame: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
-    ids, groups, sizes = (frame[c].to_numpy() for c in ("rep", "component", "n_shingles"))
+    """Candidate pairs of every block. A pair that shares several keys is left to the
+    group of the first of them, where it meets as well."""
+    ids, groups, sizes, keys, bands = (frame[c].to_numpy() for c in ("rep", "component", "n_shingles", "key", "bands"))
     maps = [np.frombuffer(m, dtype=np.uint64) for m in frame["bitmap"]]
-    pairs = {p for a, b in zip(edges[:-1], edges[1:]) for p in tree_pairs(ids[a:b], groups[a:b], sizes[a:b], maps[a:b])}
-    return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+    pairs = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        own = dict(zip(ids[a:b].tolist(), bands[a:b]))
+        for x, y in tree_pairs(ids[a:b], groups[a:b], sizes[a:b], maps[a:b]):
+            if own[x][(own[x] == own[y]).argmax()] == keys[a]:
+                pairs.append((x, y))
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -264,6 +271,6 @@ def _tree_pairs(placed: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFr
         "key", "rep", "component", F.explode(
             F.when(F.col("component") == F.col("main"), F.array(F.pmod(F.hash("rep"), blocks)))
             .otherwise(F.sequence(F.lit(0), blocks - 1))).alias("block"))
-    rows = dealt.join(reps.select("rep", "n_shingles", "bitmap"), "rep")
+    rows = dealt.join(reps.select("rep", "n_shingles", "bitmap", "bands"), "rep")
     return (rows.repartition("key", "block").sortWithinPartitions("key", "block")
             .mapInPandas(_block_pairs, "a long, b long").distinct())
