@@ -86,6 +86,12 @@ def htl_statement_lines(spark: SparkSession, path: str) -> DataFrame:
     return statement_lines(*_t(spark, path, "members", "bookings", "payments"))
 
 
+def htl_member_statement(spark: SparkSession, path: str, member_ids: list[int] | None = None) -> DataFrame:
+    from hearthbook.plans.details import member_statement
+
+    return member_statement(*_t(spark, path, "members", "bookings", "payments"), member_ids=member_ids)
+
+
 def htl_occupancy_report_lines(spark: SparkSession, path: str, start: str = "2025-09-01 00:00:00",
                                end: str = "2025-09-30 00:00:00") -> DataFrame:
     from hearthbook.plans.reports import occupancy_report_lines

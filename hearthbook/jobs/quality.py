@@ -38,6 +38,12 @@ def htl_orphan_references(spark: SparkSession, path: str) -> DataFrame:
     return quality.all_orphans(load_tables(spark, path, "htl"), "htl")
 
 
+def protected_parents(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of both models that must not be deleted while other rows refer to them."""
+    return quality.all_protected_parents(load_tables(spark, path, "svc"), "svc").unionByName(
+        quality.all_protected_parents(load_tables(spark, path, "htl"), "htl"))
+
+
 def svc_ingest_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     summary, _ = quality.ingest(spark, load_tables(spark, path, "svc"), "svc", out or output_root(spark))
     return summary

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.plans import service_analytics as sa
+from hearthbook.session import output_root
 from hearthbook.sources.tables import read_table
 
 
@@ -76,6 +79,17 @@ def svc_activity_report_lines(spark: SparkSession, path: str, start: str = "2025
     return activity_report_lines(*_tables(spark, path), start=start, end=end)
 
 
+def svc_member_activity_detail(spark: SparkSession, path: str, start: str = "2025-08-02 00:00:00",
+                               end: str = "2025-09-02 00:00:00", out: str | None = None) -> DataFrame:
+    """The detail table; it is also exported as nested JSON text to a new folder under
+    ``out`` (by default the session's output folder)."""
+    from hearthbook.plans.details import ACTIVITY_COLUMNS, activity_export, member_activity_detail
+
+    detail = member_activity_detail(*_tables(spark, path), start=start, end=end).checkpoint()
+    activity_export(detail).write.text(f"{out or output_root(spark)}/svc_member_activity-{uuid.uuid4().hex}")
+    return detail.select(*ACTIVITY_COLUMNS)
+
+
 def svc_monthly_report_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     from hearthbook.plans.reports import monthly_report_lines
 

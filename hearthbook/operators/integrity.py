@@ -71,12 +71,12 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def protecting_children(child: DataFrame, child_id: str, column: str, parent: DataFrame, parent_column: str,
-                        relation: str) -> DataFrame:
-    """Parents that cannot be deleted while children refer to them:
-    ``relation, parent_id, children`` (distinct child rows per parent). The count is
+def protecting_children(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str,
+                        parent_column: str) -> DataFrame:
+    """Parents that cannot be deleted while children refer to them: ``parent_table,
+    parent_id, child_table, children`` (distinct child rows per parent). The count is
     combined map-side, so a parent with very many children stays cheap."""
-    kids = child.select(child_id, column).filter(F.col(column).isNotNull()).distinct()
-    per_parent = kids.groupBy(column).agg(F.count(F.lit(1)).alias("children"))
-    return (per_parent.join(parent.select(F.col(parent_column).alias(column)).distinct(), column, "left_semi")
-            .select(F.lit(relation).alias("relation"), F.col(column).alias("parent_id"), "children"))
+    per_parent = (child.distinct().filter(F.col(column).isNotNull())
+                  .groupBy(F.col(column).alias("parent_id")).agg(F.count(F.lit(1)).alias("children")))
+    return (per_parent.join(parent.select(F.col(parent_column).alias("parent_id")), "parent_id", "left_semi")
+            .select(F.lit(parent_table).alias("parent_table"), "parent_id", F.lit(child_table).alias("child_table"), "children"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.integrity import union_all
-from hearthbook.operators.islands import islands, node
+from hearthbook.operators.components import connected_components
+from hearthbook.session import ensure_checkpoint_dir
 
 MIN_PHONE_DIGITS = 7
 
@@ -27,18 +27,16 @@ def identity_clusters(members: DataFrame) -> DataFrame:
     equal normalized email or phone: ``member_id, cluster_id`` (smallest member id
     of the cluster) and ``cluster_size``.
 
-    Members and the normalized values they carry form a bipartite graph whose
-    connected components are the clusters, so a value shared by very many
-    records is one node with many edges rather than all pairs of those records.
+    Every member is linked to the smallest member id that carries the same value, so a
+    value shared by very many records is a star rather than all pairs of those records.
     """
-    people = members.select("member_id", normalized_email().alias("_e"), normalized_phone().alias("_p")).distinct()
-    m_node = node("entity", F.col("member_id"))
-    edges = union_all([
-        people.filter(F.col("_e").isNotNull()).select(m_node.alias("a"), node("value", F.concat(F.lit("e:"), "_e")).alias("b")),
-        people.filter(F.col("_p").isNotNull()).select(m_node.alias("a"), node("value", F.concat(F.lit("p:"), "_p")).alias("b")),
-    ])
-    comp = islands(people.select(m_node.alias("node")).distinct(), edges)
-    tagged = people.select("member_id", m_node.alias("node")).distinct().join(comp, "node")
-    sizes = tagged.groupBy("island").agg(F.min("member_id").alias("cluster_id"),
-                                         F.countDistinct("member_id").alias("cluster_size"))
-    return tagged.join(sizes, "island").select("member_id", "cluster_id", "cluster_size")
+    ensure_checkpoint_dir(members.sparkSession)
+    values = (members.select("member_id", F.explode(F.array(F.concat(F.lit("e:"), normalized_email()),
+                                                            F.concat(F.lit("p:"), normalized_phone()))).alias("value"))
+              .filter("value is not null"))
+    # Written out first: the join then shuffles both sides itself and can split a hot value.
+    least = values.groupBy("value").agg(F.min("member_id").alias("b"), F.max("member_id").alias("last")).filter("b < last").checkpoint()
+    links = values.join(least, "value").select(F.col("member_id").alias("a"), "b")
+    found = connected_components(members.select(F.col("member_id").alias("node")), links)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("member_id"), F.col("component").alias("cluster_id"), "cluster_size")

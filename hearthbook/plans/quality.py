@@ -54,9 +54,8 @@ def all_protected_parents(tables: dict[str, DataFrame], model: str) -> DataFrame
     deletion, with the number of distinct children."""
     frames = []
     for spec in MODELS[model]:
-        for column, parent, parent_column, relation in spec.references:
-            frames.append(protecting_children(tables[spec.name], spec.key, column, tables[parent], parent_column,
-                                              relation))
+        for column, parent, parent_column, _ in spec.references:
+            frames.append(protecting_children(tables[spec.name], spec.name, column, tables[parent], parent, parent_column))
     return union_all(frames)
 
 

@@ -1,8 +1,8 @@
 """The printed reports as bulk text: one row per line, ``entity_id, line_no, line``.
 
 Each report line is produced as its own row with a sort key; lines are numbered
-with a distributed global rank, so a member with very many bookings is never
-gathered into one array or one task. The text can be written with ``write.text``
+by range partition, so numbering never gathers a member with very many bookings
+into one array or one task. The text can be written with ``write.text``
 after ordering by ``entity_id, line_no``.
 """
 
@@ -17,7 +17,7 @@ from hearthbook.functions.statuses import SVC_EARNING
 from hearthbook.functions.timecols import ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
-from hearthbook.operators.ranking import global_rank
+from hearthbook.operators.ranking import rank_within
 from hearthbook.plans import hotel_analytics as ha
 from hearthbook.plans import service_analytics as sa
 
@@ -42,10 +42,7 @@ def text(*parts: Column | str) -> Column:
 def number_lines(lines: DataFrame) -> DataFrame:
     """``lines`` has ``entity_id`` (string), a sortable ``_key`` struct and ``line``;
     returns ``entity_id, line_no, line`` with lines numbered from 1 per entity."""
-    ranked = global_rank(lines, [F.col("entity_id").asc(), F.col("_key").asc()], "_pos")
-    firsts = ranked.groupBy("entity_id").agg(F.min("_pos").alias("_first"))
-    return ranked.join(firsts, "entity_id").select(
-        "entity_id", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
+    return rank_within(lines, "entity_id", [F.col("_key").asc()], "line_no").select("entity_id", "line_no", "line")
 
 
 def _key(*cols: Column) -> Column:

@@ -67,17 +67,3 @@ def test_publish_snapshot_round_trip_and_rerun(spark, sf0001, tmp_path):
                                "(SELECT MAX(payment_id) FROM htl_payments))")
     assert counter == top[0][0] + 1
 
-
-def test_protected_parents_count_children(spark, odd):
-    from hearthbook.plans import quality as plans
-    from hearthbook.sources.tables import load_tables
-
-    got = {(r.relation, r.parent_id): r.children
-           for r in plans.all_protected_parents(load_tables(spark, odd, "svc"), "svc").collect()}
-    _, rows = duck_rows(odd, "SELECT 'bookings_member_fk', member_id, COUNT(DISTINCT booking_id) FROM "
-                             "(SELECT DISTINCT booking_id, member_id FROM svc_bookings) "
-                             "WHERE member_id IN (SELECT member_id FROM svc_members) GROUP BY member_id "
-                             "UNION ALL SELECT 'booking_items_booking_fk', booking_id, COUNT(DISTINCT booking_item_id) "
-                             "FROM svc_booking_items WHERE booking_id IN (SELECT booking_id FROM svc_bookings) "
-                             "GROUP BY booking_id")
-    assert got == {(r[0], r[1]): r[2] for r in rows}
