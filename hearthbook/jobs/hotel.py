@@ -99,6 +99,12 @@ def htl_occupancy_report_lines(spark: SparkSession, path: str, start: str = "202
     return occupancy_report_lines(*_t(spark, path, "rooms", "bookings"), start=start, end=end)
 
 
+def htl_revpar_monthly(spark: SparkSession, path: str) -> DataFrame:
+    from hearthbook.plans.planning import revpar_monthly
+
+    return revpar_monthly(*_t(spark, path, "rooms", "bookings", "payments"))
+
+
 def htl_cancellation_risk(spark: SparkSession, path: str, as_of: str = ha.DEFAULT_AS_OF) -> DataFrame:
     from hearthbook.plans.risk import cancellation_risk
 

@@ -96,6 +96,12 @@ def svc_monthly_report_lines(spark: SparkSession, path: str, year: int | None =
     return monthly_report_lines(*_tables(spark, path), year=year)
 
 
+def svc_peak_load(spark: SparkSession, path: str) -> DataFrame:
+    from hearthbook.plans.planning import peak_load
+
+    return peak_load(read_table(spark, path, "svc_bookings"))
+
+
 def svc_cohort_retention(spark: SparkSession, path: str, horizon: int | None = None) -> DataFrame:
     return sa.cohort_retention(read_table(spark, path, "svc_members"), read_table(spark, path, "svc_bookings"),
                                horizon=horizon)

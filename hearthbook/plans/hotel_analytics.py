@@ -118,7 +118,9 @@ def room_type_outlook(rooms: DataFrame, bookings: DataFrame, payments: DataFrame
     lo_c, hi_c = ts_lit(lo), ts_lit(hi)
     stays = (bookings.filter(overlaps("start_date", "end_date", lo_c, hi_c))
              .select("booking_id", "room_id", "status", "start_date", "end_date"))
-    paid = paid_per_booking(payments).select("booking_id", "payments", "total_paid")
+    # Only payments of stays in the window are shuffled and summed.
+    in_window = payments.join(stays.select("booking_id"), "booking_id", "left_semi")
+    paid = paid_per_booking(in_window).select("booking_id", "payments", "total_paid")
     fan_out = F.lit(1) if count_stays_once else F.greatest(F.coalesce("payments", F.lit(0)), F.lit(1))
     occupying_seconds = F.when(F.col("status").isin(*HTL_OCCUPYING),
                                clipped_seconds("start_date", "end_date", lo_c, hi_c)).otherwise(F.lit(0))
@@ -167,6 +169,14 @@ def room_nights(rooms: DataFrame, bookings: DataFrame, start: str | dt.datetime
     """Every room with the fractional nights of its stays (any status, unless
     ``statuses`` narrows it) clipped to ``[start, end)``, numbered by room type and
     then room number as text."""
+    rows = _nights_per_room(rooms, bookings, start, end, statuses)
+    ranked = global_rank(rows, [F.col("room_type").asc(), F.col("room_number").asc(), F.col("room_id").asc()],
+                         "report_rank")
+    return ranked.select("room_type", "room_id", "room_number", "booked_nights",
+                         F.col("report_rank").cast("int").alias("report_rank"))
+
+
+def _nights_per_room(rooms: DataFrame, bookings: DataFrame, start, end, statuses: tuple[str, ...] | None = None) -> DataFrame:
     s, e = _check_period(start, end)
     lo, hi = ts_lit(s), ts_lit(e)
     stays = bookings.filter(overlaps("start_date", "end_date", lo, hi))
@@ -174,13 +184,9 @@ def room_nights(rooms: DataFrame, bookings: DataFrame, start: str | dt.datetime
         stays = stays.filter(F.col("status").isin(*statuses))
     per_room = (stays.groupBy("room_id")
                 .agg(F.sum(clipped_seconds("start_date", "end_date", lo, hi)).alias("secs")))
-    rows = (rooms.select("room_type", "room_id", "room_number").join(per_room, "room_id", "left")
+    return (rooms.select("room_type", "room_id", "room_number").join(per_room, "room_id", "left")
             .withColumn("booked_nights", F.coalesce("secs", F.lit(0)).cast("double") / SECONDS_PER_DAY)
             .drop("secs"))
-    ranked = global_rank(rows, [F.col("room_type").asc(), F.col("room_number").asc(), F.col("room_id").asc()],
-                         "report_rank")
-    return ranked.select("room_type", "room_id", "room_number", "booked_nights",
-                         F.col("report_rank").cast("int").alias("report_rank"))
 
 
 def period_days(start, end) -> int:
@@ -192,7 +198,7 @@ def type_occupancy(rooms: DataFrame, bookings: DataFrame, start: str | dt.dateti
                    end: str | dt.datetime = "2025-09-30 00:00:00") -> DataFrame:
     """Per room type: rooms, nights of the per-room view and occupancy against
     whole calendar days of the period (0 when there are no days or rooms)."""
-    nights = room_nights(rooms, bookings, start, end)
+    nights = _nights_per_room(rooms, bookings, start, end)
     pdays = period_days(start, end)
     return (nights.groupBy("room_type")
             .agg(F.count(F.lit(1)).alias("num_rooms"), F.sum("booked_nights").alias("total_nights"))
