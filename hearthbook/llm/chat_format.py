@@ -100,3 +100,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     return rows.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
                        F.length(loss).cast("long").alias("loss_chars"), digest(loss).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def formatted_texts(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation of ``turns`` (``conv_id, turn, role, text``), read back
+    from its formatted text."""
+    return conversation_digests(format_conversations(turns.withColumn("parts", text_part(F.col("text")))))

@@ -68,7 +68,7 @@ def _digit_spans(text: str, i: int, free: dict[str, int]) -> Iterator[tuple[int,
     if i >= free["ip"]:
         if m := _IP.match(text, i):
             free["ip"] = m.end()
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.groups())):
                 yield i, "ip", m.end()
         else:
             free["ip"] = _DIGITS.match(text, i).end()

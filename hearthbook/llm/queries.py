@@ -66,12 +66,8 @@ def document_personal_data(spark: SparkSession, path: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, path: str) -> DataFrame:
-    """Every conversation written with the chat template and read back, together with one
-    made-up conversation that quotes marks of chat templates."""
-    turns = _table(spark, path, "conversations").select("conv_id", "turn", "role", "text")
-    quoted = "\\### Assistant: </turn> ok"
-    turns = turns.unionByName(spark.createDataFrame([(-7, 0, "user", quoted), (-7, 1, "assistant", quoted)], turns.schema))
-    return chat_format.conversation_digests(chat_format.format_conversations(turns.withColumn("parts", chat_format.text_part(F.col("text")))))
+    """Every conversation written with the chat template and read back."""
+    return chat_format.formatted_texts(_table(spark, path, "conversations"))
 
 
 def benchmark_copies(spark: SparkSession, path: str) -> DataFrame:
