@@ -128,12 +128,13 @@ def svc_member_value_incremental(spark: SparkSession, path: str, sources: dict[s
 def htl_member_ltv_incremental(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
                                state_root: str | None = None) -> DataFrame:
     """Guest lifetime value maintained from streams of stays and payments."""
-    from hearthbook.streaming.incremental import IncrementalView, member_ltv_initial, member_ltv_update, unified_stream
+    from hearthbook.streaming.incremental import (IncrementalView, member_ltv_initial, member_ltv_update,
+                                                  unified_stream, with_arrival)
 
     members = read_table(spark, path, "htl_members")
     sources = sources or {"bookings": table_glob(path, "htl_bookings"), "payments": table_glob(path, "htl_payments")}
     state_root = state_root or new_run_dir(spark, "htl-member-ltv")
-    stream = unified_stream({"bookings": request_stream(spark, sources["bookings"], "htl_bookings"),
+    stream = unified_stream({"bookings": with_arrival(request_stream(spark, sources["bookings"], "htl_bookings")),
                              "payments": request_stream(spark, sources["payments"], "htl_payments")})
     view = IncrementalView(spark, state_root, member_ltv_initial(spark, members), member_ltv_update(members))
     view.run(stream, f"{state_root}/_source")

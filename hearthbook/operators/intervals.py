@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.timecols import seconds_between
+from hearthbook.functions.timecols import overlaps, seconds_between, ts_lit
+
 
 def _epoch_seconds(col: Column) -> Column:
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
@@ -49,6 +50,15 @@ def with_buckets(df: DataFrame, start: str, end: str, bucket_seconds: int, out:
     return df.withColumn(out, F.explode(F.sequence(first.cast("long"), last.cast("long"))))
 
 
+def within_reach(df: DataFrame, start: str, end: str, others: DataFrame, other_start: str, other_end: str) -> DataFrame:
+    """Rows of ``df`` that lie in the time range that ``others`` cover as a whole; no other
+    row can overlap one of them. The range is two literals, so it reaches the scan."""
+    low, high = others.agg(F.min(other_start), F.max(other_end)).first()
+    if low is None or high is None:
+        return df.limit(0)
+    return df.filter(overlaps(start, end, ts_lit(str(low)), ts_lit(str(high))))
+
+
 def overlap_join(left: DataFrame, right: DataFrame, key: str, left_start: str, left_end: str,
                  right_start: str, right_end: str, bucket_seconds: int | None = 86400) -> DataFrame:
     """Inner join of ``left`` and ``right`` rows with equal ``key`` whose half-open

@@ -19,7 +19,7 @@ from hearthbook.functions.statuses import HTL_OCCUPYING, HTL_STAYED
 from hearthbook.functions.timecols import (SECONDS_PER_DAY, clipped_seconds, days_between, midnight, overlaps,
                                            to_datetime, ts_lit)
 from hearthbook.operators.dedupe import distinct_by_key
-from hearthbook.operators.intervals import self_overlap_pairs, overlap_join
+from hearthbook.operators.intervals import overlap_join, self_overlap_pairs, within_reach
 from hearthbook.operators.ranking import global_rank
 
 DEFAULT_AS_OF = "2025-09-01 12:00:00"
@@ -294,7 +294,8 @@ def room_availability(requests: DataFrame, bookings: DataFrame, bucket_seconds:
     against each other here."""
     creates = (distinct_by_key(requests.filter(F.col("action") == "CREATE"), "request_seq",
                                ["room_id", "start_date", "end_date"]))
-    holders = (bookings.filter(F.col("status").isin(*HTL_OCCUPYING))
+    holders = (within_reach(bookings.filter(F.col("status").isin(*HTL_OCCUPYING)), "start_date", "end_date",
+                            creates, "start_date", "end_date")
                .select("room_id", F.col("booking_id").alias("_bid"), F.col("start_date").alias("_s"),
                        F.col("end_date").alias("_e")))
     hits = (overlap_join(creates, holders, "room_id", "start_date", "end_date", "_s", "_e", bucket_seconds)

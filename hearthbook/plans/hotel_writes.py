@@ -23,7 +23,7 @@ from hearthbook.functions.statuses import HTL_OCCUPYING
 from hearthbook.functions.timecols import ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
-from hearthbook.operators.intervals import overlap_join, self_overlap_pairs
+from hearthbook.operators.intervals import overlap_join, self_overlap_pairs, within_reach
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
 from hearthbook.session import ensure_checkpoint_dir
@@ -255,14 +255,13 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
     """
     ensure_checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests).filter(F.col("action") == "CREATE")
-    state = distinct_by_key(bookings, "booking_id")
     checked = _create_rules(reqs, members, rooms).checkpoint()
     cands = checked.filter(F.col("_msg").isNull()).select("request_seq", "room_id", "start_date", "end_date")
     occupying = F.col("status").isin(*HTL_OCCUPYING)
     if changes is not None:
         applied = changes.filter("applied").filter(F.col("action") != "CREATE")
         touched = applied.select(F.col("before.booking_id").alias("booking_id")).distinct()
-        stored_v = (state.join(touched, "booking_id", "left_semi")
+        stored_v = (distinct_by_key(bookings.join(touched, "booking_id", "left_semi"), "booking_id")
                     .select(F.col("booking_id").alias("_bid"), F.lit(0).cast("long").alias("request_seq"),
                             "room_id", "start_date", "end_date", occupying.alias("_occupying")))
         change_v = applied.select(
@@ -273,9 +272,11 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
             F.coalesce(F.col("after.status").isin(*HTL_OCCUPYING), F.lit(False)).alias("_occupying"))
         versions = stored_v.unionByName(change_v).checkpoint()
     else:
-        touched = state.limit(0).select("booking_id")
+        touched = bookings.limit(0).select("booking_id")
         versions = None
-    static = (state.join(touched, "booking_id", "left_anti").filter(occupying)
+    near = within_reach(bookings.filter(occupying), "start_date", "end_date", cands, "start_date", "end_date")
+    static = (distinct_by_key(near, "booking_id", ["room_id", "start_date", "end_date"])
+              .join(touched, "booking_id", "left_anti")
               .select("room_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")))
     blocked = (overlap_join(cands, static, "room_id", "start_date", "end_date", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
@@ -306,7 +307,7 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
                .withColumn("error_code", F.when(unavailable, F.lit(-20004)).otherwise(F.col("_code")).cast("int"))
                .withColumn("error_message", F.when(unavailable, F.lit(MSG_UNAVAILABLE)).otherwise(F.col("_msg")))
                ).checkpoint()
-    start = max(start_id, id_floor((state, "booking_id"), (payments, "payment_id")))
+    start = max(start_id, id_floor((bookings, "booking_id"), (payments, "payment_id")))
     new_ids = global_rank(decided.filter("accepted").select("request_seq"), [F.col("request_seq").asc()],
                           "booking_id", start=start)
     decided = decided.drop("booking_id").join(new_ids, "request_seq", "left").checkpoint()

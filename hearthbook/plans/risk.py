@@ -4,7 +4,8 @@ Features are built with DataFrame expressions (stay length, lead time, party siz
 against room capacity, calendar, payments so far, room type, membership, and the
 guest's own cancellation history); a logistic regression from Spark ML is fitted
 on past stays whose outcome is known, with distributed optimisation, and scores
-the stays still ahead. A guest's history excludes the stay being learned from.
+the stays still ahead. Every stay is judged by what was known ``JUDGED_DAYS`` before
+it starts (or when it was booked, if later): payments and stays from then on do not count.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hearthbook.functions.timecols import days_between, ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
@@ -24,6 +26,7 @@ from hearthbook.operators.dedupe import distinct_by_key
 DEFAULT_AS_OF = "2025-09-01 12:00:00"
 KNOWN_OUTCOMES = ("CANCELLED", "CHECKED_OUT", "CHECKED_IN")
 PENDING = ("CONFIRMED",)
+JUDGED_DAYS = 7
 CATEGORICAL = ["room_type", "membership_level", "member_status"]
 NUMERIC = ["nights", "lead_days", "num_guests", "guest_ratio", "start_month", "start_dow", "paid_count",
            "paid_amount", "past_stays", "past_cancel_rate"]
@@ -37,24 +40,23 @@ def stay_features(members: DataFrame, rooms: DataFrame, bookings: DataFrame, pay
     now = ts_lit(as_of)
     stays = bookings.select("booking_id", "member_id", "room_id", "start_date", "end_date", "num_guests", "status",
                             "created_at")
-    paid = (distinct_by_key(payments, "payment_id", ["booking_id", "amount", "paid_date"])
-            .filter(F.col("paid_date").isNull() | (F.col("paid_date") < now))
-            .groupBy("booking_id").agg(F.count(F.lit(1)).alias("paid_count"),
-                                       F.sum("amount").cast("double").alias("paid_amount")))
     past = F.col("start_date") < now
     label = F.when(past & (F.col("status") == "CANCELLED"), 1.0).when(
         past & F.col("status").isin("CHECKED_OUT", "CHECKED_IN"), 0.0)
-    labelled = stays.withColumn("label", label)
-    history = (labelled.filter(F.col("label").isNotNull()).groupBy("member_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c")))
-    rows = (labelled.join(paid, "booking_id", "left")
+    start_day = F.to_date("start_date")
+    judged_on = F.least(F.to_date(now), start_day, F.greatest(F.date_sub(start_day, JUDGED_DAYS), F.to_date("created_at")))
+    labelled = stays.withColumns({"label": label, "judged_on": judged_on})
+    paid = (distinct_by_key(payments, "payment_id", ["booking_id", "amount", "paid_date"])
+            .join(labelled.select("booking_id", "judged_on").distinct(), "booking_id")
+            .filter(F.to_date("paid_date") < F.col("judged_on"))
+            .groupBy("booking_id", "judged_on").agg(F.count(F.lit(1)).alias("paid_count"),
+                                                    F.sum("amount").cast("double").alias("paid_amount")))
+    rows = (labelled.join(paid, ["booking_id", "judged_on"], "left")
             .join(rooms.select("room_id", "room_type", "capacity"), "room_id", "left")
             .join(members.select("member_id", "membership_level", F.col("status").alias("member_status")),
                   "member_id", "left")
-            .join(history, "member_id", "left"))
-    own = F.col("label").isNotNull()
-    n = F.coalesce("_n", F.lit(0)) - F.when(own, 1).otherwise(0)
-    c = F.coalesce("_c", F.lit(0.0)) - F.when(own, F.col("label")).otherwise(0.0)
+            .join(_history(labelled), ["member_id", "judged_on"], "left"))
+    n, c = F.coalesce("_n", F.lit(0)), F.coalesce("_c", F.lit(0.0))
     role = F.when(F.col("label").isNotNull(), "train").when(
         (F.col("start_date") >= now) & (F.col("status").isNull() | F.col("status").isin(*PENDING)), "score")
     return rows.select(
@@ -74,6 +76,17 @@ def stay_features(members: DataFrame, rooms: DataFrame, bookings: DataFrame, pay
         F.coalesce(c / F.when(n > 0, n), F.lit(0.0)).alias("past_cancel_rate"))
 
 
+def _history(labelled: DataFrame) -> DataFrame:
+    """``member_id, judged_on, _n, _c``: how many stays of a guest with a known outcome began
+    before each day on which one is judged, and how many of them were cancelled. Stays are
+    summed by day first, so a guest has at most a row per day however many stays there are."""
+    ended = labelled.filter("label is not null").select("member_id", F.to_date("start_date").alias("judged_on"), "label")
+    asked = labelled.select("member_id", "judged_on", F.lit(None).cast("double").alias("label"))
+    days = ended.unionByName(asked).groupBy("member_id", "judged_on").agg(F.count("label").alias("n"), F.sum("label").alias("c"))
+    earlier = Window.partitionBy("member_id").orderBy("judged_on").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("member_id", "judged_on", F.sum("n").over(earlier).alias("_n"), F.sum("c").over(earlier).alias("_c"))
+
+
 def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],

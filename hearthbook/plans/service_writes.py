@@ -19,7 +19,7 @@ from hearthbook.functions.statuses import SVC_ACTIVE
 from hearthbook.functions.timecols import seconds_between, to_datetime, ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
-from hearthbook.operators.intervals import overlap_join, self_overlap_pairs
+from hearthbook.operators.intervals import overlap_join, self_overlap_pairs, within_reach
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
 from hearthbook.session import ensure_checkpoint_dir
@@ -332,11 +332,13 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     cands = (validated.filter("accepted")
              .select("request_seq", "booking_id", "member_id", "start_time", "end_time", "status"))
     touched = cands.select("booking_id").filter(F.col("booking_id").isNotNull()).distinct()
-    dynamic = (state.join(touched, "booking_id", "left_semi")
-               .select("booking_id", "member_id", "start_time", "end_time", "status"))
-    static = (state.join(touched, "booking_id", "left_anti").filter(F.col("status").isin(*SVC_ACTIVE))
-              .select("member_id", F.col("start_time").alias("_s"), F.col("end_time").alias("_e")))
+    dynamic = distinct_by_key(bookings.join(touched, "booking_id", "left_semi"), "booking_id",
+                              ["member_id", "start_time", "end_time", "status"])
     active = F.col("status").isin(*SVC_ACTIVE)
+    near = within_reach(bookings.filter(active), "start_time", "end_time", cands.filter(active), "start_time", "end_time")
+    static = (distinct_by_key(near, "booking_id", ["member_id", "start_time", "end_time"])
+              .join(touched, "booking_id", "left_anti")
+              .select("member_id", F.col("start_time").alias("_s"), F.col("end_time").alias("_e")))
     blocked = (overlap_join(cands.filter(active).select("request_seq", "member_id", "start_time", "end_time"),
                             static, "member_id", "start_time", "end_time", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
@@ -381,7 +383,8 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     # An id is in the state if it is stored or an earlier accepted request inserted it.
     first_accept = (decided.filter(F.col("accepted") & F.col("booking_id").isNotNull())
                     .groupBy("booking_id").agg(F.min("request_seq").alias("_first")))
-    stored_ids = state.select("booking_id", F.lit(True).alias("_stored"))
+    stored_ids = (bookings.select("booking_id").join(validated.select("booking_id"), "booking_id", "left_semi").distinct()
+                  .withColumn("_stored", F.lit(True)))
     decided = (decided.join(stored_ids, "booking_id", "left").join(first_accept, "booking_id", "left")
                .withColumn("action", F.when(F.coalesce("_stored", F.lit(False))
                                             | F.coalesce(F.col("_first") < F.col("request_seq"), F.lit(False)),

@@ -51,6 +51,11 @@ class IncrementalView:
         return self._state()[1][name]
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``_arrival``, which orders the rows of a stream of files: by file, then by row."""
+    return stream.withColumn("_arrival", F.struct(*(F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index"))))
+
+
 def unified_stream(streams: dict[str, DataFrame]) -> DataFrame:
     """Several streams as one, tagged by ``_kind``, over the union of their columns."""
     columns: dict[str, object] = {}
@@ -118,8 +123,9 @@ def member_ltv_update(members: DataFrame) -> Update:
     so a later cancellation removes its payments from revenue."""
 
     def update(state: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
-        arrived = (batch.filter(F.col("_kind") == "bookings").select("booking_id", "member_id", "status", "start_date")
-                   .dropDuplicates(["booking_id"]))
+        arrived = (batch.filter(F.col("_kind") == "bookings").groupBy("booking_id")
+                   .agg(F.max_by(F.struct("member_id", "status", "start_date"), "_arrival").alias("last"))
+                   .select("booking_id", "last.*"))
         new_p = (batch.filter(F.col("_kind") == "payments").select("payment_id", "booking_id", "amount")
                  .dropDuplicates(["payment_id"]).join(state["payments"], "payment_id", "left_anti"))
         old = state["stays"]

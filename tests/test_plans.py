@@ -4,6 +4,7 @@ do not depend on how many partitions a shuffle uses."""
 import pytest
 
 from hearthbook.jobs import hotel, quality, service
+from hearthbook.operators.intervals import within_reach
 from hearthbook.plans import service_writes as sw
 from hearthbook.sources.tables import read_table
 
@@ -35,3 +36,17 @@ def test_admission_independent_of_partition_count(spark, odd):
         results.append((sorted(map(tuple, outcomes.collect())), sorted(map(tuple, new.collect()))))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_range_of_a_feed_reaches_the_scan(spark, odd):
+    bookings, feed = (read_table(spark, odd, t) for t in ("svc_bookings", "svc_booking_requests"))
+    near = within_reach(bookings, "start_time", "end_time", feed, "start_time", "end_time")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "LessThan(start_time" in pushed and "GreaterThan(end_time" in pushed
+    low, high = feed.selectExpr("min(start_time)", "max(end_time)").first()
+    rows = bookings.select("start_time", "end_time").collect()
+    assert near.count() == sum(r[0] is not None and r[1] is not None and r[0] < high and r[1] > low for r in rows)
+    assert within_reach(bookings, "start_time", "end_time", feed.limit(0), "start_time", "end_time").count() == 0

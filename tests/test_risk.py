@@ -13,9 +13,11 @@ from hearthbook.plans import risk
 from hearthbook.sources.tables import read_table
 
 
-def _held_out(features, seed=3):
-    train = features.filter(F.col("role") == "train")
-    a, b = train.randomSplit([0.7, 0.3], seed)
+def _held_out(features):
+    """Learn from the first 70 % of the stays and judge the later ones."""
+    train = features.filter(F.col("role") == "train").withColumn("at", F.unix_seconds(F.col("start_date").cast("timestamp")))
+    cut = train.approxQuantile("at", [0.7], 0.001)[0]
+    a, b = train.filter(F.col("at") < cut), train.filter(F.col("at") >= cut)
     model = risk.fit(a.withColumn("role", F.lit("train")))
     scored = risk.probabilities(model, b).select("label", "cancel_probability").collect()
     rate = sum(r.label for r in a.select("label").collect()) / a.count()
@@ -67,6 +69,24 @@ def test_learns_planted_signal(spark):
     assert wins / (len(pos) * len(neg)) > 0.75
 
 
+def test_features_know_nothing_of_later_days(spark):
+    # Made-up stays of one guest: 1 is cancelled, 2 is judged a week before it starts, 3 comes later.
+    day = lambda n: dt.datetime(2025, 3, 1) + dt.timedelta(days=n)
+    bookings = spark.createDataFrame(
+        [(1, 5, 1, day(0), day(1), 1, "CANCELLED", day(-30)), (2, 5, 1, day(20), day(22), 1, "CHECKED_OUT", day(-10)),
+         (3, 5, 1, day(16), day(17), 1, "CANCELLED", day(-10)), (4, 5, 1, day(40), day(41), 1, "CHECKED_OUT", day(41))],
+        "booking_id long, member_id long, room_id long, start_date timestamp_ntz, end_date timestamp_ntz, num_guests int, "
+        "status string, created_at timestamp_ntz")
+    payments = spark.createDataFrame([(1, 2, Decimal("5.00"), day(12)), (2, 2, Decimal("7.00"), day(13)), (3, 2, Decimal("9.00"), None)],
+                                     "payment_id long, booking_id long, amount decimal(10,2), paid_date timestamp_ntz")
+    rooms = spark.createDataFrame([(1, "STANDARD", 2)], "room_id long, room_type string, capacity int")
+    members = spark.createDataFrame([(5, None, "ACTIVE")], "member_id long, membership_level string, status string")
+    rows = {r.booking_id: r for r in risk.stay_features(members, rooms, bookings, payments).collect()}
+    assert (rows[2].paid_count, rows[2].paid_amount, rows[2].past_stays, rows[2].past_cancel_rate) == (1, 5.0, 1, 1.0)
+    assert (rows[1].past_stays, rows[1].past_cancel_rate) == (0, 0.0)
+    assert (rows[4].past_stays, round(rows[4].past_cancel_rate, 3)) == (3, 0.667)
+
+
 def test_scores_only_future_expected_stays(spark, odd):
     out = jobs.htl_cancellation_risk(spark, odd)
     stays = read_table(spark, odd, "htl_bookings")

@@ -130,6 +130,20 @@ def test_member_ltv_incremental_cancellation(spark, odd, tmp_path):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
 
 
+def test_later_row_of_a_stay_wins_within_one_file(spark, odd, tmp_path):
+    from hearthbook.plans import hotel_analytics as ha
+
+    # Every stay arrives as confirmed first, and with its real status later in the same file.
+    stays = read_table(spark, odd, "htl_bookings")
+    both = stays.withColumn("status", F.lit("CONFIRMED")).withColumn("n", F.lit(0)).unionByName(stays.withColumn("n", F.lit(1)))
+    both.repartition(1).sortWithinPartitions("n").drop("n").write.parquet(str(tmp_path / "in"))
+    got = streams.htl_member_ltv_incremental(
+        spark, odd, {"bookings": str(tmp_path / "in"), "payments": streams.table_glob(odd, "htl_payments")}, str(tmp_path / "state"))
+    full = ha.member_ltv(*(read_table(spark, odd, t) for t in ("htl_members", "htl_bookings", "htl_payments")))
+    cols = ["member_id", "total_bookings", "total_revenue", "last_booking_date"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
+
+
 @pytest.mark.parametrize("kind", ["members", "audit"])
 def test_more_streams_restart_equal_batch(spark, odd, tmp_path, kind):
     name = "svc_member_requests" if kind == "members" else "htl_booking_requests"
