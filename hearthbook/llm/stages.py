@@ -21,10 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
+    """One document, that of the smallest id, of each group of near duplicates. Of documents
+    without an id, which cannot be linked, one of each text stays."""
     configure(spark)
     classes = ngram_join.near_duplicate_classes(docs)
-    return docs.join(classes.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = docs.join(classes.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return first.unionByName(docs.filter("doc_id is null").dropDuplicates(["text"])).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

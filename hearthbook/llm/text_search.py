@@ -10,7 +10,8 @@ Queries reach the shards in groups of bounded size, one scan of the documents fo
 
 Words are runs of bytes other than ASCII blanks, A-Z lower-cased. Defined results: texts and
 queries without words match nothing; ties go to the smaller id; a repeated row of one id
-counts as a text of its own in the statistics and yields one result.
+counts as a text of its own in the statistics and yields one result; a text or query without
+an id counts in the statistics as well, but is neither found nor answered.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     counts = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("words").alias("words")).checkpoint()
     total = counts.filter("term is null").first()
     n, mean = (total.texts, max(total.words / total.texts, 1e-9)) if total else (0, 1.0)
-    asked = map_arrow(queries.select("query_id", "text").dropDuplicates(["query_id"]), _query_terms, {"query_id": long, "term": long, "count": long}, keep=[])
+    asked = map_arrow(queries.select("query_id", "text").filter("query_id is not null").dropDuplicates(["query_id"]), _query_terms, {"query_id": long, "term": long, "count": long}, keep=[])
     idf = F.log(1 + (n - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
     weighted = asked.join(counts, "term").select("query_id", "term", (F.col("count") * idf).alias("weight"))
     size = weighted.count()
@@ -164,4 +165,4 @@ def _search(documents: DataFrame, shared, mean: float, k: int) -> DataFrame:
         query, place = np.nonzero(np.isfinite(group.best))
         yield pa.RecordBatch.from_arrays([pa.array(group.ids[query]), pa.array(group.found[query, place]), pa.array(group.best[query, place])], ["query_id", "doc_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "query_id long, doc_id long, score double")
+    return documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(run, "query_id long, doc_id long, score double")

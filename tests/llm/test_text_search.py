@@ -15,6 +15,8 @@ def brute_force(rows, queries, k):
     for q, text in queries:
         scores = []
         for i, b in bags:
+            if i is None:
+                continue
             norm = 1.2 * (0.25 + 0.75 * sum(b.values()) / mean)
             s = sum(c * math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * b[w] * 2.2 / (b[w] + norm) for w, c in Counter((text or "").lower().split()).items() if w in b)
             scores += [(-round(s, 9), i)] if s > 0 else []
@@ -27,8 +29,8 @@ def test_equals_scoring_every_document(spark, texts, monkeypatch, group):
     monkeypatch.setattr(text_search, "GROUP_TERMS", group)
     random.seed(4)
     words = [f"w{int(random.paretovariate(0.6))}" for _ in range(3000)]
-    rows = [(i, " ".join(random.choices(words, k=random.randint(0, 60)))) for i in range(700)] + [(900, None), (901, ""), (902, "w1 " * 30_000), (903, "W2 w3"), (904, "w2\nw3")]
-    queries = [(i, t) for i, t in rows if i % 20 == 0]
+    rows = [(i, " ".join(random.choices(words, k=random.randint(0, 60)))) for i in range(700)] + [(900, None), (901, ""), (902, "w1 " * 30_000), (903, "W2 w3"), (904, "w2\nw3"), (None, "w1 w2 w3")]
+    queries = [(i, t) for i, t in rows if i is not None and i % 20 == 0]
     found = text_search.top_documents(texts(rows), spark.createDataFrame(queries, "query_id long, text string"), k=5).collect()
     assert {(r.query_id, r["rank"]): r.doc_id for r in found} == brute_force(rows, queries, 5)
 
