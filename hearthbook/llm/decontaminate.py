@@ -3,14 +3,17 @@
 Items and texts are sequences of lower-cased words. A window of a text holds an item when
 their edit distance is at most ``MAX_EDITS`` of the item's words.
 
-1. An item with e edits left keeps one of its e + 1 stretches whole, so a text without any
-   such stretch of the items cannot hold one, and windows start only near those it has.
-2. The CGK embedding walks along a window with shared random bits: it copies the word it
+1. Items are cut into pieces. The edits of a copy are spread over them, so one piece has at
+   most its even share, ``PIECE_EDITS`` or fewer however long the item is.
+2. A piece with f edits keeps one of its f + 1 stretches whole, so a text without any such
+   stretch cannot hold one, and windows start only near those it has.
+3. The CGK embedding walks along a window with shared random bits: it copies the word it
    stands on and then stays or moves on, as the bit for that word and step says. A
    small edit distance thus becomes a small Hamming distance.
-3. Repeated bit sampling: each of ``walks`` tables compares ``SAMPLED`` steps of the walk.
-   The number of walks follows from the recall that is asked for.
-4. Pairs of window and item that meet in a table are decided by their exact edit distance.
+4. Repeated bit sampling: each of ``tables_for`` tables compares ``SAMPLED`` steps of a walk
+   of its own. Their number follows from the recall that is asked for and from how often
+   walks along a piece and along a copy with all its edits stand on the same word.
+5. Items with a piece that meets a window in a table are decided by their exact edit distance.
 
 Defined results: null and empty texts and items hold nothing and are held by nothing; items of
 one to three words must occur whole; repeated rows are reported once.
@@ -21,6 +24,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,31 +39,75 @@ MAX_EDITS = 0.15
 RECALL = 0.99
 SAMPLED = 3
 ITEM_BLOCK_BYTES = 16 << 20
-# The greatest share of steps in which walks over two windows differ, at the most edits.
-_STEPS_APART = 0.45
-
-
-def walks_for(recall: float) -> int:
-    """Tables needed so that a pair at the greatest distance meets with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - (1 - _STEPS_APART) ** SAMPLED))
+PIECE_EDITS = 4
+_TRIALS = 128
+
+
+def _walks(windows: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
+    """The words on which the walks along each window stand, step by step."""
+    n, length = windows.shape
+    words = np.concatenate([windows, np.zeros((n, 1), dtype=np.uint64)], axis=1)
+    at = np.zeros((n, salts.shape[1]), dtype=np.int64)
+    for salt in salts:
+        word = np.take_along_axis(words, at, axis=1)
+        yield word
+        at = np.minimum(at + (mix(word ^ salt) & np.uint64(1)).astype(np.int64), length)
+
+
+@lru_cache(maxsize=None)
+def tables_for(length: int, edits: int, recall: float) -> int:
+    """Tables in which a piece of ``length`` words meets its copy with chance ``recall``.
+
+    Measured on random pieces that lost ``edits`` words, as walks part most when all edits
+    shift the words the same way."""
+    if not edits:
+        return 1
+    rng = np.random.default_rng(length)
+    words = rng.integers(1, 1 << 62, size=(_TRIALS, length + edits), dtype=np.uint64)
+    lost = np.zeros(words.shape, dtype=bool)
+    np.put_along_axis(lost, rng.random((_TRIALS, length)).argsort(axis=1)[:, :edits], True, axis=1)
+    copies = np.take_along_axis(words, np.argsort(lost, axis=1, kind="stable")[:, :length], axis=1)
+    salts = rng.integers(1 << 62, size=(2 * length, _TRIALS), dtype=np.uint64)
+    same = sum((a == b).astype(np.int64) for a, b in zip(_walks(words[:, :length], salts), _walks(copies, salts)))
+    chance = math.prod(np.maximum(same - i, 0) / (2 * length - i) for i in range(min(SAMPLED, 2 * length))).mean(axis=1)
+    tables = 1
+    while ((1 - chance) ** tables).mean() > 1 - recall:
+        tables += 1
+    return tables
 
 
 def edits_allowed(words: int) -> int:
     return int(MAX_EDITS * words)
 
 
+def prefix_distances(a: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Word insertions, deletions and substitutions between ``a`` and the first 0, 1, 2, ...
+    words of each window."""
+    steps = np.arange(windows.shape[1] + 1)
+    row = np.tile(steps, (len(windows), 1))
+    for i, word in enumerate(a, 1):
+        best = np.minimum(row[:, 1:] + 1, row[:, :-1] + (windows != word))
+        row = np.minimum.accumulate(np.concatenate((np.full((len(windows), 1), i), best), axis=1) - steps, axis=1) + steps
+    return row
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     """Word insertions, deletions and substitutions between two sequences."""
-    row = np.arange(len(b) + 1)
-    steps = np.arange(len(b) + 1)
-    for i, word in enumerate(a, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
-        row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
-    return int(row[-1])
+    return int(prefix_distances(a, b[None])[0, -1])
+
+
+def pieces(words: int) -> Iterator[tuple[int, int, int]]:
+    """First word, length and edits of the pieces of an item; any copy within the allowed
+    edits has a piece with no more than these."""
+    edits = edits_allowed(words)
+    count = edits // (PIECE_EDITS + 1) + 1
+    for i in range(count):
+        begin = words * i // count
+        yield begin, words * (i + 1) // count - begin, edits // count
 
 
 class ItemIndex:
-    """Benchmark items by their whole stretches and by their walks."""
+    """Benchmark items by the whole stretches and by the walks of their pieces."""
 
     def __init__(self, ids: list[int], texts: list[str], recall: float = RECALL):
         self.items: list[tuple[int, np.ndarray]] = []
@@ -67,17 +115,19 @@ class ItemIndex:
             starts, ends, first = word_spans(data, offsets)
             words = word_hashes(data, starts, ends)
             self.items += [(ids[row + k], words[first[k]:first[k + 1]]) for k in range(len(offsets) - 1) if first[k + 1] > first[k]]
-        self.tables = walks_for(recall)
-        self.steps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.stretch = min((-(-(len(w) - edits_allowed(len(w))) // (edits_allowed(len(w)) + 1)) for _, w in self.items), default=1)
+        self.recall = recall
+        self.steps: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        self.stretch = min((-(-(length - edits) // (edits + 1)) for _, w in self.items for _, length, edits in pieces(len(w))), default=1)
         self.stretch = max(1, min(self.stretch, 5))
         places = defaultdict(set)
-        self.walks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        self.walks: dict[tuple[int, int, int, int], list[tuple[int, int]]] = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
-            for i, h in enumerate(self._stretches(words).tolist()):
-                places[h].add((i, len(words)))
-            for table, key in enumerate(self._keys(words[None])[0].tolist()):
-                self.walks[len(words), table, key].append(k)
+            for begin, length, edits in pieces(len(words)):
+                piece = words[begin:begin + length]
+                for i, h in enumerate(self._stretches(piece).tolist()):
+                    places[h].add((i, length, edits))
+                for table, key in enumerate(self._keys(piece[None], edits)[0].tolist()):
+                    self.walks[length, edits, table, key].append((k, begin))
         self.known = np.array(sorted(places), dtype=np.uint64)
         self.places = [sorted(places[h]) for h in self.known.tolist()]
 
@@ -87,29 +137,24 @@ class ItemIndex:
             out = out * np.uint64(0x9E3779B97F4A7C15) + words[j:j + len(out)]
         return mix(out)
 
-    def _keys(self, windows: np.ndarray) -> np.ndarray:
+    def _keys(self, windows: np.ndarray, edits: int) -> np.ndarray:
         """For each window and table a hash of the words at the sampled steps of its walk."""
-        n, length = windows.shape
-        sampled, salts = self._steps(length)
-        words = np.concatenate([windows, np.zeros((n, 1), dtype=np.uint64)], axis=1)
-        at, keys = np.zeros((n, self.tables), dtype=np.int64), np.zeros((n, self.tables), dtype=np.uint64)
-        for step in range(len(salts)):
-            word = np.take_along_axis(words, at, axis=1)
-            taken = sampled[step]
+        sampled, salts = self._steps(windows.shape[1], edits)
+        keys = np.zeros((len(windows), salts.shape[1]), dtype=np.uint64)
+        for taken, word in zip(sampled, _walks(windows, salts)):
             if taken.any():
                 keys[:, taken] = mix(keys[:, taken] * np.uint64(31) + word[:, taken])
-            at = np.minimum(at + (mix(word ^ salts[step]) & np.uint64(1)).astype(np.int64), length)
         return keys
 
-    def _steps(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def _steps(self, length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Which tables sample which step of a walk, and each step's random bits."""
-        if length not in self.steps:
+        if (length, edits) not in self.steps:
             rng = np.random.default_rng(length)
-            sampled = np.zeros((2 * length, self.tables), dtype=bool)
-            for table in range(self.tables):
+            sampled = np.zeros((2 * length, tables_for(length, edits, self.recall)), dtype=bool)
+            for table in range(sampled.shape[1]):
                 sampled[rng.choice(2 * length, min(SAMPLED, 2 * length), replace=False), table] = True
-            self.steps[length] = sampled, rng.integers(1 << 62, size=sampled.shape, dtype=np.uint64)
-        return self.steps[length]
+            self.steps[length, edits] = sampled, rng.integers(1 << 62, size=sampled.shape, dtype=np.uint64)
+        return self.steps[length, edits]
 
     def find(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """For each item that the text holds: distance, first word and words of its best window."""
@@ -119,35 +164,56 @@ class ItemIndex:
         slot = np.minimum(np.searchsorted(self.known, stretches), len(self.known) - 1)
         begins = defaultdict(set)
         for i in np.flatnonzero(self.known[slot] == stretches).tolist():
-            for place, length in self.places[slot[i]]:
-                begins[length].add(i - place)
-        found: dict[int, tuple[int, int, int]] = {}
-        for length, near in begins.items():
-            slack = edits_allowed(length)
-            near = np.unique((np.array(sorted(near))[:, None] + np.arange(-slack, slack + 1)).ravel())
-            near = near[(near >= 0) & (near <= max(len(words) - length + slack, 0))]
+            for place, length, edits in self.places[slot[i]]:
+                begins[length, edits].add(i - place)
+        met: dict[int, set[int]] = defaultdict(set)
+        for (length, edits), near in begins.items():
+            near = _around(near, edits, len(words) - length + edits)
             padded = np.concatenate([words, np.zeros(length, dtype=np.uint64)])
             for part in np.array_split(near, len(near) * length // 20_000 + 1):
-                self._compare(padded, len(words), part, length, found)
-        return found
-
-    def _compare(self, words, n, begins, length, found) -> None:
-        windows, slack = words[begins[:, None] + np.arange(length)], edits_allowed(length)
-        met = defaultdict(set)
-        for row, keys in enumerate(self._keys(windows).tolist()):
-            for table, key in enumerate(keys):
-                for k in self.walks.get((length, table, key), ()):
-                    met[k].add(row)
-        for k, rows in met.items():
+                for at, keys in zip(part.tolist(), self._keys(padded[part[:, None] + np.arange(length)], edits).tolist()):
+                    for table, key in enumerate(keys):
+                        for k, begin in self.walks.get((length, edits, table, key), ()):
+                            met[k].add(at - begin)
+        found: dict[int, tuple[int, int, int]] = {}
+        for k, near in met.items():
             item, sequence = self.items[k]
-            rows = np.array(sorted(rows))
-            apart = (windows[rows] != sequence).sum(axis=1)
-            best = int(apart.min()), int(begins[rows[apart.argmin()]]), length
-            if best[0] > 1:  # up to one changed word, the edit distance is the same
-                best = min((edit_distance(sequence, words[b:min(b + size, n)]), b, size) for b in begins[rows].tolist()
-                           for size in range(max(1, length - slack), length + slack + 1))
-            if best[0] <= slack and (item not in found or best < found[item]):
+            best = _best_window(sequence, words, near)
+            if best and (item not in found or best < found[item]):
                 found[item] = best
+        return found
+
+
+def _around(places: set[int], reach: int, last: int) -> np.ndarray:
+    """All places from 0 to ``last`` that are at most ``reach`` from one of ``places``."""
+    near = np.unique((np.array(sorted(places))[:, None] + np.arange(-reach, reach + 1)).ravel())
+    return near[(near >= 0) & (near <= last)]
+
+
+def _best_window(item: np.ndarray, words: np.ndarray, near: set[int]) -> tuple[int, int, int] | None:
+    """Distance, first word and words of the window closest to ``item`` that starts near one
+    of the given places, if it is within the allowed edits."""
+    length, slack = len(item), edits_allowed(len(item))
+    begins = _around(near, slack + PIECE_EDITS, len(words) - length + slack)
+    padded = np.concatenate([words, np.zeros(length + slack, dtype=np.uint64)])
+    best = None
+    for part in np.array_split(begins, len(begins) * length // 200_000 + 1):
+        windows = padded[part[:, None] + np.arange(length + slack)]
+        # Each word of the item that a window lacks is an edit.
+        part, windows = (x[np.isin(windows, item).sum(axis=1) >= length - slack] for x in (part, windows))
+        if not len(part) or np.isin(item, windows).sum() < length - slack:
+            continue
+        apart = np.where(part + length <= len(words), (windows[:, :length] != item).sum(axis=1), length + 1)
+        if apart.min() <= min(1, slack):  # up to one changed word, the edit distance is the same
+            found = int(apart.min()), int(part[apart.argmin()]), length
+        else:
+            sizes = np.arange(max(1, length - slack), length + slack + 1)
+            distances = np.where(part[:, None] + sizes <= len(words), prefix_distances(item, windows)[:, sizes], length + 1)
+            row, size = np.unravel_index(distances.argmin(), distances.shape)
+            found = int(distances[row, size]), int(part[row]), int(sizes[size])
+        if found[0] <= slack and (best is None or found < best):
+            best = found
+    return best
 
 
 def find_items(documents: DataFrame, items: DataFrame, recall: float = RECALL) -> DataFrame:

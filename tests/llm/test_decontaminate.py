@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from hearthbook.llm.decontaminate import edit_distance, edits_allowed, find_items
+from hearthbook.llm.decontaminate import ItemIndex, edit_distance, edits_allowed, find_items
+from hearthbook.llm.shingles import text_slices, word_hashes, word_spans
 
 
 def plain_distance(a, b):
@@ -47,6 +50,22 @@ def test_finds_edited_items_and_nothing_else(spark, texts):
         assert plain_distance(dict(items)[r.item_id].split(), window) == r.distance
 
 
+@pytest.mark.parametrize("length", [59, 100, 200])
+@pytest.mark.parametrize("kinds", ["-", "-+x"])
+def test_finds_copies_with_all_allowed_edits(length, kinds):
+    random.seed(length)
+    items = [[f"i{i}w{j}" for j in range(length)] for i in range(100)]
+    index = ItemIndex(list(range(100)), [" ".join(item) for item in items])
+    found = 0
+    for i, item in enumerate(items):
+        changed = set(random.sample(range(length), edits_allowed(length)))
+        copy = [w for j, word in enumerate(item) for w in ({"-": [], "+": ["new", word], "x": ["new"]}[random.choice(kinds)] if j in changed else [word])]
+        text = [f"a{j}" for j in range(50)] + copy + [f"b{j}" for j in range(50)]
+        ((_, data, offsets),) = text_slices(pa.array([" ".join(text)]))
+        found += i in index.find(word_hashes(data, *word_spans(data, offsets)[:2]))
+    assert found >= 97
+
+
 def test_odd_rows(spark, texts):
     items = spark.createDataFrame([(1, "a b"), (2, None), (3, ""), (None, "x"), (4, "same"), (4, "same")], "item_id long, text string")
     rows = texts([(1, None), (2, ""), (3, "a c b"), (4, "x a  B x"), (4, "x a  B x"), (5, "q " * 100_000 + "same")])
