@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import bpe, chat_format, decontaminate, ngram_join, pii, quality, secret_scan, spans, text_search, toxicity, url_filter
+from hearthbook.llm import bpe, chat_format, decontaminate, ngram_join, pii, quality, quality_rules, secret_scan, spans, text_search, toxicity, url_filter
 from hearthbook.session import configure
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -88,6 +88,11 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_quality_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Every document under fixed rules and rules that spare nearly all good documents of its language."""
+    return quality_rules.judge_quality(_table(spark, path, "documents"), _table(spark, path, "labels"))
+
+
 def similar_documents(spark: SparkSession, path: str) -> DataFrame:
     """For every twentieth document the ten others or itself that match its text best."""
     documents = _table(spark, path, "documents").select("doc_id", "text")
