@@ -4,11 +4,11 @@ Each rule compares one measure of a text with a cutoff. The cutoffs are learned
 stratum (language) from documents labelled good: moving a cutoff inward rejects more of them,
 and it may only go as far as the exact binomial bound allows. With k of m good documents beyond
 a cutoff, the cutoff is safe if that few would be seen with a probability of at most ``error``
-were the true share above ``MAX_FALSE``. Cutoffs of one rule are tested from the mildest one
-inward up to the first failure, which needs no correction; over all strata and rules ``error``
-is divided by their number. So with a probability of at least ``CONFIDENCE`` no rule of any
-stratum rejects more than ``MAX_FALSE`` of its good documents. A stratum with too few labels
-to show this has no cutoffs and rejects nothing by them.
+were the true share above the rule's part of ``MAX_FALSE``. Cutoffs of one rule are tested from
+the mildest one inward up to the first failure, which needs no correction; over all strata and
+rules ``error`` is divided by their number. So with a probability of at least ``CONFIDENCE`` the
+rules together reject at most ``MAX_FALSE`` of the good documents of every stratum. A stratum
+with too few labels to show this has no cutoffs and rejects nothing by them.
 
 Defined results: a null or empty text has no words and fails the fixed rules; a null language
 is a stratum of its own; repeated rows are judged alike, one row each; a document is good if all
@@ -37,7 +37,7 @@ MIN_WORDS = 20
 MAX_REPEATED = 30  # percent of words in repeated windows
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
-MAX_FALSE, CONFIDENCE = 0.01, 0.95
+MAX_FALSE, CONFIDENCE = 0.03, 0.95
 STEPS = 400
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -145,7 +145,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float = MAX
 
     @F.pandas_udf(T.DoubleType())
     def chance(k: pd.Series, m: pd.Series) -> pd.Series:
-        return pd.Series([few_seen_chance(int(a), int(b), max_false) for a, b in zip(k, m)], dtype=float)
+        return pd.Series([few_seen_chance(int(a), int(b), max_false / len(RULES)) for a, b in zip(k, m)], dtype=float)
 
     safe = chance("k", "m") <= (1 - confidence) / max(tests, 1)
     return tested.filter(safe).groupBy("stratum", "rule").agg(F.min("level").alias("cutoff"))

@@ -86,11 +86,11 @@ def build_tree(counts: np.ndarray, leaf: int) -> tuple[Split | int, list[np.ndar
     return grow(np.arange(len(counts))), leaves
 
 
-def reachable(tree: Split | int, counts: np.ndarray, up: bool, down: bool) -> Iterator[tuple[int, np.ndarray]]:
+def reachable(tree: Split | int, letters: np.ndarray, up: bool, down: bool) -> Iterator[tuple[int, np.ndarray]]:
     """``leaf, rows``: the words that reach each leaf when they may gain a letter (``up``)
     and lose one (``down``). A step that was needed to enter a box stays taken inside it."""
-    none = np.full(len(counts), -1)
-    todo = [(tree, np.arange(len(counts)), none if up else none - 1, none if down else none - 1)]
+    none = np.full(len(letters), -1)
+    todo = [(tree, np.arange(len(letters)), none if up else none - 1, none if down else none - 1)]
     while todo:
         node, rows, gained, lost = todo.pop()
         if not len(rows):
@@ -98,7 +98,7 @@ def reachable(tree: Split | int, counts: np.ndarray, up: bool, down: bool) -> It
         if not isinstance(node, Split):
             yield node, rows
             continue
-        held = counts[rows, node.letter] + (gained == node.letter) - (lost == node.letter)
+        held = (letters[rows] == node.letter).sum(axis=1) + (gained == node.letter) - (lost == node.letter)
         few = held <= node.most
         enter_many = (held == node.most) & (gained == -1)
         enter_few = (held == node.most + 1) & (lost == -1)
@@ -161,14 +161,14 @@ def _visits(words: DataFrame, trees: dict[int, Split | int]) -> DataFrame:
                 yield _visit_rows(part, size, 0, HOME)
                 yield _visit_rows(part, size + 1, 0, INSERTED)
                 continue
-            counts = letter_counts(letter_matrix(part["word"].to_numpy()))
+            letters = letter_matrix(part["word"].to_numpy())
             home = np.zeros(len(part), dtype=np.int64)
-            for cell, rows in reachable(own, counts, up=False, down=False):
+            for cell, rows in reachable(own, letters, up=False, down=False):
                 home[rows] = cell
                 yield _visit_rows(part.iloc[rows], size, cell, HOME)
-            for cell, rows in reachable(own, counts, up=True, down=True):
+            for cell, rows in reachable(own, letters, up=True, down=True):
                 yield _visit_rows(part.iloc[rows[home[rows] < cell]], size, cell, REPLACED)
-            for cell, rows in reachable(longer, counts, up=True, down=False):
+            for cell, rows in reachable(longer, letters, up=True, down=False):
                 yield _visit_rows(part.iloc[rows], size + 1, cell, INSERTED)
 
     return map_arrow(words, deal, {"size": T.IntegerType(), "cell": T.IntegerType(), "kind": T.IntegerType()})
@@ -182,24 +182,25 @@ def _visit_rows(part: pd.DataFrame, size: int, cell: int, kind: int) -> pa.Recor
 def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
     """Near words of one cell's own words among them and among its visitors, each pair once."""
     home = cell[cell["kind"] == HOME]
-    found = [pd.DataFrame({"word": [], "n": [], "other": [], "other_n": []}).astype({"word": object, "n": int, "other": object, "other_n": int})]
+    found = []
     if len(home):
-        words, ns = home["word"].to_numpy(), home["n"].to_numpy()
-        letters = letter_matrix(words)
+        letters = letter_matrix(home["word"].to_numpy())
         tree, leaves = build_tree(letter_counts(letters), LEAF)
+        step = max(1, _COMPARED_BYTES // (LEAF * letters.shape[1]))
         for kind, part in cell.groupby("kind"):
-            visitors, visitor_ns = part["word"].to_numpy(), part["n"].to_numpy()
-            visiting = letter_matrix(visitors)
-            step = max(1, _COMPARED_BYTES // (LEAF * letters.shape[1]))
-            for leaf, rows in reachable(tree, letter_counts(visiting), up=True, down=kind != INSERTED):
+            visiting = letter_matrix(part["word"].to_numpy())
+            pairs = [(np.zeros(0, dtype=int),) * 2]
+            for leaf, rows in reachable(tree, visiting, up=True, down=kind != INSERTED):
                 own = leaves[leaf]
                 for k in range(0, len(rows), step):
                     i, j = near_pairs(visiting[rows[k:k + step]], letters[own])
-                    i, j = rows[k:k + step][i], own[j]
-                    if kind == HOME:
-                        i, j = i[i < j], j[i < j]
-                    found.append(pd.DataFrame({"word": visitors[i], "n": visitor_ns[i], "other": words[j], "other_n": ns[j]}))
-    return pd.concat(found, ignore_index=True)
+                    pairs.append((rows[k:k + step][i], own[j]))
+            i, j = (np.concatenate(side) for side in zip(*pairs))
+            if kind == HOME:
+                i, j = i[i < j], j[i < j]
+            found.append(pd.concat([part[["word", "n"]].iloc[i].reset_index(drop=True),
+                                    home[["word", "n"]].iloc[j].reset_index(drop=True).set_axis(["other", "other_n"], axis=1)], axis=1))
+    return pd.concat(found) if found else pd.DataFrame(columns=["word", "n", "other", "other_n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:

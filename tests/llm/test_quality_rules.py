@@ -50,7 +50,7 @@ def test_cutoffs_keep_good_documents_of_each_stratum(spark):
     rows += [(i, "en" if i % 2 else None, 90) for i in range(4000, 4100)] + [(i, "rare", 90) for i in range(4100, 4110)]
     labels = spark.createDataFrame([(i, 1) for i in range(0, 4000)] + [(i, 0) for i in range(4000, 4100)] + [(None, 1), (7, None)], LABELS)
     got = {r.doc_id: r for r in judge_quality(documents(spark, rows), labels).collect()}
-    assert sum(not got[i].kept for i in range(4000)) <= 4000 * len(quality_rules.RULES) * quality_rules.MAX_FALSE
+    assert sum(not got[i].kept for i in range(4000)) <= 4000 * quality_rules.MAX_FALSE
     assert not any(got[i].kept for i in range(4000, 4100)) and "symbols" in got[4000].rejected_by
     assert all(got[i].kept for i in range(4100, 4110))  # too few labels for a cutoff
 
