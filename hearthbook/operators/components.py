@@ -27,8 +27,9 @@ def _large_star(norm: DataFrame) -> DataFrame:
         norm.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Every neighbour larger than u is re-attached to u's smallest neighbour.
+    # That one is smaller than both, so the result is in the form of ``_normalize``, with repeats.
     return (both.filter(F.col("v") > F.col("u")).join(mins, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")))
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(norm: DataFrame) -> DataFrame:
@@ -40,11 +41,12 @@ def _small_star(norm: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(norm: DataFrame) -> bool:
-    """True when every component is already a star around its smallest node: each
-    ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``."""
-    fanned = norm.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("hi")
-    chained = norm.select("hi").join(norm.select(F.col("lo").alias("hi")), "hi", "left_semi")
-    return fanned.unionByName(chained).isEmpty()
+    """True when every component is already a star around its smallest node: no node is
+    ``hi`` twice, and none is ``hi`` and ``lo`` at once. Nodes are counted map-side first."""
+    ends = norm.select(F.explode(F.array(F.struct(F.col("hi").alias("node"), F.lit(2).alias("weight")),
+                                         F.struct(F.col("lo").alias("node"), F.lit(0).alias("weight")))).alias("end")).select("end.*")
+    seen = ends.groupBy("node").agg(F.sum("weight").alias("above"), F.min("weight").alias("least"))
+    return seen.filter((F.col("above") > 2) | ((F.col("above") > 0) & (F.col("least") == 0))).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     norm = _normalize(edges).checkpoint(eager=True)
     while not _is_star_forest(norm):
-        norm = _normalize(_small_star(_normalize(_large_star(norm)))).checkpoint(eager=True)
+        norm = _normalize(_small_star(_large_star(norm))).checkpoint(eager=True)
     roots = norm.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (nodes.select("node").distinct().join(roots, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
