@@ -12,8 +12,9 @@ shingles is at least 0.8. Documents are compared as follows:
 4. Groups that still hold several components get signature trees. A node holds the OR of
    the token bitmaps below it and the range of their set sizes; walking two trees together
    drops a pair of nodes when even the greatest overlap that its bitmaps and sizes allow
-   is too small. The largest component of a group stays in its block, and only the other
-   texts are copied to all blocks, so one hot group is shared out over many tasks.
+   is too small. A large group is cut into slices of at most ``SLICE_ROWS`` texts, and each
+   pair of slices that may hold links is compared in a task of its own. Texts of the largest
+   component only meet the texts outside it.
 5. Every pair that is left is decided on the exact shingle sets.
 
 Defined results: a text without words (null, empty or blank) has no shingles and links
@@ -40,7 +41,8 @@ from hearthbook.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 40, 4
 PERCENT = 80
-BLOCK_ROWS = 4000
+SLICE_ROWS = 2000
+BROADCAST_IDS = 1_000_000
 LEAF = 16
 
 _MULTIPLIERS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -131,19 +133,21 @@ def _overlap_needed(smaller: np.ndarray | int, larger: np.ndarray | int) -> np.n
     return -(-PERCENT * (smaller + larger) // (100 + PERCENT))
 
 
-def tree_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, maps: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pairs of documents of different ``groups`` whose sketches allow a link."""
+def tree_pairs(ids: np.ndarray, groups: np.ndarray, slices: np.ndarray, sizes: np.ndarray, maps: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of documents of different ``groups`` whose sketches allow a link. If there are
+    two ``slices``, only pairs across them count; each slice is compared within itself elsewhere."""
     tree = SignatureTree(sizes, maps)
-    ids, groups = ids[tree.order], groups[tree.order]
+    ids, groups, slices = ids[tree.order], groups[tree.order], slices[tree.order]
+    across = (slices != slices[0]).any()
     todo = [((0, len(ids)), (0, len(ids)))]
     while todo:
         (a, b), (c, d) = todo.pop()
         if b - a <= LEAF and d - c <= LEAF:
-            yield from _leaf_pairs(tree, ids, groups, a, b, c, d)
+            yield from _leaf_pairs(tree, ids, groups, slices if across else None, a, b, c, d)
             continue
         if (a, b) != (c, d) and not tree.may_link(a, b, c, d):
             continue
-        if (groups[a:b] == groups[a]).all() and (groups[c:d] == groups[a]).all():
+        if any((of[a:b] == of[a]).all() and (of[c:d] == of[a]).all() for of in ((groups, slices) if across else (groups,))):
             continue
         m, n = (a + b) // 2, (c + d) // 2
         if (a, b) == (c, d):
@@ -154,7 +158,7 @@ def tree_pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, maps: lis
             todo += [((a, b), (c, n)), ((a, b), (n, d))]
 
 
-def _leaf_pairs(tree, ids, groups, a, b, c, d) -> Iterator[tuple[int, int]]:
+def _leaf_pairs(tree, ids, groups, slices, a, b, c, d) -> Iterator[tuple[int, int]]:
     width = tree.width(a, c)
     left = np.stack([fold(m, width) for m in tree.maps[a:b]])
     right = np.stack([fold(m, width) for m in tree.maps[c:d]])
@@ -164,6 +168,8 @@ def _leaf_pairs(tree, ids, groups, a, b, c, d) -> Iterator[tuple[int, int]]:
     only_right = np.bitwise_count(right[None] & ~left[:, None]).sum(axis=2, dtype=np.int64)
     most = np.minimum(small - only_left, large - only_right)
     found = (most >= _overlap_needed(small, large)) & (groups[a:b, None] != groups[None, c:d])
+    if slices is not None:
+        found &= slices[a:b, None] != slices[None, c:d]
     for i, j in zip(*np.nonzero(found)):
         if (a, b) != (c, d) or i < j:
             x, y = int(ids[a + i]), int(ids[c + j])
@@ -184,16 +190,12 @@ def _block_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pairs_of_blocks(frame: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
-    """Candidate pairs of every block. A pair that shares several keys is left to the
-    group of the first of them, where it meets as well."""
-    ids, groups, sizes, keys, bands = (frame[c].to_numpy() for c in ("rep", "component", "n_shingles", "key", "bands"))
+    """Candidate pairs of every block."""
+    ids, groups, slices, sizes = (frame[c].to_numpy() for c in ("rep", "component", "slice", "n_shingles"))
     maps = [np.frombuffer(m, dtype=np.uint64) for m in frame["bitmap"]]
     pairs = []
     for a, b in zip(edges[:-1], edges[1:]):
-        own = dict(zip(ids[a:b].tolist(), bands[a:b]))
-        for x, y in tree_pairs(ids[a:b], groups[a:b], sizes[a:b], maps[a:b]):
-            if own[x][(own[x] == own[y]).argmax()] == keys[a]:
-                pairs.append((x, y))
+        pairs += tree_pairs(ids[a:b], groups[a:b], slices[a:b], sizes[a:b], maps[a:b])
     return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
 
@@ -201,6 +203,8 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that link, decided on their exact shingle sets."""
     pairs = pairs.checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if 2 * pairs.count() <= BROADCAST_IDS:  # few enough to spare all other texts the shuffle
+        needed = F.broadcast(needed)
     texts = documents.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = map_arrow(texts, _sets, {"shingles": T.ArrayType(T.LongType())}, keep=["doc_id"]).persist(StorageLevel.DISK_ONLY)
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -220,17 +224,16 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     sketches = map_arrow(documents, _sketch, {
         "n_shingles": T.LongType(), "class_hash": T.BinaryType(), "bands": T.ArrayType(T.LongType()), "bitmap": T.BinaryType()},
         keep=["doc_id"]).checkpoint()
+    # Equal sets have equal sketches, so any document's sketch will do for its class.
     classes = (sketches.filter("class_hash is not null").groupBy("class_hash")
-               .agg(F.min("doc_id").alias("rep")).checkpoint())
-    reps = (sketches.join(classes, (sketches.class_hash == classes.class_hash) & (sketches.doc_id == classes.rep), "left_semi")
-            .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "rep"))
+               .agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bitmap"))).checkpoint())
+    reps = classes.drop("class_hash")
 
     keys = reps.select("rep", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).filter("leader < last")
     members = keys.join(shared.select("key", "leader"), "key").checkpoint()
 
-    met = members.filter("rep > leader").groupBy("rep", "leader").count()
-    first = met.groupBy("rep").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("a")).select("a", F.col("rep").alias("b"))
+    first = members.filter("rep > leader").groupBy("rep").agg(F.mode("leader", True).alias("a")).select("a", F.col("rep").alias("b"))
     links = _linked(first, documents)
     nodes = members.select(F.col("rep").alias("node")).distinct()
     found = connected_components(nodes, links).checkpoint()
@@ -240,22 +243,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     links = links.unionByName(_linked(_tree_pairs(*_open_groups(members, found), reps), documents))
     found = connected_components(nodes, links)
 
-    component = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+    component = classes.select("class_hash", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "class_hash", F.coalesce("component", "rep").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "class_hash").join(component, "class_hash", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def _open_groups(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All members with their components, and the groups that hold several components:
-    their size, their largest component and one member of it, another for each group."""
-    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    placed = members.join(found.withColumnRenamed("node", "rep"), "rep").join(sizes, "component")
-    groups = (placed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.struct("component_size", "component", F.hash("rep", "key"), "rep")).alias("main"))
-        .filter("low < high").select("key", "n", F.col("main.component").alias("main"), F.col("main.rep").alias("anchor")))
-    return placed.select("key", "rep", "component"), groups
+    """All members with their components, and the groups that hold several components: their
+    size, their largest component ``main``, its size ``n_main`` and some member of it."""
+    placed = members.select("key", "rep").join(found.withColumnRenamed("node", "rep"), "rep")
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.hash("rep", "key"), "rep")).alias("first"))
+    groups = (parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "component", "first.rep")).alias("most"))
+              .filter("parts > 1").select("key", "n", F.col("most.component").alias("main"), F.col("most.n").alias("n_main"), F.col("most.rep").alias("anchor")))
+    return placed, groups
 
 
 def _anchor_pairs(placed: DataFrame, groups: DataFrame) -> DataFrame:
@@ -266,11 +267,27 @@ def _anchor_pairs(placed: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _tree_pairs(placed: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
     """Pairs that share a group, lie in different components and pass the trees."""
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = placed.join(groups, "key").select(
-        "key", "rep", "component", F.explode(
-            F.when(F.col("component") == F.col("main"), F.array(F.pmod(F.hash("rep"), blocks)))
-            .otherwise(F.sequence(F.lit(0), blocks - 1))).alias("block"))
-    rows = dealt.join(reps.select("rep", "n_shingles", "bitmap", "bands"), "rep")
+    rows = (_in_blocks(placed.join(groups, "key"), SLICE_ROWS)
+            .join(reps.select("rep", "n_shingles", "bitmap"), "rep"))
     return (rows.repartition("key", "block").sortWithinPartitions("key", "block")
             .mapInPandas(_block_pairs, "a long, b long").distinct())
+
+
+def _in_blocks(members: DataFrame, slice_rows: int) -> DataFrame:
+    """``key, rep, component, slice, block``: where the ``members`` of groups are compared.
+
+    A group of at most two slices is one block. The ``n_main`` texts of the largest component
+    of a larger one, and the other texts, are dealt into slices. Every slice of others meets
+    itself, each other slice of others and each slice of the largest component, once each.
+    Slices are numbered with those of the others first, and a block by its two slices."""
+    inside = F.col("component") == F.col("main")
+    whole = F.col("n") <= 2 * slice_rows
+    # Slices are filled at random, so they are planned half full.
+    others = F.ceil(2 * (F.col("n") - F.col("n_main")) / slice_rows).cast("int")
+    mains = F.ceil(2 * F.col("n_main") / slice_rows).cast("int")
+    place = F.pmod(F.xxhash64("rep", "key"), F.when(inside, mains).otherwise(others)).cast("int")
+    number = F.when(whole, 0).when(inside, others + place).otherwise(place)
+    partners = F.when(whole, F.array(F.lit(0))).when(inside, F.sequence(F.lit(0), others - 1)).otherwise(F.sequence(F.lit(0), others + mains - 1))
+    return (members.select("key", "rep", "component", number.alias("slice"), F.explode(partners).alias("partner"))
+            .select("key", "rep", "component", "slice", 
+                    (F.shiftleft(F.least("slice", "partner").cast("long"), 32) + F.greatest("slice", "partner")).alias("block")))

@@ -1,5 +1,11 @@
 import random
+from collections import Counter
+from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
+from hearthbook.llm import ngram_join
 from hearthbook.llm.ngram_join import near_duplicate_classes
 
 
@@ -47,6 +53,34 @@ def test_equals_all_pairs_on_families_of_edited_copies(texts):
     check(texts, rows)
 
 
+@pytest.mark.parametrize("n_main", [1, 900])
+def test_large_groups_are_compared_in_bounded_blocks(spark, n_main):
+    """A thousand texts with a key in common, the first ``n_main`` of them linked."""
+    members = spark.range(1000).select(F.lit(5).alias("key"), F.col("id").alias("rep"), F.greatest("id", F.lit(n_main - 1)).alias("component"))
+    sized = members.withColumns({"n": F.lit(1000), "main": F.lit(n_main - 1), "n_main": F.lit(n_main)})
+    blocks, met = {}, Counter()
+    for r in ngram_join._in_blocks(sized, 100).collect():
+        blocks.setdefault(r.block, []).append((r.rep, r.slice))
+    for rows in blocks.values():
+        slices = {s for _, s in rows}
+        met.update(tuple(sorted((a, b))) for (a, x), (b, y) in combinations(rows, 2) if len(slices) == 1 or x != y)
+    assert max(map(len, blocks.values())) <= 200 and set(met.values()) == {1}
+    assert len(met) == 1000 * 999 // 2 - n_main * (n_main - 1) // 2
+
+
+def test_equals_all_pairs_when_groups_are_sliced(texts, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SLICE_ROWS", 10)
+    random.seed(6)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for _ in range(random.randrange(4)):
+            words[random.randrange(60)] = f"v{random.randrange(99)}"
+        rows.append((i, " ".join(words)))
+    check(texts, rows)
+
+
 def test_odd_texts(texts):
     check(texts, [(1, None), (2, ""), (3, " \n\t"), (4, "one two"), (5, "ONE\ntwo "), (6, "one two three"),
                   (7, "é É"), (8, "É é"), (9, "a b c d e"), (10, "a b c d e f"), (11, "x " * 50_000), (12, "x x x x x")])
