@@ -61,8 +61,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit per shingle in a power of two of bits, two to four times the set's size."""
-    bits = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    """One bit per shingle in a power of two of bits, four to eight times the set's size."""
+    bits = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
     flags = np.zeros(bits, dtype=np.uint8)
     flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").view(np.uint64)
@@ -190,12 +190,16 @@ def _block_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pairs_of_blocks(frame: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
-    """Candidate pairs of every block."""
-    ids, groups, slices, sizes = (frame[c].to_numpy() for c in ("rep", "component", "slice", "n_shingles"))
+    """Candidate pairs of every block. A pair that shares several keys is left to the
+    group of the first of them, where it meets as well."""
+    ids, groups, slices, sizes, keys, bands = (frame[c].to_numpy() for c in ("rep", "component", "slice", "n_shingles", "key", "bands"))
     maps = [np.frombuffer(m, dtype=np.uint64) for m in frame["bitmap"]]
     pairs = []
     for a, b in zip(edges[:-1], edges[1:]):
-        pairs += tree_pairs(ids[a:b], groups[a:b], slices[a:b], sizes[a:b], maps[a:b])
+        own = dict(zip(ids[a:b].tolist(), bands[a:b]))
+        for x, y in tree_pairs(ids[a:b], groups[a:b], slices[a:b], sizes[a:b], maps[a:b]):
+            if own[x][(own[x] == own[y]).argmax()] == keys[a]:
+                pairs.append((x, y))
     return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
 
@@ -268,9 +272,9 @@ def _anchor_pairs(placed: DataFrame, groups: DataFrame) -> DataFrame:
 def _tree_pairs(placed: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
     """Pairs that share a group, lie in different components and pass the trees."""
     rows = (_in_blocks(placed.join(groups, "key"), SLICE_ROWS)
-            .join(reps.select("rep", "n_shingles", "bitmap"), "rep"))
+            .join(reps, "rep"))
     return (rows.repartition("key", "block").sortWithinPartitions("key", "block")
-            .mapInPandas(_block_pairs, "a long, b long").distinct())
+            .mapInPandas(_block_pairs, "a long, b long"))
 
 
 def _in_blocks(members: DataFrame, slice_rows: int) -> DataFrame:
