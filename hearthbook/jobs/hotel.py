@@ -105,6 +105,12 @@ def htl_revpar_monthly(spark: SparkSession, path: str) -> DataFrame:
     return revpar_monthly(*_t(spark, path, "rooms", "bookings", "payments"))
 
 
+def htl_arrivals_forecast(spark: SparkSession, path: str, cutoff: str = "2025-06-03 00:00:00", days: int = 90) -> DataFrame:
+    from hearthbook.plans.planning import arrivals_forecast
+
+    return arrivals_forecast(*_t(spark, path, "rooms", "bookings"), cutoff=cutoff, days=days)
+
+
 def htl_cancellation_risk(spark: SparkSession, path: str, as_of: str = ha.DEFAULT_AS_OF) -> DataFrame:
     from hearthbook.plans.risk import cancellation_risk
 

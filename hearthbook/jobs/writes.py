@@ -5,14 +5,20 @@ from the snapshot, so the result is computed once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs.quality import id_counters
+from hearthbook.operators.integrity import union_all
 from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
+from hearthbook.plans.merging import merge_duplicate_members
+from hearthbook.plans.rehousing import rehouse_double_bookings
 from hearthbook.session import output_root
-from hearthbook.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, committed, publish
+from hearthbook.sources.schemas import HOTEL_REQUESTS, SERVICE_REQUESTS
+from hearthbook.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, committed, manifest, publish
 from hearthbook.sources.tables import read_table
 
 AS_OF = "2025-09-01 12:00:00"
@@ -91,39 +97,92 @@ def svc_member_overlap_pairs(spark: SparkSession, path: str) -> DataFrame:
     return sw.overlap_pairs(read_table(spark, path, "svc_bookings"))
 
 
-def svc_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None,
-                          state: str | None = None) -> DataFrame:
-    """Member upserts and their deactivation cascade, then booking requests against
-    the updated members and bookings, then cancellations; one snapshot at the end.
-    ``state`` names the snapshot to start from, by default the tables under ``path``."""
-    members, bookings, items = (read_table(spark, state or path, f"svc_{t}") for t in ("members", "bookings", "booking_items"))
-    member_reqs, member_bad = _quarantine(read_table(spark, path, "svc_member_requests"),
-                                          ["request_seq", "email", "full_name"])
-    booking_reqs, booking_bad = _quarantine(read_table(spark, path, "svc_booking_requests"),
+def _service_cycle(spark: SparkSession, state: str, feeds: dict[str, DataFrame], as_of: str, out: str | None,
+                   start_ids: dict[str, int] | None = None) -> tuple[str, dict[str, DataFrame]]:
+    """One write cycle on the tables under ``state``. Returns the published snapshot and the
+    outcomes of each feed. New ids are not below ``start_ids`` (by table)."""
+    start_ids = start_ids or {"svc_members": 1, "svc_bookings": 1}
+    members, bookings, items = (read_table(spark, state, f"svc_{t}") for t in ("members", "bookings", "booking_items"))
+    member_reqs, member_bad = _quarantine(feeds["svc_member_requests"], ["request_seq", "email", "full_name"])
+    booking_reqs, booking_bad = _quarantine(feeds["svc_booking_requests"],
                                             ["request_seq", "member_id", "start_time", "end_time", "status"])
-    cancel_reqs, cancel_bad = _quarantine(read_table(spark, path, "svc_cancel_requests"),
-                                          ["request_seq", "booking_id"])
-    upserts, members2 = sw.upsert_members(members, member_reqs, as_of)
+    cancel_reqs, cancel_bad = _quarantine(feeds["svc_cancel_requests"], ["request_seq", "booking_id"])
+    upserts, members2 = sw.upsert_members(members, member_reqs, as_of, start_ids["svc_members"])
     upserts = upserts.checkpoint()
     members2 = members2.checkpoint()
     cascade, bookings2 = sw.deactivation_cancellations(upserts, bookings, as_of)
     bookings2 = bookings2.checkpoint()
-    admitted, bookings3 = sw.admit_booking_requests(booking_reqs, members2, bookings2, as_of)
+    admitted, bookings3 = sw.admit_booking_requests(booking_reqs, members2, bookings2, as_of, start_id=start_ids["svc_bookings"])
     bookings3 = bookings3.checkpoint()
     admitted = admitted.checkpoint()
     cancels, bookings4 = sw.cancel_bookings(bookings3, cancel_reqs, as_of)
     bookings4 = bookings4.checkpoint()
     tables = {"svc_members": members2, "svc_bookings": bookings4, "svc_booking_items": items}
+    counters = {name: max(free, start_ids.get(name, 1)) for name, free in id_counters(tables, "svc").items()}
     snap = _publish(spark, out, "svc", {
         **tables,
         "rejects_member_requests": _rejects(upserts), "rejects_booking_requests": _rejects(admitted),
         "rejects_cancel_requests": _rejects(cancels), "deactivation_cancellations": cascade,
         "quarantine_member_requests": member_bad, "quarantine_booking_requests": booking_bad,
-        "quarantine_cancel_requests": cancel_bad}, next_id=id_counters(tables, "svc"))
-    counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in tables]
+        "quarantine_cancel_requests": cancel_bad}, next_id=counters)
+    return snap, {"members": upserts, "bookings": admitted, "cancels": cancels}
+
+
+def svc_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None,
+                          state: str | None = None) -> DataFrame:
+    """Member upserts and their deactivation cascade, then booking requests against
+    the updated members and bookings, then cancellations; one snapshot at the end.
+    ``state`` names the snapshot to start from, by default the tables under ``path``."""
+    snap, _ = _service_cycle(spark, state or path, {f.name: read_table(spark, path, f.name) for f in SERVICE_REQUESTS}, as_of, out)
+    counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in ("svc_members", "svc_bookings", "svc_booking_items")]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
+def _week_start() -> Column:
+    """The Monday of the week in which a request was received."""
+    return F.date_trunc("week", "received_at").cast("date")
+
+
+def _weeks(feeds: dict[str, DataFrame]) -> list[tuple[dt.date, dict[str, DataFrame], str]]:
+    """For each calendar week with requests, oldest first: its Monday, its part of each feed
+    and the midnight that ends it."""
+    found = union_all([f.select(_week_start().alias("week")) for f in feeds.values()]).distinct().filter("week is not null").orderBy("week").collect()
+    return [(r.week, {name: f.filter(_week_start() == F.lit(r.week)) for name, f in feeds.items()}, f"{r.week + dt.timedelta(days=7)} 00:00:00")
+            for r in found]
+
+
+def _decided(outcomes: DataFrame, flag: str = "accepted") -> tuple[int, int]:
+    """How many requests were accepted and how many rejected."""
+    r = outcomes.agg(F.count_if(flag), F.count_if(~F.col(flag))).first()
+    return r[0], r[1]
+
+
+def svc_successive_cycles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """One write cycle for each week of the feeds, each on the snapshot that the one before
+    published, and what it did. New ids stay clear of every id that any feed names, in any week,
+    so a later request that names an id never meets a row created under it by chance."""
+    feeds = {f.name: read_table(spark, path, f.name) for f in SERVICE_REQUESTS}
+    named = {"svc_members": [(read_table(spark, path, "svc_members"), "member_id"), *((feeds[f], "member_id") for f in ("svc_member_requests", "svc_booking_requests"))],
+             "svc_bookings": [(read_table(spark, path, "svc_bookings"), "booking_id"), *((feeds[f], "booking_id") for f in ("svc_booking_requests", "svc_cancel_requests"))]}
+    start_ids = {table: hw.id_floor(*columns) for table, columns in named.items()}
+    state, rows = path, []
+    for week, requests, as_of in _weeks(feeds):
+        state, outcomes = _service_cycle(spark, state, requests, as_of, out, start_ids)
+        sizes = {r.table_name: r for r in manifest(spark, state).collect()}
+        rows.append((week, *_decided(outcomes["members"]), spark.read.parquet(f"{state}/deactivation_cancellations").count(),
+                     *_decided(outcomes["bookings"]), *_decided(outcomes["cancels"]), sizes["svc_members"].row_count, sizes["svc_bookings"].row_count))
+    return spark.createDataFrame(rows, """week_start date, members_accepted long, members_rejected long, auto_cancelled long, bookings_accepted long,
+        bookings_rejected long, cancels_accepted long, cancels_rejected long, members_rows long, bookings_rows long""")
+
+
+def svc_merge_duplicate_members(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
+    """Members whose emails differ only in case and outer blanks become one; both tables are
+    published together."""
+    outcomes, members, bookings = merge_duplicate_members(read_table(spark, path, "svc_members"), read_table(spark, path, "svc_bookings"), as_of)
+    snap = _publish(spark, out, "svc_merge", {"svc_members": members, "svc_bookings": bookings, "outcomes": outcomes})
+    return spark.read.parquet(f"{snap}/outcomes")
+
+
 # ---------------------------------------------------------------- hotel model
 
 def _htl(spark: SparkSession, path: str, *names: str):
@@ -192,19 +251,17 @@ def htl_create_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, out:
     return spark.read.parquet(f"{snap}/outcomes")
 
 
-def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, actor: str = "BATCH",
-                          out: str | None = None, state: str | None = None) -> DataFrame:
-    """Booking requests in order on one state (creates with availability, updates
-    and deletes with their rules), their audit, then payments against the result;
-    one snapshot with bookings, payments and the audit.
-
-    ``state`` names the snapshot to start from, by default the tables under ``path``, where
-    the feeds lie. Its audit table is continued and its id counter respected."""
-    members, rooms, bookings, payments = _htl(spark, state or path, "members", "rooms", "bookings", "payments")
-    earlier, free = _trail(spark, state or path)
-    reqs, reqs_bad = _quarantine(read_table(spark, path, "htl_booking_requests"),
+def _hotel_cycle(spark: SparkSession, state: str, feeds: dict[str, DataFrame], as_of: str, actor: str, out: str | None,
+                 start_id: int = 1) -> tuple[str, dict[str, DataFrame]]:
+    """One write cycle on the tables under ``state``, whose audit table is continued and whose
+    id counter is respected. Returns the published snapshot and the outcomes of each feed. New
+    ids are not below ``start_id``."""
+    members, rooms, bookings, payments = _htl(spark, state, "members", "rooms", "bookings", "payments")
+    earlier, free = _trail(spark, state)
+    free = max(free, start_id)
+    reqs, reqs_bad = _quarantine(feeds["htl_booking_requests"],
                                  ["request_seq", "action", "member_id", "room_id", "start_date", "end_date"])
-    pay_reqs, pay_bad = _quarantine(read_table(spark, path, "htl_payment_requests"), ["request_seq", "booking_id"])
+    pay_reqs, pay_bad = _quarantine(feeds["htl_payment_requests"], ["request_seq", "booking_id"])
     stored = bookings.dropDuplicates(["booking_id"])
     changes = hw.updates_and_deletes(hw.distinct_requests(reqs), rooms, stored).checkpoint()
     outcomes, created = hw.create_bookings(reqs, members, rooms, bookings, payments, as_of, changes=changes, start_id=free)
@@ -212,7 +269,7 @@ def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, ac
     outcomes = outcomes.checkpoint()
     all_changes = changes.unionByName(created)
     new_bookings = hw.apply_changes(stored, all_changes).checkpoint()
-    audit_start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id")))
+    audit_start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id"), (created, "booking_id")))
     audit = hw.audit_rows(all_changes, audit_start, as_of, actor).checkpoint()
     pay_start = max(audit_start, hw.id_floor((audit, "audit_id")))
     pay_outcomes, new_payments = hw.add_payments(new_bookings, payments, pay_reqs, as_of, start_id=pay_start)
@@ -220,13 +277,49 @@ def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, ac
     whole_audit = audit if earlier is None else earlier.unionByName(audit)
     tables = {"htl_bookings": new_bookings, "htl_payments": new_payments, "bookings_audit": whole_audit}
     shared = max(pay_start, hw.id_floor((new_payments, "payment_id")))
-    booking_rejects = (outcomes.filter(~F.col("accepted")).select("request_seq", "error_code", "error_message")
-                       .unionByName(changes.filter(~F.col("applied"))
-                                    .select("request_seq", "error_code", "error_message")))
+    decided = (outcomes.select("request_seq", "accepted", "error_code", "error_message")
+               .unionByName(changes.select("request_seq", F.col("applied").alias("accepted"), "error_code", "error_message")))
     snap = _publish(spark, out, "htl", {
         **tables, "htl_members": members, "htl_rooms": rooms,
-        "rejects_booking_requests": booking_rejects, "rejects_payment_requests": _rejects(pay_outcomes),
+        "rejects_booking_requests": _rejects(decided).drop("accepted"), "rejects_payment_requests": _rejects(pay_outcomes),
         "quarantine_booking_requests": reqs_bad, "quarantine_payment_requests": pay_bad},
         next_id={name: shared for name in tables})
-    counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in tables]
+    return snap, {"changes": decided, "payments": pay_outcomes}
+
+
+def htl_daily_write_cycle(spark: SparkSession, path: str, as_of: str = AS_OF, actor: str = "BATCH",
+                          out: str | None = None, state: str | None = None) -> DataFrame:
+    """Booking requests in order on one state (creates with availability, updates
+    and deletes with their rules), their audit, then payments against the result;
+    one snapshot with bookings, payments and the audit.
+
+    ``state`` names the snapshot to start from, by default the tables under ``path``, where
+    the feeds lie."""
+    snap, _ = _hotel_cycle(spark, state or path, {f.name: read_table(spark, path, f.name) for f in HOTEL_REQUESTS}, as_of, actor, out)
+    counts = [(name, spark.read.parquet(f"{snap}/{name}").count()) for name in ("htl_bookings", "htl_payments", "bookings_audit")]
     return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def htl_successive_cycles(spark: SparkSession, path: str, actor: str = "BATCH", out: str | None = None) -> DataFrame:
+    """One write cycle for each week of the feeds, each on the snapshot that the one before
+    published, with one audit table that only grows, and what each week did. New ids stay clear
+    of every stay that any feed names, in any week."""
+    feeds = {f.name: read_table(spark, path, f.name) for f in HOTEL_REQUESTS}
+    bookings, payments = _htl(spark, path, "bookings", "payments")
+    start_id = hw.id_floor((bookings, "booking_id"), (payments, "payment_id"), *((f, "booking_id") for f in feeds.values()))
+    state, rows = path, []
+    for week, requests, as_of in _weeks(feeds):
+        state, outcomes = _hotel_cycle(spark, state, requests, as_of, actor, out, start_id)
+        sizes = {r.table_name: r.row_count for r in manifest(spark, state).collect()}
+        rows.append((week, *_decided(outcomes["changes"]), *_decided(outcomes["payments"]), *(sizes[t] for t in ("htl_bookings", "htl_payments", "bookings_audit"))))
+    return spark.createDataFrame(rows, """week_start date, changes_applied long, changes_rejected long, payments_accepted long, payments_rejected long,
+        bookings_rows long, payments_rows long, audit_rows long""")
+
+
+def htl_rehouse_double_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, actor: str = "BATCH", out: str | None = None) -> DataFrame:
+    """Displaced guests move to free rooms of the same hotel and type; every move is audited."""
+    rooms, bookings, payments = _htl(spark, path, "rooms", "bookings", "payments")
+    displaced, changes, new_bookings = rehouse_double_bookings(bookings, rooms, as_of)
+    audit = hw.audit_rows(changes, hw.id_floor((bookings, "booking_id"), (payments, "payment_id")), as_of, actor).drop("request_seq")
+    snap = _publish(spark, out, "htl_rehouse", {"htl_bookings": new_bookings, "bookings_audit": audit, "outcomes": displaced})
+    return spark.read.parquet(f"{snap}/outcomes")

@@ -1,11 +1,15 @@
-"""Views for planning: room rates by month, and the busiest moment of every day."""
+"""Views for planning: room rates by month, coming arrivals, and the busiest moment of every day."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hearthbook.functions.timecols import seconds_between, ts_lit
+from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.plans.hotel_analytics import paid_per_booking
 from hearthbook.plans.service_analytics import distinct_bookings
 
@@ -37,6 +41,35 @@ def revpar_monthly(rooms: DataFrame, bookings: DataFrame, payments: DataFrame) -
                     "revenue", (F.col("revenue") / nights).alias("revpar")))
 
 
+def arrivals_forecast(rooms: DataFrame, bookings: DataFrame, cutoff: str | dt.datetime = "2025-06-03 00:00:00", days: int = 90,
+                      history_days: int = 182) -> DataFrame:
+    """How many stays begin on each of the ``days`` from ``cutoff`` (a midnight) on, per room
+    type: those on the books at the cutoff, the forecast, and what the table holds by now.
+
+    A day that lies k days ahead still gets the stays that are booked at most k days before
+    they begin. The forecast adds to the books how many such late stays a day got on average
+    over the ``history_days`` before the cutoff, as far as they were known by then.
+
+    Stays are counted per room before they meet the rooms, so a popular room is one row for
+    each day."""
+    start = ts_lit(cutoff)
+    known = F.coalesce(F.col("created_at") < start, F.lit(False))
+    ahead = F.datediff(F.col("start_date").cast("date"), start.cast("date"))
+    lead = F.greatest(F.ceil(seconds_between("created_at", F.date_trunc("day", "start_date").cast("timestamp_ntz")) / 86400), F.lit(0))
+    coming = (ahead >= 0) & (ahead < days)
+    stays = distinct_by_key(bookings, "booking_id", ["room_id", "start_date", "created_at"]).filter(F.col("start_date").isNotNull())
+    counted = (stays.filter(coming | (known & (ahead < 0) & (ahead >= -history_days) & (lead < days)))
+               .groupBy("room_id", F.when(coming, ahead).otherwise(lead).cast("int").alias("offset"))
+               .agg(F.count_if(coming & known).alias("on_books"), F.count_if(coming).alias("arrivals"), F.count_if(~coming).alias("late")))
+    per_type = (counted.join(distinct_by_key(rooms, "room_id", ["room_type"]), "room_id").groupBy("room_type", "offset")
+                .agg(*(F.sum(c).alias(c) for c in ("on_books", "arrivals", "late"))))
+    calendar = rooms.select("room_type").distinct().withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    filled = calendar.join(per_type, ["room_type", "offset"], "left").fillna(0, ["on_books", "arrivals", "late"])
+    still_to_come = F.sum("late").over(Window.partitionBy("room_type").orderBy("offset")) / history_days
+    return filled.select(F.date_add(start.cast("date"), F.col("offset")).alias("day"), "room_type", "on_books",
+                         (F.col("on_books") + still_to_come).alias("forecast"), "arrivals")
+
+
 def peak_load(bookings: DataFrame) -> DataFrame:
     """For every day on which appointments start: how many start, the most that run at one
     moment, and when that is first reached.

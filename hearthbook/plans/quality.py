@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, protecting_children,
                                             row_violations, union_all)
+from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.sources.schemas import MODELS, TableSpec
 from hearthbook.sources.snapshot import publish
 
@@ -61,12 +62,13 @@ def all_protected_parents(tables: dict[str, DataFrame], model: str) -> DataFrame
 
 def flag_rows(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     """Distinct rows of one table with ``_rules``: every rule they break (column
-    rules, duplicated unique keys, missing parents)."""
+    rules, duplicated unique keys, missing parents). Keys count as stored; values that only
+    match trimmed and lower-cased break no rule."""
     rows = tables[spec.name].distinct().withColumn("_rules", broken_rules(spec))
-    for name, expr in _unique_keys(spec):
-        dups = (duplicate_key_values(rows, spec.name, name, expr)
+    for name in spec.unique:
+        dups = (duplicate_key_values(rows, spec.name, name, F.col(name))
                 .select(F.col("key_value").alias("_dup"), F.lit(f"{name}_duplicate").alias("_dup_rule")))
-        rows = (rows.join(dups, expr.cast("string") == F.col("_dup"), "left")
+        rows = (rows.join(dups, F.col(name).cast("string") == F.col("_dup"), "left")
                 .withColumn("_rules", F.when(F.col("_dup_rule").isNull(), F.col("_rules"))
                             .otherwise(F.array_append("_rules", F.col("_dup_rule"))))
                 .drop("_dup", "_dup_rule"))
@@ -80,13 +82,29 @@ def flag_rows(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     return rows
 
 
+def similar_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows whose keys equal another row's only after trimming and lower-casing: ``key_name,
+    key_value`` and the row's key, one row each. They are reported, not quarantined."""
+    frames = []
+    for column in spec.normalized_unique:
+        named = rows.distinct().select(F.col(spec.key), F.col(column).alias("stored"), F.lower(F.trim(column)).alias("key_value"))
+        # Written out first: the join then shuffles both sides itself and can split a hot value.
+        shared = (named.groupBy("key_value").agg(F.min("stored").alias("a"), F.max("stored").alias("b"))
+                  .filter("a < b").select("key_value").checkpoint())
+        frames.append(named.join(shared, "key_value").select(F.lit(f"{column}_normalized").alias("key_name"), "key_value", spec.key))
+    return union_all(frames)
+
+
 def ingest(spark: SparkSession, tables: dict[str, DataFrame], model: str, out_root: str) -> tuple[DataFrame, str]:
-    """Check the model's tables, publish the clean rows and the quarantined rows
-    (with their rules) as one snapshot, and return the per-table summary and the
-    snapshot folder."""
+    """Check the model's tables, publish the clean rows, the quarantined rows (with their
+    rules) and rows with similar keys as one snapshot, and return the per-table summary and
+    the snapshot folder. Each table is checked once and written before it is split."""
+    ensure_checkpoint_dir(spark)
     outputs: dict[str, DataFrame] = {}
     for spec in MODELS[model]:
-        flagged = flag_rows(tables, spec)
+        if spec.normalized_unique:
+            outputs[f"similar_{spec.name}"] = similar_keys(tables[spec.name], spec)
+        flagged = flag_rows(tables, spec).checkpoint()
         outputs[spec.name] = flagged.filter(F.size("_rules") == 0).drop("_rules")
         outputs[f"quarantine_{spec.name}"] = flagged.filter(F.size("_rules") > 0)
     snapshot = publish(spark, outputs, out_root, f"ingest_{model}")

@@ -147,13 +147,13 @@ def _fold_upserts(rows: list[dict]) -> list[tuple]:
         exists = key is not None and key in members
         action = "UPDATE" if exists else "INSERT"
         others = holders.get(email, set()) - ({key} if exists else set())
+        old_status = members[key][1] if exists else None
         if others:
-            out.append((seq, action, False, -20002, MSG_EMAIL, None))
+            out.append((seq, action, False, -20002, MSG_EMAIL, old_status))
             continue
         if status not in SVC_MEMBER_STATUSES:
-            out.append((seq, action, False, None, "members_status_ck", None))
+            out.append((seq, action, False, None, "members_status_ck", old_status))
             continue
-        old_status = members[key][1] if exists else None
         if exists:
             holders.get(members[key][0], set()).discard(key)
         if key is None:
@@ -165,15 +165,15 @@ def _fold_upserts(rows: list[dict]) -> list[tuple]:
 
 
 def conformed_member_requests(requests: DataFrame) -> DataFrame:
-    """Distinct member requests with an empty or missing status read as ACTIVE."""
-    reqs = distinct_by_key(requests, "request_seq")
-    return reqs.withColumn("status", F.coalesce(F.when(F.col("status") != "", F.col("status")), F.lit("ACTIVE")))
+    """Distinct member requests with a missing status read as ACTIVE."""
+    return distinct_by_key(requests, "request_seq").fillna("ACTIVE", ["status"])
 
 
-def upsert_members(members: DataFrame, requests: DataFrame,
-                   as_of: str | dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+def upsert_members(members: DataFrame, requests: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                   start_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Apply create-or-update requests in order with unique emails. Returns
     ``(outcomes, new_members)``; outcomes carry old and new status for the cascade.
+    New ids are above every id in use and not below ``start_id``.
 
     Islands link a request to its member id and to the email it asks for, and a
     stored member to its email, so a request that frees an email and one that
@@ -208,19 +208,19 @@ def upsert_members(members: DataFrame, requests: DataFrame,
     outcomes = (reqs.join(folded, "request_seq")
                 .select("request_seq", "member_id", "email", "full_name", "phone", "action", "accepted",
                         "error_code", "error_message", "old_status", F.col("status").alias("new_status"))).checkpoint()
-    new_ids = _assign_member_ids(members, outcomes)
+    new_ids = _assign_member_ids(members, outcomes, start_id)
     outcomes = (outcomes.join(new_ids, "request_seq", "left")
                 .withColumn("member_id", F.coalesce("member_id", "_new_id")).drop("_new_id")).checkpoint()
     return outcomes, _apply_upserts(members, outcomes, as_of)
 
 
-def _assign_member_ids(members: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """New ids for accepted creates without an id: above every id in use, in
-    request order."""
+def _assign_member_ids(members: DataFrame, outcomes: DataFrame, start_id: int) -> DataFrame:
+    """New ids for accepted creates without an id: above every id in use and not
+    below ``start_id``, in request order."""
     created = outcomes.filter(F.col("accepted") & F.col("member_id").isNull()).select("request_seq")
     top = (members.select("member_id").unionByName(outcomes.select("member_id"))
            .agg(F.max("member_id")).first()[0]) or 0
-    return global_rank(created, [F.col("request_seq").asc()], "_new_id", start=int(top) + 1)
+    return global_rank(created, [F.col("request_seq").asc()], "_new_id", start=max(int(top) + 1, start_id))
 
 
 def _apply_upserts(members: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
@@ -315,10 +315,10 @@ def _fold_admissions(rows: list[dict]) -> list[tuple]:
 
 def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: DataFrame,
                            as_of: str | dt.datetime = DEFAULT_AS_OF,
-                           bucket_seconds: int = 86400) -> tuple[DataFrame, DataFrame]:
+                           bucket_seconds: int = 86400, start_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Apply booking inserts and updates in request order: validation rules first,
     then no overlap with the member's other active bookings. Returns
-    ``(outcomes, new_bookings)``.
+    ``(outcomes, new_bookings)``; new ids are not below ``start_id``.
 
     Stored bookings that no request touches never change, so a request that
     overlaps one of them is rejected by a time-bucketed join. The remaining
@@ -393,7 +393,7 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     created = decided.filter(F.col("accepted") & F.col("booking_id").isNull()).select("request_seq")
     top = (state.select("booking_id").unionByName(decided.select("booking_id"))
            .agg(F.max("booking_id")).first()[0]) or 0
-    new_ids = global_rank(created, [F.col("request_seq").asc()], "_new_id", start=int(top) + 1)
+    new_ids = global_rank(created, [F.col("request_seq").asc()], "_new_id", start=max(int(top) + 1, start_id))
     decided = (decided.join(new_ids, "request_seq", "left")
                .withColumn("booking_id", F.coalesce("booking_id", "_new_id")).drop("_new_id")).checkpoint()
     outcomes = decided.select("request_seq", "booking_id", "action", "accepted", "error_code", "error_message")

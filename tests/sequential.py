@@ -51,17 +51,17 @@ def upsert(requests, members):
     state = {m["member_id"]: dict(m) for m in members}
     out = {}
     for seq, r in sorted(_distinct(requests, "request_seq").items()):
-        status = r["status"] or "ACTIVE"
+        status = "ACTIVE" if r["status"] is None else r["status"]
         mid = r["member_id"]
         exists = mid is not None and mid in state
         action = "UPDATE" if exists else "INSERT"
+        old = state[mid]["status"] if exists else None
         clash = any(k != (mid if exists else object()) and m["email"] == r["email"] for k, m in state.items())
         if clash:
-            out[seq] = (action, False, -20002, None)
+            out[seq] = (action, False, -20002, old)
         elif status not in MEMBER_STATUSES:
-            out[seq] = (action, False, None, None)
+            out[seq] = (action, False, None, old)
         else:
-            old = state[mid]["status"] if exists else None
             state[mid if mid is not None else ("new", seq)] = {"email": r["email"], "status": status}
             out[seq] = (action, True, None, old)
     return out

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows
 from hearthbook.jobs import quality as jobs
 from hearthbook.plans import quality_sql as q
+from hearthbook.sources.schemas import MODELS
 from hearthbook.sources.snapshot import latest_snapshot, manifest
 
 CASES = [
@@ -49,6 +50,27 @@ def test_ingest_accounts_for_every_row(spark, odd, model, tmp_path):
         assert clean.join(bad, key, "left_semi").count() == 0
 
 
+@pytest.mark.parametrize("model", ["svc", "htl"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_quarantines_what_the_checks_find(spark, request, folder, model, tmp_path):
+    """Quarantined rows counted from the findings of independent SQL."""
+    path = request.getfixturevalue(folder)
+    job = jobs.svc_ingest_tables if model == "svc" else jobs.htl_ingest_tables
+    got = {r.table_name: r.rows_quarantined for r in job(spark, path, out=str(tmp_path)).collect()}
+    rules, keys, orphans = (duck_rows(path, getattr(q, f"{model.upper()}_{name}_SQL"))[1]
+                            for name in ("ROW_VIOLATIONS", "DUPLICATE_KEYS", "ORPHAN_REFERENCES"))
+    for spec in MODELS[model]:
+        broken = {r[1] for r in rules if r[0] == spec.name} | {r[1] for r in orphans if r[0] in {ref[3] for ref in spec.references}}
+        double = {(r[1], r[2]) for r in keys if r[0] == spec.name}
+        names, rows = duck_rows(path, f"SELECT DISTINCT * FROM {spec.name}")
+        bad = [r for r in rows if r[0] in broken or any((c, str(v)) in double for c, v in zip(names, r))]
+        assert got[spec.name] == len(bad), spec.name
+    if model == "svc":
+        snap = latest_snapshot(spark, str(tmp_path), "ingest_svc")
+        similar = {r.key_value for r in spark.read.parquet(f"{snap}/similar_svc_members").collect()}
+        assert similar <= {value for table, name, value, *_ in keys if name == "email_normalized"} and similar
+
+
 def test_publish_snapshot_round_trip_and_rerun(spark, sf0001, tmp_path):
     out = str(tmp_path)
     first = {r.table_name: r.row_count for r in jobs.publish_snapshot(spark, sf0001, "htl", out).collect()}
