@@ -53,12 +53,14 @@ def render_turns(turns: DataFrame, parts: str = "parts") -> DataFrame:
     attached = F.transform(
         F.filter(F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>")), lambda p: ~is_text(p)),
         lambda p, i: F.struct((i + 1).alias("place"), p["kind"].alias("kind"), p["ref"].alias("ref"), _expanded_tokens(p).alias("tokens")))
-    visit = lambda done, p: F.struct(
-        F.concat(done["body"], F.when(is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<|"), p["kind"], F.lit(":"), (done["place"] + 1).cast("string"), F.lit("|>")))).alias("body"),
-        (done["place"] + F.when(is_text(p), 0).otherwise(1)).alias("place"))
+    # Neighbouring texts are escaped as one, or a mark could be put together from two of them.
+    mark = lambda done, p: F.concat(F.lit("<|"), p["kind"], F.lit(":"), (done["place"] + 1).cast("string"), F.lit("|>"))
+    visit = lambda done, p: F.when(is_text(p), F.struct(
+        done["body"].alias("body"), F.concat(done["said"], F.coalesce(p["text"], F.lit(""))).alias("said"), done["place"].alias("place"))).otherwise(F.struct(
+            F.concat(done["body"], escape(done["said"]), mark(done, p)).alias("body"), F.lit("").alias("said"), (done["place"] + 1).alias("place")))
     body = F.when(F.size(parts) == 1, F.when(is_text(F.get(parts, F.lit(0))), escape(F.coalesce(F.get(parts, F.lit(0))["text"], F.lit("")))))
-    body = F.coalesce(body, F.aggregate(parts, F.struct(F.lit("").alias("body"), F.lit(0).alias("place")), visit, lambda s: s["body"]), F.lit(""))
+    start = F.struct(F.lit("").alias("body"), F.lit("").alias("said"), F.lit(0).alias("place"))
+    body = F.coalesce(body, F.aggregate(parts, start, visit, lambda s: F.concat(s["body"], escape(s["said"]))), F.lit(""))
     return turns.withColumns({"body": body, "attachments": attached}).drop(parts)
 
 

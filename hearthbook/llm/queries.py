@@ -39,16 +39,25 @@ def document_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
-# Signs of bad pages: names of hosts that sell such goods, and words glued to signs.
-BAD_HOSTS = "casino|pills|bets"
+# Common words for trades whose pages are unwanted: gambling, drugs, adult content, spam, tracking.
+BAD_TRADES = ["bet", "bets", "betting", "bingo", "casino", "gambling", "jackpot", "lottery", "poker", "roulette", "slots",
+              "cannabis", "cialis", "drugs", "meds", "pharma", "pills", "steroids", "viagra",
+              "adult", "cams", "dating", "erotic", "escort", "nude", "porn", "sex", "xxx",
+              "linkfarm", "malware", "phishing", "scam", "spam", "warez",
+              "ads", "adserver", "banner", "clicks", "popup", "track", "tracker", "tracking"]
 JUNK = r"[#$%*]{3}|(&amp;){3}|!! | \| "
+LEAST_WORDS = 50
 
 
 def judged_urls(spark: SparkSession, path: str) -> DataFrame:
     """Every page's URL under the rules and, where none fits, under its path template.
-    Pages with junk in every twentieth word, or on hosts of known bad trades, are labelled bad."""
+
+    Pages on hosts named after a bad trade, or with junk in every twentieth word, are labelled
+    bad. Pages of some length without any junk are labelled good, all others not at all."""
     words = F.length("html") - F.length(F.replace("html", F.lit(" "), F.lit("")))
-    bad = F.col("url").rlike(f"://[^/]*({BAD_HOSTS})") | (20 * F.regexp_count("html", F.lit(JUNK)) > words)
+    junk = F.regexp_count("html", F.lit(JUNK))
+    trade = F.col("url").rlike(f"(?i)://([^/?#]*[^/?#a-z])?({'|'.join(BAD_TRADES)})([^a-z]|$)")
+    bad = F.when(trade | (20 * junk > words), True).when((junk == 0) & (words >= LEAST_WORDS), False)
     pages = _table(spark, path, "pages").select("page_id", "url", bad.alias("bad"))
     return url_filter.judge_urls(pages, URL_RULES).drop("url")
 

@@ -1,10 +1,14 @@
 """Stages of a corpus pipeline: ``(spark, documents, folder of tables)`` to documents.
 
-Every stage judges each row it is given. All but the last return the columns they got.
+Every stage judges each row it is given, whether or not it has an id. All but the last return
+the columns they got. A null text counts as empty; repeated rows are judged alike; an empty
+table gives no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +17,18 @@ from hearthbook.llm.queries import tokenizer_definition
 from hearthbook.session import configure
 
 
+def _scored(docs: DataFrame, added: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` leaves of ``docs``, without the columns that it ``added``; columns
+    of ``docs`` with such names are put aside meanwhile."""
+    aside = {c: f"_aside_{c}" for c in docs.columns if c in added}
+    return step(docs.withColumnsRenamed(aside)).drop(*added).withColumnsRenamed({v: k for k, v in aside.items()}).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents whose language is likelier clean than toxic."""
     configure(spark)
     model = toxicity.fit(docs, spark.read.parquet(f"{path.rstrip('/')}/labels.parquet"))
-    return toxicity.score(docs, model).filter("not toxic").select(docs.columns)
+    return _scored(docs, ("severity", "toxic"), lambda d: toxicity.score(d, model).filter("not toxic"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -30,16 +41,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. They are named by a hash of their text, so it
+    does not matter whether they have an id."""
     configure(spark)
-    found = decontaminate.find_items(docs, spark.read.parquet(f"{path.rstrip('/')}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    named = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontaminate.find_items(named, spark.read.parquet(f"{path.rstrip('/')}/benchmark.parquet")).select(F.col("doc_id").alias("found_hash")).distinct()
+    return docs.join(found, F.xxhash64(docs.text) == found.found_hash, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """All documents, with personal data replaced by the names of its kinds."""
     configure(spark)
-    masked = pii.find_personal_data(docs, masked="text")
+    masked = _scored(docs, ("spans",), lambda d: pii.find_personal_data(d, masked="text"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -103,6 +103,10 @@ class QueryGroup:
         scores = np.where(better, scores, -np.inf)[touched]
         score = np.concatenate([self.best[open_[touched]], scores], axis=1)
         ids = np.concatenate([self.found[open_[touched]], np.broadcast_to(docs, scores.shape)], axis=1)
+        # Of several rows with one id, only the best keeps a place.
+        order = np.lexsort((-score, ids), axis=1)
+        score, ids = (np.take_along_axis(x, order, axis=1) for x in (score, ids))
+        score[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
         order = np.lexsort((ids, -np.round(score, 9)), axis=1)[:, :self.k]
         self.best[open_[touched]] = np.take_along_axis(score, order, axis=1)
         self.found[open_[touched]] = np.take_along_axis(ids, order, axis=1)

@@ -6,10 +6,10 @@ become ``*`` where a branch has more children than ``MAX_CHILDREN`` with few pag
 where the share of bad pages below a segment does not differ from that of its parent beyond
 chance; so branches that behave alike are merged. What is left are templates such as
 ``example.org/en/*``. A template is rejected when the smoothed share of bad pages among its
-labelled ones reaches ``BLOCK_FROM``.
+labelled ones reaches ``BLOCK_FROM``; the fewer it has, the more its host's share counts.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, fits no rule
-and is allowed; a template without labelled pages is allowed; repeated rows get a row each.
+and is allowed; a template without labelled pages is judged by its host, and allowed if that has none; repeated rows get a row each.
 """
 
 from __future__ import annotations
@@ -76,8 +76,10 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     leaves = leaves.select("*", *(F.col(k).alias(f"s{i}") for i, k in enumerate(keys))).checkpoint()
     leaves = reduce(_generalise, range(LEVELS), leaves)
     named = leaves.withColumn("template", F.concat_ws("/", "host", F.array_remove(F.array(*(f"s{i}" for i in range(LEVELS))), "")))
-    purity = (F.sum("bad") + PRIOR_PAGES * PRIOR_SHARE) / (F.sum("labelled") + PRIOR_PAGES)
-    verdicts = named.groupBy("template").agg((purity >= BLOCK_FROM).alias("rejected"))
+    smoothed = lambda prior, pages: (F.sum("bad") + pages * prior) / (F.sum("labelled") + pages)
+    hosts = named.groupBy("host").agg(smoothed(F.lit(PRIOR_SHARE), 1).alias("host_share"))
+    verdicts = (named.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).join(hosts, "host")
+                .groupBy("template").agg((smoothed(F.first("host_share"), PRIOR_PAGES) >= BLOCK_FROM).alias("rejected")))
     return named.select("host", *keys, "template").join(verdicts, "template")
 
 

@@ -35,6 +35,13 @@ def test_equals_scoring_every_document(spark, texts, monkeypatch, group):
     assert {(r.query_id, r["rank"]): r.doc_id for r in found} == brute_force(rows, queries, 5)
 
 
+def test_repeated_rows_take_one_place(spark, texts):
+    rows = [(i, "w " * (i + 1) + f"x{i}") for i in range(20)]
+    query = spark.createDataFrame([(1, "w")], "query_id long, text string")
+    found = text_search.top_documents(texts([r for r in rows for _ in range(3)]).coalesce(1), query, k=10).collect()
+    assert len(found) == 10 == len({r.doc_id for r in found}) and sorted(r["rank"] for r in found) == list(range(1, 11))
+
+
 def test_empty_tables(spark, texts):
     none = spark.createDataFrame([], "query_id long, text string")
     some = spark.createDataFrame([(1, "a")], "query_id long, text string")
