@@ -23,7 +23,7 @@ from hearthbook.functions.statuses import HTL_OCCUPYING
 from hearthbook.functions.timecols import ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
-from hearthbook.operators.intervals import overlap_join, self_overlap_pairs, within_reach
+from hearthbook.operators.intervals import near_rows, overlap_join, self_overlap_pairs
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
 from hearthbook.session import ensure_checkpoint_dir
@@ -274,10 +274,10 @@ def create_bookings(requests: DataFrame, members: DataFrame, rooms: DataFrame, b
     else:
         touched = bookings.limit(0).select("booking_id")
         versions = None
-    near = within_reach(bookings.filter(occupying), "start_date", "end_date", cands, "start_date", "end_date")
+    near = near_rows(bookings.filter(occupying), "room_id", "start_date", "end_date", cands, "start_date", "end_date", bucket_seconds)
     static = (distinct_by_key(near, "booking_id", ["room_id", "start_date", "end_date"])
               .join(touched, "booking_id", "left_anti")
-              .select("room_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")))
+              .select("room_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")).checkpoint())
     blocked = (overlap_join(cands, static, "room_id", "start_date", "end_date", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
     live = cands.join(blocked, "request_seq", "left_anti").checkpoint()

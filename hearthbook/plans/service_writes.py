@@ -19,7 +19,7 @@ from hearthbook.functions.statuses import SVC_ACTIVE
 from hearthbook.functions.timecols import seconds_between, to_datetime, ts_lit
 from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
-from hearthbook.operators.intervals import overlap_join, self_overlap_pairs, within_reach
+from hearthbook.operators.intervals import near_rows, overlap_join, self_overlap_pairs
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
 from hearthbook.session import ensure_checkpoint_dir
@@ -335,10 +335,10 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     dynamic = distinct_by_key(bookings.join(touched, "booking_id", "left_semi"), "booking_id",
                               ["member_id", "start_time", "end_time", "status"])
     active = F.col("status").isin(*SVC_ACTIVE)
-    near = within_reach(bookings.filter(active), "start_time", "end_time", cands.filter(active), "start_time", "end_time")
+    near = near_rows(bookings.filter(active), "member_id", "start_time", "end_time", cands.filter(active), "start_time", "end_time", bucket_seconds)
     static = (distinct_by_key(near, "booking_id", ["member_id", "start_time", "end_time"])
               .join(touched, "booking_id", "left_anti")
-              .select("member_id", F.col("start_time").alias("_s"), F.col("end_time").alias("_e")))
+              .select("member_id", F.col("start_time").alias("_s"), F.col("end_time").alias("_e")).checkpoint())
     blocked = (overlap_join(cands.filter(active).select("request_seq", "member_id", "start_time", "end_time"),
                             static, "member_id", "start_time", "end_time", "_s", "_e", bucket_seconds)
                .select("request_seq").distinct())
