@@ -206,11 +206,15 @@ def monthly_revenue(members: DataFrame, bookings: DataFrame, items: DataFrame, y
                     .alias("avg_value")))
 
 
+RANKED_BROADCAST = 100_000  # ranked members that are sent to every task at most
+
+
 def monthly_top_members(members: DataFrame, bookings: DataFrame, items: DataFrame, year: int | None = None,
                         k: int = 5, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Top ``k`` members per month of ``year`` by earning revenue (ties by member id,
-    cut at ``k``), with their lifetime segment. The ranking window is partitioned by
-    month, and Spark limits each month's rows before the shuffle."""
+    cut at ``k``), with their lifetime segment, for which only the bookings of ranked
+    members are valued. The ranking window is partitioned by month, and Spark limits each
+    month's rows before the shuffle."""
     year = year or _year_of(as_of)
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     per_member = (booking_values(bookings, items, _earning_between(lo, hi))
@@ -219,7 +223,11 @@ def monthly_top_members(members: DataFrame, bookings: DataFrame, items: DataFram
                   .join(members.select("member_id"), "member_id", "left_semi"))
     w = Window.partitionBy("month_start").orderBy(F.col("revenue").desc(), F.col("member_id").asc())
     top = per_member.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    names = member_value(members, bookings, items).select("member_id", "full_name", "value_segment")
+    ranked = top.select("member_id").distinct()
+    if 12 * k <= RANKED_BROADCAST:
+        ranked = F.broadcast(ranked)
+    names = (member_value(members.join(ranked, "member_id", "left_semi"), bookings.join(ranked, "member_id", "left_semi"), items)
+             .select("member_id", "full_name", "value_segment"))
     return (top.join(names, "member_id", "left")
             .select("month_start", F.col("rank").cast("int").alias("rank"), "member_id", "full_name",
                     "value_segment", "revenue"))
