@@ -22,6 +22,7 @@ from hearthbook.operators.integrity import union_all
 from hearthbook.operators.intervals import near_rows, overlap_join, self_overlap_pairs
 from hearthbook.operators.islands import fold_islands, islands, node
 from hearthbook.operators.ranking import global_rank
+from hearthbook.plans.settling import BUSY_REQUESTS, is_busy, settle_requests, with_old_status
 from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.sources.schemas import SVC_BOOKING_STATUSES, SVC_MEMBER_STATUSES
 
@@ -170,14 +171,15 @@ def conformed_member_requests(requests: DataFrame) -> DataFrame:
 
 
 def upsert_members(members: DataFrame, requests: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                   start_id: int = 1) -> tuple[DataFrame, DataFrame]:
+                   start_id: int = 1, busy_requests: int = BUSY_REQUESTS) -> tuple[DataFrame, DataFrame]:
     """Apply create-or-update requests in order with unique emails. Returns
     ``(outcomes, new_members)``; outcomes carry old and new status for the cascade.
     New ids are above every id in use and not below ``start_id``.
 
     Islands link a request to its member id and to the email it asks for, and a
     stored member to its email, so a request that frees an email and one that
-    takes it are replayed together.
+    takes it are replayed together. Where more than ``busy_requests`` share an email or
+    a member, joins first settle those that cannot change who holds an email.
     """
     ensure_checkpoint_dir(requests.sparkSession)
     reqs = conformed_member_requests(requests).checkpoint()
@@ -186,25 +188,31 @@ def upsert_members(members: DataFrame, requests: DataFrame, as_of: str | dt.date
     relevant = (members.join(asked_ids, "member_id", "left_semi")
                 .unionByName(members.join(asked_emails, "email", "left_semi")).distinct()
                 .select("member_id", "email", "status")).checkpoint()
+    settled = settle_requests(reqs, relevant, busy_requests).checkpoint() if is_busy(reqs, busy_requests) else None
+    replayed = reqs if settled is None else reqs.join(settled, "request_seq", "left_anti").checkpoint()
     r_node = node("request", F.col("request_seq"))
     edges = union_all([
-        reqs.filter(F.col("member_id").isNotNull()).select(r_node.alias("a"), node("entity", F.col("member_id")).alias("b")),
-        reqs.select(r_node.alias("a"), node("value", F.col("email")).alias("b")),
+        replayed.filter(F.col("member_id").isNotNull()).select(r_node.alias("a"), node("entity", F.col("member_id")).alias("b")),
+        replayed.select(r_node.alias("a"), node("value", F.col("email")).alias("b")),
         relevant.select(node("entity", F.col("member_id")).alias("a"), node("value", F.col("email")).alias("b")),
     ])
     nodes = union_all([
-        reqs.select(r_node.alias("node")),
+        replayed.select(r_node.alias("node")),
         relevant.select(node("entity", F.col("member_id")).alias("node")),
     ])
     isl = islands(nodes, edges)
     fold_rows = union_all([
-        reqs.select(F.lit("request").alias("_kind"), "request_seq", F.col("member_id").isNotNull().alias("_has_id"),
+        replayed.select(F.lit("request").alias("_kind"), "request_seq", F.col("member_id").isNotNull().alias("_has_id"),
                     F.coalesce("member_id", F.lit(0)).alias("_id"), "email", "status", r_node.alias("node")),
         relevant.select(F.lit("member").alias("_kind"), F.lit(0).cast("long").alias("request_seq"),
                         F.lit(True).alias("_has_id"), F.col("member_id").alias("_id"), "email", "status",
                         node("entity", F.col("member_id")).alias("node")),
     ]).join(isl, "node")
     folded = fold_islands(fold_rows, _fold_upserts, UPSERT_FOLD_SCHEMA)
+    if settled is not None:
+        code, msg = _first_failure([(F.col("held_by_other"), -20002, MSG_EMAIL), (~F.col("valid"), None, "members_status_ck")])
+        known = settled.select("request_seq", msg.isNull().alias("accepted"), code.alias("error_code"), msg.alias("error_message"))
+        folded = with_old_status(folded.select(*known.columns).unionByName(known), reqs, relevant)
     outcomes = (reqs.join(folded, "request_seq")
                 .select("request_seq", "member_id", "email", "full_name", "phone", "action", "accepted",
                         "error_code", "error_message", "old_status", F.col("status").alias("new_status"))).checkpoint()
