@@ -34,13 +34,16 @@ from pyspark.sql import types as T
 
 from hearthbook.llm.shingles import mix, text_slices, word_hashes, word_spans
 from hearthbook.llm.workers import map_arrow
+from hearthbook.session import ensure_checkpoint_dir
 
 MAX_EDITS = 0.15
 RECALL = 0.99
 SAMPLED = 3
-ITEM_BLOCK_BYTES = 16 << 20
+ITEM_BLOCK_BYTES = 4 << 20
 PIECE_EDITS = 4
 _TRIALS = 128
+_MATCHES = 1 << 20
+_SHIFT = 1 << 31
 
 
 def _walks(windows: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
@@ -54,6 +57,11 @@ def _walks(windows: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
         at = np.minimum(at + (mix(word ^ salt) & np.uint64(1)).astype(np.int64), length)
 
 
+def walk_steps(length: int) -> int:
+    """Steps taken along a piece. Later ones mostly stand past its end, where all pieces look alike."""
+    return max(1, length * 3 // 2)
+
+
 @lru_cache(maxsize=None)
 def tables_for(length: int, edits: int, recall: float) -> int:
     """Tables in which a piece of ``length`` words meets its copy with chance ``recall``.
@@ -67,9 +75,10 @@ def tables_for(length: int, edits: int, recall: float) -> int:
     lost = np.zeros(words.shape, dtype=bool)
     np.put_along_axis(lost, rng.random((_TRIALS, length)).argsort(axis=1)[:, :edits], True, axis=1)
     copies = np.take_along_axis(words, np.argsort(lost, axis=1, kind="stable")[:, :length], axis=1)
-    salts = rng.integers(1 << 62, size=(2 * length, _TRIALS), dtype=np.uint64)
+    steps = walk_steps(length)
+    salts = rng.integers(1 << 62, size=(steps, _TRIALS), dtype=np.uint64)
     same = sum((a == b).astype(np.int64) for a, b in zip(_walks(words[:, :length], salts), _walks(copies, salts)))
-    chance = math.prod(np.maximum(same - i, 0) / (2 * length - i) for i in range(min(SAMPLED, 2 * length))).mean(axis=1)
+    chance = math.prod(np.maximum(same - i, 0) / (steps - i) for i in range(min(SAMPLED, steps))).mean(axis=1)
     tables = 1
     while ((1 - chance) ** tables).mean() > 1 - recall:
         tables += 1
@@ -106,6 +115,39 @@ def pieces(words: int) -> Iterator[tuple[int, int, int]]:
         yield begin, words * (i + 1) // count - begin, edits // count
 
 
+class _Places:
+    """Places of hashes inside their owners (items, or kinds of pieces), as arrays sorted by hash."""
+
+    def __init__(self, hashes: list[np.ndarray], owners: list[np.ndarray], places: list[np.ndarray]):
+        rows = np.zeros(sum(map(len, hashes)), dtype=[("hash", np.uint64), ("owner", np.int32), ("place", np.int32)])
+        for name, parts in (("hash", hashes), ("owner", owners), ("place", places)):
+            if parts:
+                rows[name] = np.concatenate(parts)
+        rows = rows[np.lexsort((rows["place"], rows["owner"], rows["hash"]))]
+        rows = rows[np.append(True, rows[1:] != rows[:-1])[:len(rows)]]
+        self.hashes, self.owners, self.places = (np.ascontiguousarray(rows[name]) for name in rows.dtype.names)
+
+    def begins(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each owner with one of ``hashes``, which stand at ``at`` in a text, where it would begin there."""
+        if not len(self.hashes):
+            return
+        first = np.searchsorted(self.hashes, hashes)
+        known = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == hashes)
+        if not len(known):
+            return
+        first, at = first[known], at[known]
+        count = np.searchsorted(self.hashes, hashes[known], side="right") - first
+        total, met = np.cumsum(count), np.zeros(0, dtype=np.int64)
+        for part in np.split(np.arange(len(known)), np.flatnonzero(np.diff(total // _MATCHES)) + 1):
+            n = count[part]
+            row = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            begin = np.repeat(at[part], n) - self.places[row] + _SHIFT
+            met = np.union1d(met, self.owners[row].astype(np.int64) * (2 * _SHIFT) + begin)
+        owner, begin = np.divmod(met, 2 * _SHIFT)
+        for part in np.split(np.arange(len(met)), np.flatnonzero(np.diff(owner)) + 1):
+            yield int(owner[part[0]]), begin[part] - _SHIFT
+
+
 class ItemIndex:
     """Benchmark items by the whole stretches and by the walks of their pieces."""
 
@@ -117,30 +159,36 @@ class ItemIndex:
             self.items += [(ids[row + k], words[first[k]:first[k + 1]]) for k in range(len(offsets) - 1) if first[k + 1] > first[k]]
         self.recall = recall
         self.steps: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        self.stretch = min((-(-(length - edits) // (edits + 1)) for _, w in self.items for _, length, edits in pieces(len(w))), default=1)
-        self.stretch = max(1, min(self.stretch, 5))
-        places = defaultdict(set)
-        self.walks: dict[tuple[int, int, int, int], list[tuple[int, int]]] = defaultdict(list)
+        cut = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
             for begin, length, edits in pieces(len(words)):
-                piece = words[begin:begin + length]
-                for i, h in enumerate(self._stretches(piece).tolist()):
-                    places[h].add((i, length, edits))
-                for table, key in enumerate(self._keys(piece[None], edits)[0].tolist()):
-                    self.walks[length, edits, table, key].append((k, begin))
-        self.known = np.array(sorted(places), dtype=np.uint64)
-        self.places = [sorted(places[h]) for h in self.known.tolist()]
+                cut[length, edits].append((k, begin))
+        self.kinds = sorted(cut)
+        self.stretch = max(1, min([5, *(-(-(length - edits) // (edits + 1)) for length, edits in self.kinds)]))
+        whole, walks = ([], [], []), ([], [], [])
+        for kind, (length, edits) in enumerate(self.kinds):
+            for some in np.array_split(np.array(cut[length, edits]), len(cut[length, edits]) * length // 100_000 + 1):
+                windows = np.stack([self.items[k][1][begin:begin + length] for k, begin in some.tolist()])
+                hashes = self._stretches(windows)
+                keys = self._keys(windows, edits)
+                for lists, arrays in ((whole, (hashes, np.full(hashes.shape, kind), np.tile(np.arange(hashes.shape[1]), (len(some), 1)))),
+                                      (walks, (keys, *(np.repeat(some[:, i], keys.shape[1]) for i in (0, 1))))):
+                    for parts, array in zip(lists, arrays):
+                        parts.append(array.ravel())
+        self.whole, self.walks = _Places(*whole), _Places(*walks)
 
     def _stretches(self, words: np.ndarray) -> np.ndarray:
-        out = np.zeros(max(len(words) - self.stretch + 1, 0), dtype=np.uint64)
+        """Hashes of the stretches that begin at each word, along the last axis."""
+        count = max(words.shape[-1] - self.stretch + 1, 0)
+        out = np.zeros((*words.shape[:-1], count), dtype=np.uint64)
         for j in range(self.stretch):
-            out = out * np.uint64(0x9E3779B97F4A7C15) + words[j:j + len(out)]
+            out = out * np.uint64(0x9E3779B97F4A7C15) + words[..., j:j + count]
         return mix(out)
 
     def _keys(self, windows: np.ndarray, edits: int) -> np.ndarray:
-        """For each window and table a hash of the words at the sampled steps of its walk."""
+        """For each window and table a hash of the table and of the words at the sampled steps of its walk."""
         sampled, salts = self._steps(windows.shape[1], edits)
-        keys = np.zeros((len(windows), salts.shape[1]), dtype=np.uint64)
+        keys = np.tile(salts[0], (len(windows), 1))
         for taken, word in zip(sampled, _walks(windows, salts)):
             if taken.any():
                 keys[:, taken] = mix(keys[:, taken] * np.uint64(31) + word[:, taken])
@@ -149,48 +197,42 @@ class ItemIndex:
     def _steps(self, length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Which tables sample which step of a walk, and each step's random bits."""
         if (length, edits) not in self.steps:
-            rng = np.random.default_rng(length)
-            sampled = np.zeros((2 * length, tables_for(length, edits, self.recall)), dtype=bool)
+            rng = np.random.default_rng((length, edits))
+            steps = walk_steps(length)
+            sampled = np.zeros((steps, tables_for(length, edits, self.recall)), dtype=bool)
             for table in range(sampled.shape[1]):
-                sampled[rng.choice(2 * length, min(SAMPLED, 2 * length), replace=False), table] = True
+                sampled[rng.choice(steps, min(SAMPLED, steps), replace=False), table] = True
             self.steps[length, edits] = sampled, rng.integers(1 << 62, size=sampled.shape, dtype=np.uint64)
         return self.steps[length, edits]
 
     def find(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """For each item that the text holds: distance, first word and words of its best window."""
         stretches = self._stretches(words)
-        if not len(self.known) or not len(stretches):
-            return {}
-        slot = np.minimum(np.searchsorted(self.known, stretches), len(self.known) - 1)
-        begins = defaultdict(set)
-        for i in np.flatnonzero(self.known[slot] == stretches).tolist():
-            for place, length, edits in self.places[slot[i]]:
-                begins[length, edits].add(i - place)
         met: dict[int, set[int]] = defaultdict(set)
-        for (length, edits), near in begins.items():
+        for kind, near in self.whole.begins(stretches, np.arange(len(stretches))):
+            length, edits = self.kinds[kind]
             near = _around(near, edits, len(words) - length + edits)
             padded = np.concatenate([words, np.zeros(length, dtype=np.uint64)])
             for part in np.array_split(near, len(near) * length // 20_000 + 1):
-                for at, keys in zip(part.tolist(), self._keys(padded[part[:, None] + np.arange(length)], edits).tolist()):
-                    for table, key in enumerate(keys):
-                        for k, begin in self.walks.get((length, edits, table, key), ()):
-                            met[k].add(at - begin)
+                keys = self._keys(padded[part[:, None] + np.arange(length)], edits)
+                for k, begins in self.walks.begins(keys.ravel(), np.repeat(part, keys.shape[1])):
+                    met[k].update(begins.tolist())
         found: dict[int, tuple[int, int, int]] = {}
         for k, near in met.items():
             item, sequence = self.items[k]
-            best = _best_window(sequence, words, near)
+            best = _best_window(sequence, words, np.array(sorted(near)))
             if best and (item not in found or best < found[item]):
                 found[item] = best
         return found
 
 
-def _around(places: set[int], reach: int, last: int) -> np.ndarray:
+def _around(places: np.ndarray, reach: int, last: int) -> np.ndarray:
     """All places from 0 to ``last`` that are at most ``reach`` from one of ``places``."""
-    near = np.unique((np.array(sorted(places))[:, None] + np.arange(-reach, reach + 1)).ravel())
+    near = np.unique((places[:, None] + np.arange(-reach, reach + 1)).ravel())
     return near[(near >= 0) & (near <= last)]
 
 
-def _best_window(item: np.ndarray, words: np.ndarray, near: set[int]) -> tuple[int, int, int] | None:
+def _best_window(item: np.ndarray, words: np.ndarray, near: np.ndarray) -> tuple[int, int, int] | None:
     """Distance, first word and words of the window closest to ``item`` that starts near one
     of the given places, if it is within the allowed edits."""
     length, slack = len(item), edits_allowed(len(item))
@@ -220,9 +262,10 @@ def find_items(documents: DataFrame, items: DataFrame, recall: float = RECALL) -
     """``doc_id, item_id, distance, first_word, n_words`` for every item of ``items``
     (``item_id, text``) that a text of ``documents`` holds.
 
-    Items are sent to the tasks in blocks of at most ``ITEM_BLOCK_BYTES``, one scan of the
-    documents for each block, so a benchmark of any size fits."""
+    Items are sent to the tasks in blocks of about ``ITEM_BLOCK_BYTES``, one scan of the
+    documents for each block. Only one block is held at a time, so a benchmark of any size fits."""
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     items = items.select("item_id", "text").filter("item_id is not null and text is not null").dropDuplicates()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // ITEM_BLOCK_BYTES + 1
@@ -231,7 +274,11 @@ def find_items(documents: DataFrame, items: DataFrame, recall: float = RECALL) -
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], recall))
-        results.append(map_arrow(documents.select("doc_id", "text"), _finder(shared), added, keep=["doc_id"]))
+        found = map_arrow(documents.select("doc_id", "text"), _finder(shared), added, keep=["doc_id"])
+        if blocks > 1:
+            found = found.checkpoint()
+            shared.destroy()
+        results.append(found)
     union = results[0]
     for more in results[1:]:
         union = union.unionByName(more)

@@ -1,11 +1,13 @@
 """All items and texts here are made up for the tests."""
 
+import pickle
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthbook.llm import decontaminate
 from hearthbook.llm.decontaminate import ItemIndex, edit_distance, edits_allowed, find_items
 from hearthbook.llm.shingles import text_slices, word_hashes, word_spans
 
@@ -71,3 +73,18 @@ def test_odd_rows(spark, texts):
     rows = texts([(1, None), (2, ""), (3, "a c b"), (4, "x a  B x"), (4, "x a  B x"), (5, "q " * 100_000 + "same")])
     assert sorted((r.doc_id, r.item_id, r.distance) for r in find_items(rows, items).collect()) == [(4, 1, 0), (5, 4, 0)]
     assert find_items(texts([]), items).count() == find_items(rows, items.limit(0)).count() == 0
+
+
+def test_index_stays_small():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(20_000):05d}" for _ in range(rng.randint(14, 59))) for _ in range(1000)]
+    index = ItemIndex(list(range(1000)), texts)
+    assert len(pickle.dumps(index)) < 10 * sum(map(len, texts))
+
+
+def test_items_in_several_blocks(spark, texts, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEM_BLOCK_BYTES", 100)
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(20))) for i in range(12)]
+    rows = texts([(i, f"before {text} after") for i, text in items] + [(99, "nothing of the kind")])
+    found = find_items(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(i, i, 0) for i in range(12)]
