@@ -20,6 +20,10 @@ from hearthbook.streaming.ordered import OrderedRequestStream
 
 AS_OF = "2025-09-01 12:00:00"
 
+# A micro-batch takes in files up to this size in all. Every batch reads the stored tables, so
+# batches follow the amount of data, not the number of files it arrives in.
+BATCH_BYTES = 1 << 30
+
 
 def table_glob(path: str, name: str) -> str:
     """A glob matching the table's Parquet file or folder, usable as a stream source."""
@@ -27,7 +31,7 @@ def table_glob(path: str, name: str) -> str:
 
 
 def request_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.readStream.schema(SPECS[name].schema).option("maxFilesPerTrigger", 1).parquet(source)
+    return spark.readStream.schema(SPECS[name].schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
 def _run(spark, runner: OrderedRequestStream, source_df: DataFrame, state_root: str, finish: bool) -> DataFrame:
@@ -112,15 +116,15 @@ def htl_audit_stream(spark: SparkSession, path: str, as_of: str = AS_OF, actor:
 def svc_member_value_incremental(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
                                  state_root: str | None = None) -> DataFrame:
     """The member value table maintained from streams of bookings and items."""
-    from hearthbook.streaming.incremental import (IncrementalView, member_value_initial, member_value_update,
-                                                  unified_stream)
+    from hearthbook.streaming.incremental import (BOOKING_INPUT, ITEM_INPUT, IncrementalView, changed_member_values,
+                                                  member_value_initial, take_bookings_and_items, unified_stream)
 
     members = read_table(spark, path, "svc_members")
     sources = sources or {"bookings": table_glob(path, "svc_bookings"), "items": table_glob(path, "svc_booking_items")}
     state_root = state_root or new_run_dir(spark, "svc-member-value")
-    stream = unified_stream({"bookings": request_stream(spark, sources["bookings"], "svc_bookings"),
-                             "items": request_stream(spark, sources["items"], "svc_booking_items")})
-    view = IncrementalView(spark, state_root, member_value_initial(spark, members), member_value_update(members))
+    stream = unified_stream({"bookings": request_stream(spark, sources["bookings"], "svc_bookings").select(*BOOKING_INPUT),
+                             "items": request_stream(spark, sources["items"], "svc_booking_items").select(*ITEM_INPUT)})
+    view = IncrementalView(spark, state_root, member_value_initial(members), take_bookings_and_items, changed_member_values(members))
     view.run(stream, f"{state_root}/_source")
     return view.table()
 
@@ -128,14 +132,14 @@ def svc_member_value_incremental(spark: SparkSession, path: str, sources: dict[s
 def htl_member_ltv_incremental(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
                                state_root: str | None = None) -> DataFrame:
     """Guest lifetime value maintained from streams of stays and payments."""
-    from hearthbook.streaming.incremental import (IncrementalView, member_ltv_initial, member_ltv_update,
-                                                  unified_stream, with_arrival)
+    from hearthbook.streaming.incremental import (PAYMENT_INPUT, STAY_INPUT, IncrementalView, changed_member_ltv,
+                                                  member_ltv_initial, take_stays_and_payments, unified_stream, with_arrival)
 
     members = read_table(spark, path, "htl_members")
     sources = sources or {"bookings": table_glob(path, "htl_bookings"), "payments": table_glob(path, "htl_payments")}
     state_root = state_root or new_run_dir(spark, "htl-member-ltv")
-    stream = unified_stream({"bookings": with_arrival(request_stream(spark, sources["bookings"], "htl_bookings")),
-                             "payments": request_stream(spark, sources["payments"], "htl_payments")})
-    view = IncrementalView(spark, state_root, member_ltv_initial(spark, members), member_ltv_update(members))
+    stays = with_arrival(request_stream(spark, sources["bookings"], "htl_bookings")).select(*STAY_INPUT, "_arrival")
+    stream = unified_stream({"bookings": stays, "payments": request_stream(spark, sources["payments"], "htl_payments").select(*PAYMENT_INPUT)})
+    view = IncrementalView(spark, state_root, member_ltv_initial(members), take_stays_and_payments, changed_member_ltv(members))
     view.run(stream, f"{state_root}/_source")
     return view.table()

@@ -1,9 +1,10 @@
 """Views kept current from streams of their source tables.
 
-Each micro-batch updates small per-key state (one row per booking) and
-recomputes only the members whose inputs changed, then upserts those rows into
-the maintained table. State lives in :class:`VersionedState`, so a restart
-resumes from the last committed batch and a replayed batch is skipped.
+Each micro-batch appends the rows it has not seen before to logs, recomputes only
+the members whose inputs changed, and upserts those rows into the maintained
+table. A batch therefore writes what arrived and the members' rows, never the
+whole history again. Logs live in :class:`VersionedState`, so a restart resumes
+from the last committed batch and a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -18,37 +19,51 @@ from hearthbook.functions.money import AMOUNT_SUM_TYPE, LINE_TYPE, line_value, v
 from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.streaming.state import VersionedState
 
-Update = Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]]
+Tables = dict[str, DataFrame]
+# take(arrived rows, logs so far) -> the rows to append to each log
+Take = Callable[[DataFrame, Tables], Tables]
+# changed(whole logs, rows just appended) -> output rows of all members these rows can
+# change; None stands for appended rows that are the whole logs
+Changed = Callable[[Tables, Tables | None], DataFrame]
+
+OUTPUT = "output"
 
 
 class IncrementalView:
-    def __init__(self, spark: SparkSession, state_root: str, initial_state: dict[str, DataFrame], update: Update):
+    def __init__(self, spark: SparkSession, state_root: str, initial_output: DataFrame, take: Take, changed: Changed):
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.store = VersionedState(spark, state_root)
-        self.initial_state = initial_state
-        self.update = update
-
-    def _state(self) -> tuple[int | None, dict[str, DataFrame]]:
-        batch, folder = self.store.latest()
-        if folder is None:
-            return None, self.initial_state
-        return batch, {name: self.store.table(folder, name) for name in self.initial_state}
+        self.initial_output = initial_output
+        self.take = take
+        self.changed = changed
 
     def _step(self, batch_id: int, arrived: DataFrame) -> None:
-        last, state = self._state()
-        if last is not None and last >= batch_id:
-            return
-        new_state = self.update(state, arrived.checkpoint(eager=True))
-        self.store.commit(batch_id, new_state)
+        versions = self.store.versions()
+        logs: Tables = {}
+        output = self.initial_output
+        if versions:
+            last, folder, names = versions[-1]
+            if last >= batch_id:
+                return
+            logs = {name: self.spark.read.parquet(*(f"{f}/{name}" for _, f, _ in versions)) for name in names if name != OUTPUT}
+            output = self.store.table(folder, OUTPUT)
+        target = self.store.new_folder(batch_id)
+        new = {name: self.store.write(target, name, rows.withColumn("_batch", F.lit(batch_id).cast("long")))
+               for name, rows in self.take(arrived, logs).items()}
+        whole = {name: logs[name].unionByName(rows) for name, rows in new.items()} if logs else new
+        changed = self.changed(whole, new if logs else None).checkpoint()
+        self.store.write(target, OUTPUT, _upsert(output, changed, "member_id"))
+        self.store.mark(target, batch_id, [*new, OUTPUT])
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
         query = (source.writeStream.foreachBatch(lambda df, bid: self._step(int(bid), df))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def table(self, name: str = "output") -> DataFrame:
-        return self._state()[1][name]
+    def table(self) -> DataFrame:
+        _, folder = self.store.latest()
+        return self.initial_output if folder is None else self.store.table(folder, OUTPUT)
 
 
 def with_arrival(stream: DataFrame) -> DataFrame:
@@ -72,94 +87,93 @@ def _upsert(output: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     return output.join(changed.select(key), key, "left_anti").unionByName(changed)
 
 
+def _unseen(rows: DataFrame, key: str, log: DataFrame | None) -> DataFrame:
+    """One row per key that the log does not hold yet."""
+    rows = rows.dropDuplicates([key])
+    return rows if log is None else rows.join(log.select(key), key, "left_anti")
+
+
+def _members_of(stored: DataFrame, new: Tables) -> DataFrame:
+    """Members with a booking in ``stored`` that any of the new rows refers to."""
+    touched = reduce(DataFrame.unionByName, [rows.select("booking_id") for rows in new.values()])
+    return stored.join(touched, "booking_id", "left_semi").select("member_id").distinct()
+
+
 # ---------------------------------------------------------------- service member value
 
-def member_value_update(members: DataFrame) -> Update:
-    """State: ``bookings`` (one row per booking), ``totals`` (line sums per booking),
-    ``items`` (ids seen) and ``output`` (the member value table)."""
-
-    def update(state: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
-        new_b = (batch.filter(F.col("_kind") == "bookings").select("booking_id", "member_id", "end_time")
-                 .dropDuplicates(["booking_id"]).join(state["bookings"].select("booking_id"), "booking_id", "left_anti"))
-        new_i = (batch.filter(F.col("_kind") == "items")
-                 .select("booking_item_id", "booking_id", "quantity", "unit_price", "discount_pct")
-                 .dropDuplicates(["booking_item_id"]).join(state["items"], "booking_item_id", "left_anti"))
-        bookings = state["bookings"].unionByName(new_b).checkpoint()
-        added = new_i.groupBy("booking_id").agg(F.sum(line_value()).alias("total"), F.count(F.lit(1)).alias("n"))
-        totals = (state["totals"].unionByName(added).groupBy("booking_id")
-                  .agg(F.sum("total").cast(LINE_TYPE).alias("total"), F.sum("n").cast("long").alias("n"))).checkpoint()
-        touched = new_b.select("booking_id").unionByName(new_i.select("booking_id")).distinct()
-        affected = bookings.join(touched, "booking_id", "left_semi").select("member_id").distinct()
-        per_member = (bookings.join(affected, "member_id", "left_semi").join(totals, "booking_id", "left")
-                      .groupBy("member_id")
+BOOKING_INPUT = ["booking_id", "member_id", "end_time"]
+ITEM_INPUT = ["booking_item_id", "booking_id", "quantity", "unit_price", "discount_pct"]
+
+
+def take_bookings_and_items(arrived: DataFrame, logs: Tables) -> Tables:
+    bookings = arrived.filter(F.col("_kind") == "bookings").select(*BOOKING_INPUT)
+    items = arrived.filter(F.col("_kind") == "items").select("booking_item_id", "booking_id", line_value().alias("value"))
+    return {"booking_log": _unseen(bookings, "booking_id", logs.get("booking_log")),
+            "item_log": _unseen(items, "booking_item_id", logs.get("item_log"))}
+
+
+def changed_member_values(members: DataFrame) -> Changed:
+    def changed(logs: Tables, new: Tables | None) -> DataFrame:
+        bookings = logs["booking_log"]
+        if new is not None:
+            bookings = bookings.join(_members_of(bookings, new), "member_id", "left_semi")
+        totals = logs["item_log"].groupBy("booking_id").agg(F.sum("value").alias("total"))
+        per_member = (bookings.join(totals, "booking_id", "left").groupBy("member_id")
                       .agg(F.coalesce(F.sum("total"), F.lit(0)).cast(LINE_TYPE).alias("lifetime_spend"),
                            F.max("end_time").alias("last_booking_at"),
                            F.count(F.lit(1)).alias("total_bookings")))
-        changed = (members.select("member_id").join(per_member, "member_id")
-                   .withColumn("value_segment", value_segment("lifetime_spend")))
-        return {"bookings": bookings, "totals": totals,
-                "items": state["items"].unionByName(new_i.select("booking_item_id")),
-                "output": _upsert(state["output"], changed, "member_id").checkpoint()}
+        return (members.select("member_id").join(per_member, "member_id")
+                .withColumn("value_segment", value_segment("lifetime_spend")))
 
-    return update
+    return changed
 
 
-def member_value_initial(spark: SparkSession, members: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "bookings": spark.createDataFrame([], "booking_id long, member_id long, end_time timestamp_ntz"),
-        "totals": spark.createDataFrame([], f"booking_id long, total {LINE_TYPE}, n long"),
-        "items": spark.createDataFrame([], "booking_item_id long"),
-        "output": members.select("member_id", F.lit(0).cast(LINE_TYPE).alias("lifetime_spend"),
-                                 F.lit(None).cast("timestamp_ntz").alias("last_booking_at"),
-                                 F.lit(0).cast("long").alias("total_bookings"), F.lit("New").alias("value_segment")),
-    }
+def member_value_initial(members: DataFrame) -> DataFrame:
+    return members.select("member_id", F.lit(0).cast(LINE_TYPE).alias("lifetime_spend"),
+                          F.lit(None).cast("timestamp_ntz").alias("last_booking_at"),
+                          F.lit(0).cast("long").alias("total_bookings"), F.lit("New").alias("value_segment"))
 
 
 # ---------------------------------------------------------------- hotel guest lifetime value
 
-def member_ltv_update(members: DataFrame) -> Update:
-    """State: ``stays`` (latest row per stay), ``paid`` (sum per stay), ``payments``
-    (ids seen) and ``output``. A stay that arrives again replaces the earlier row,
-    so a later cancellation removes its payments from revenue."""
-
-    def update(state: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
-        arrived = (batch.filter(F.col("_kind") == "bookings").groupBy("booking_id")
-                   .agg(F.max_by(F.struct("member_id", "status", "start_date"), "_arrival").alias("last"))
-                   .select("booking_id", "last.*"))
-        new_p = (batch.filter(F.col("_kind") == "payments").select("payment_id", "booking_id", "amount")
-                 .dropDuplicates(["payment_id"]).join(state["payments"], "payment_id", "left_anti"))
-        old = state["stays"]
-        stays = old.join(arrived.select("booking_id"), "booking_id", "left_anti").unionByName(arrived).checkpoint()
-        added = new_p.groupBy("booking_id").agg(F.sum(F.coalesce("amount", F.lit(0))).alias("paid"))
-        paid = (state["paid"].unionByName(added).groupBy("booking_id")
-                .agg(F.sum("paid").cast(AMOUNT_SUM_TYPE).alias("paid"))).checkpoint()
-        touched = arrived.select("booking_id").unionByName(new_p.select("booking_id")).distinct()
-        affected = (old.join(touched, "booking_id", "left_semi").select("member_id")
-                    .unionByName(stays.join(touched, "booking_id", "left_semi").select("member_id")).distinct())
+STAY_INPUT = ["booking_id", "member_id", "status", "start_date"]
+PAYMENT_INPUT = ["payment_id", "booking_id", "amount"]
+
+
+def take_stays_and_payments(arrived: DataFrame, logs: Tables) -> Tables:
+    """A stay that arrives again is logged again; the row that arrived last counts."""
+    stays = (arrived.filter(F.col("_kind") == "bookings").groupBy("booking_id")
+             .agg(F.max_by(F.struct(*STAY_INPUT[1:]), "_arrival").alias("last")).select("booking_id", "last.*"))
+    payments = arrived.filter(F.col("_kind") == "payments").select(*PAYMENT_INPUT)
+    return {"stay_log": stays, "payment_log": _unseen(payments, "payment_id", logs.get("payment_log"))}
+
+
+def changed_member_ltv(members: DataFrame) -> Changed:
+    """A stay's newest row replaces the earlier ones, so a later cancellation removes its
+    payments from revenue, and a guest who loses a stay to another is recomputed too."""
+
+    def changed(logs: Tables, new: Tables | None) -> DataFrame:
+        stays = logs["stay_log"]
+        affected = None
+        if new is not None:
+            affected = _members_of(stays, new)
+            stays = (stays.groupBy("booking_id").agg(F.max_by(F.struct(*STAY_INPUT[1:]), "_batch").alias("last"))
+                     .select("booking_id", "last.*").join(affected, "member_id", "left_semi"))
+        paid = logs["payment_log"].groupBy("booking_id").agg(F.sum("amount").alias("paid"))
         earns = F.col("status").isNotNull() & (F.col("status") != "CANCELLED")
-        per_member = (stays.join(affected, "member_id", "left_semi").join(paid, "booking_id", "left")
-                      .groupBy("member_id")
-                      .agg(F.count(F.lit(1)).alias("total_bookings"),
-                           F.coalesce(F.sum(F.when(earns, F.col("paid"))), F.lit(0)).cast(AMOUNT_SUM_TYPE)
-                           .alias("total_revenue"),
+        per_member = (stays.join(paid, "booking_id", "left").groupBy("member_id")
+                      .agg(F.count(F.lit(1)).alias("total_bookings"), F.sum(F.when(earns, F.col("paid"))).alias("total_revenue"),
                            F.max("start_date").alias("last_booking_date")))
-        gone = affected.join(per_member.select("member_id"), "member_id", "left_anti").select(
-            "member_id", F.lit(0).cast("long").alias("total_bookings"),
-            F.lit(0).cast(AMOUNT_SUM_TYPE).alias("total_revenue"), F.lit(None).cast("timestamp_ntz").alias("last_booking_date"))
-        changed = members.select("member_id").join(per_member.unionByName(gone), "member_id")
-        return {"stays": stays, "paid": paid,
-                "payments": state["payments"].unionByName(new_p.select("payment_id")),
-                "output": _upsert(state["output"], changed, "member_id").checkpoint()}
-
-    return update
-
-
-def member_ltv_initial(spark: SparkSession, members: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "stays": spark.createDataFrame([], "booking_id long, member_id long, status string, start_date timestamp_ntz"),
-        "paid": spark.createDataFrame([], f"booking_id long, paid {AMOUNT_SUM_TYPE}"),
-        "payments": spark.createDataFrame([], "payment_id long"),
-        "output": members.select("member_id", F.lit(0).cast("long").alias("total_bookings"),
-                                 F.lit(0).cast(AMOUNT_SUM_TYPE).alias("total_revenue"),
-                                 F.lit(None).cast("timestamp_ntz").alias("last_booking_date")),
-    }
+        if affected is not None:
+            per_member = affected.join(per_member, "member_id", "left")
+        return members.select("member_id").join(per_member, "member_id").select(
+            "member_id", F.coalesce("total_bookings", F.lit(0)).cast("long").alias("total_bookings"),
+            F.coalesce("total_revenue", F.lit(0)).cast(AMOUNT_SUM_TYPE).alias("total_revenue"), "last_booking_date")
+
+    return changed
+
+
+def member_ltv_initial(members: DataFrame) -> DataFrame:
+    return members.select("member_id", F.lit(0).cast("long").alias("total_bookings"),
+                          F.lit(0).cast(AMOUNT_SUM_TYPE).alias("total_revenue"),
+                          F.lit(None).cast("timestamp_ntz").alias("last_booking_date"))

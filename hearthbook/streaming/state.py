@@ -9,6 +9,7 @@ committed is skipped, so outcomes are neither lost nor repeated.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +47,23 @@ class VersionedState:
         """Folders of an append-only table across all committed versions."""
         return [f"{folder}/{name}" for _, folder, tables in self.versions() if name in tables]
 
+    def new_folder(self, batch_id: int) -> str:
+        """A folder for the next version, which counts only once it is marked."""
+        return f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of a version and return it as stored."""
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def mark(self, folder: str, batch_id: int, names: Iterable[str]) -> None:
+        """Commit a version whose tables are all written."""
+        self.spark.createDataFrame([(batch_id, ",".join(names))], _MARK_SCHEMA).coalesce(1) \
+            .write.mode("errorifexists").json(f"{folder}/{_MARK}")
+
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> str:
-        folder = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        folder = self.new_folder(batch_id)
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        self.spark.createDataFrame([(batch_id, ",".join(tables))], _MARK_SCHEMA).coalesce(1) \
-            .write.mode("errorifexists").json(f"{folder}/{_MARK}")
+            self.write(folder, name, df)
+        self.mark(folder, batch_id, tables)
         return folder

@@ -173,3 +173,17 @@ def test_more_streams_restart_equal_batch(spark, odd, tmp_path, kind):
         assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, batch.filter(F.col("action") != "INSERT")
                                                                  .select("request_seq", "booking_id").collect()))
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_small_files_share_a_batch_and_batches_store_only_what_arrived(spark, odd, tmp_path):
+    bookings = read_table(spark, odd, "svc_bookings").dropDuplicates(["booking_id"])
+    early = F.col("booking_id") % 10 != 0
+    inbox, state = str(tmp_path / "in"), str(tmp_path / "state")
+    sources = {"bookings": f"{inbox}/*/*.parquet", "items": streams.table_glob(odd, "svc_booking_items")}
+    for part, rows in (("a", bookings.filter(early).repartition(5)), ("b", bookings.filter(~early).repartition(2))):
+        rows.write.parquet(f"{inbox}/{part}")
+        streams.svc_member_value_incremental(spark, odd, sources, state)
+    folders = sorted(str(f) for f in (tmp_path / "state").glob("v*"))
+    assert len(folders) == 2
+    stored = [spark.read.parquet(f"{f}/booking_log").count() for f in folders]
+    assert stored == [bookings.filter(early).count(), bookings.filter(~early).count()]
