@@ -187,3 +187,11 @@ def test_small_files_share_a_batch_and_batches_store_only_what_arrived(spark, od
     assert len(folders) == 2
     stored = [spark.read.parquet(f"{f}/booking_log").count() for f in folders]
     assert stored == [bookings.filter(early).count(), bookings.filter(~early).count()]
+
+
+def test_stays_and_payments_in_many_small_files_take_one_batch(spark, odd, tmp_path):
+    for name in ("htl_bookings", "htl_payments"):
+        read_table(spark, odd, name).repartition(6).write.parquet(str(tmp_path / name))
+    sources = {"bookings": f"{tmp_path}/htl_bookings/*.parquet", "payments": f"{tmp_path}/htl_payments/*.parquet"}
+    streams.htl_member_ltv_incremental(spark, odd, sources, str(tmp_path / "state"))
+    assert len(list((tmp_path / "state").glob("v*"))) == 1
