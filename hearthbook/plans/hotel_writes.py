@@ -148,7 +148,7 @@ def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataF
     ud = updates_and_deletes(reqs, rooms, state)
     creates = _change_rules(rooms, reqs.filter(F.col("action") == "CREATE"))
     ok = creates.filter(F.col("_msg").isNull()).select("request_seq")
-    start = start_id if start_id is not None else id_floor((state, "booking_id"), (payments, "payment_id"))
+    start = start_id if start_id is not None else id_floor((bookings, "booking_id"), (payments, "payment_id"))
     new_ids = global_rank(ok, [F.col("request_seq").asc()], "_new_id", start=start)
     creates = (creates.join(new_ids, "request_seq", "left")
                .withColumn("booking_id", F.col("_new_id")))
@@ -163,16 +163,15 @@ def apply_booking_changes(requests: DataFrame, rooms: DataFrame, bookings: DataF
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The stays after applying a change set: per stay, the last applied change's
-    after image (a delete removes it); untouched stays are kept."""
+    after image (a delete removes it); untouched stays are kept. One join decides all
+    stays, so the table is read once and every task gets a like share of it."""
     last = (changes.filter("applied").select("request_seq", F.coalesce("after.booking_id", "before.booking_id")
                                             .alias("booking_id"), "after")
             .groupBy("booking_id").agg(F.max_by(F.struct(F.col("after").alias("row")), "request_seq").alias("_last")))
-    merged = state.join(last, "booking_id", "left")
     touched = F.col("_last").isNotNull()
-    kept = merged.filter(~touched).select(*BOOKING_COLUMNS)
-    changed = merged.filter(touched & F.col("_last.row").isNotNull()).select("_last.row.*")
-    created = last.join(state.select("booking_id"), "booking_id", "left_anti").filter(F.col("_last.row").isNotNull())
-    return kept.unionByName(changed).unionByName(created.select("_last.row.*"))
+    merged = state.join(last, "booking_id", "full_outer").filter(~touched | F.col("_last.row").isNotNull())
+    return merged.select("booking_id", *[F.when(touched, F.col(f"_last.row.{c}")).otherwise(F.col(c)).alias(c)
+                                         for c in BOOKING_COLUMNS[1:]])
 
 
 def audit_rows(changes: DataFrame, start_id: int, as_of: str | dt.datetime = DEFAULT_AS_OF,

@@ -5,6 +5,7 @@ import pytest
 
 from hearthbook.jobs import hotel, quality, service
 from hearthbook.operators.intervals import within_reach
+from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
 from hearthbook.sources.tables import read_table
 
@@ -50,3 +51,22 @@ def test_range_of_a_feed_reaches_the_scan(spark, odd):
     rows = bookings.select("start_time", "end_time").collect()
     assert near.count() == sum(r[0] is not None and r[1] is not None and r[0] < high and r[1] > low for r in rows)
     assert within_reach(bookings, "start_time", "end_time", feed.limit(0), "start_time", "end_time").count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_are_applied_in_one_pass_over_the_stays(spark, odd):
+    """One branch for each kind of change would put the ids of all stays into few tasks."""
+    reqs, rooms, bookings, payments = (read_table(spark, odd, f"htl_{t}") for t in ("booking_requests", "rooms", "bookings", "payments"))
+    changes, new = hw.apply_booking_changes(reqs, rooms, bookings, payments)
+    assert _plan(new).count("FileScan parquet") == 1
+    # A change set that creates, alters and deletes, against the same done by hand.
+    rows = {r.booking_id: r for r in bookings.collect()}
+    for c in sorted(changes.filter("applied").collect(), key=lambda c: c.request_seq):
+        rows.pop(c.booking_id, None)
+        if c.after is not None:
+            rows[c.booking_id] = c.after
+    assert {c.action for c in changes.filter("applied").collect()} == {"CREATE", "UPDATE", "DELETE"}
+    assert sorted(map(repr, map(tuple, new.collect()))) == sorted(repr(tuple(r)) for r in rows.values())
