@@ -96,9 +96,7 @@ def htl_audit_stream(spark: SparkSession, path: str, as_of: str = AS_OF, actor:
     def decide(state, todo):
         floor = hw.id_floor((state["bookings"], "booking_id"), (payments, "payment_id"), (state["counter"], "next_id"))
         changes, bookings = hw.apply_booking_changes(todo, rooms, state["bookings"], payments, as_of, start_id=floor)
-        changes = changes.checkpoint()
-        bookings = bookings.checkpoint()
-        floor = hw.id_floor((bookings, "booking_id"), (payments, "payment_id"), (state["counter"], "next_id"))
+        floor = max(floor, hw.id_floor((changes.filter("applied"), "booking_id")))
         audit = hw.audit_rows(changes, floor, as_of, actor).checkpoint()
         top = audit.agg(F.max("audit_id")).first()[0]
         counter = spark.createDataFrame([(int(top if top is not None else floor - 1) + 1,)], "next_id long")
