@@ -229,7 +229,7 @@ def htl_audit_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, actor
     earlier, free = _trail(spark, state or path)
     changes, new_bookings = hw.apply_booking_changes(reqs, rooms, bookings, payments, as_of)
     changes = changes.checkpoint()
-    start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id")))
+    start = max(free, hw.id_floor((bookings, "booking_id"), (changes.filter("applied"), "booking_id"), (payments, "payment_id")))
     audit = hw.audit_rows(changes, start, as_of, actor).checkpoint()
     whole = audit if earlier is None else earlier.unionByName(audit)
     _publish(spark, out, "htl_audit", {"htl_bookings": new_bookings, "htl_rooms": rooms, "htl_payments": payments, "bookings_audit": whole},
