@@ -269,7 +269,7 @@ def _hotel_cycle(spark: SparkSession, state: str, feeds: dict[str, DataFrame], a
     outcomes = outcomes.checkpoint()
     all_changes = changes.unionByName(created)
     new_bookings = hw.apply_changes(stored, all_changes).checkpoint()
-    audit_start = max(free, hw.id_floor((bookings, "booking_id"), (new_bookings, "booking_id"), (payments, "payment_id"), (created, "booking_id")))
+    audit_start = max(free, hw.id_floor((bookings, "booking_id"), (created, "booking_id"), (payments, "payment_id")))
     audit = hw.audit_rows(all_changes, audit_start, as_of, actor).checkpoint()
     pay_start = max(audit_start, hw.id_floor((audit, "audit_id")))
     pay_outcomes, new_payments = hw.add_payments(new_bookings, payments, pay_reqs, as_of, start_id=pay_start)
