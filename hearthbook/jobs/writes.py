@@ -244,7 +244,7 @@ def htl_create_bookings(spark: SparkSession, path: str, as_of: str = AS_OF, out:
     outcomes, created = outcomes.checkpoint(), created.checkpoint()
     state = bookings.dropDuplicates(["booking_id"])
     new_bookings = hw.apply_changes(state, created)
-    start = hw.id_floor((new_bookings, "booking_id"), (payments, "payment_id"))
+    start = hw.id_floor((bookings, "booking_id"), (created, "booking_id"), (payments, "payment_id"))
     audit = hw.audit_rows(created, start, as_of)
     snap = _publish(spark, out, "htl_create", {"htl_bookings": new_bookings, "outcomes": outcomes,
                                                "rejects": _rejects(outcomes), "bookings_audit": audit})
