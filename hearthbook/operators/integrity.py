@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.operators.dedupe import distinct_rows
 from hearthbook.sources.schemas import TableSpec
 
 
@@ -71,12 +72,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def protecting_children(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str,
-                        parent_column: str) -> DataFrame:
+def protected_parents(references: list[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
     """Parents that cannot be deleted while children refer to them: ``parent_table,
-    parent_id, child_table, children`` (distinct child rows per parent). The count is
-    combined map-side, so a parent with very many children stays cheap."""
-    per_parent = (child.distinct().filter(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("parent_id")).agg(F.count(F.lit(1)).alias("children")))
-    return (per_parent.join(parent.select(F.col(parent_column).alias("parent_id")), "parent_id", "left_semi")
-            .select(F.lit(parent_table).alias("parent_table"), "parent_id", F.lit(child_table).alias("child_table"), "children"))
+    parent_id, child_table, children`` (distinct child rows per parent), for references
+    given as ``(child table, its rows, column, parent table, its rows, parent column)``.
+
+    Parents count as 0 and children as 1 in one aggregate over all references. It is combined
+    map-side, so a parent with very many children stays cheap, and its rows are dealt evenly.
+    """
+    ends = []
+    for i, (_, child, column, _, parent, parent_column) in enumerate(references):
+        children = distinct_rows(child.filter(F.col(column).isNotNull()), [column])
+        ends += [rows.select(F.lit(i).alias("_reference"), F.col(c).alias("parent_id"), F.lit(n).cast("long").alias("_child"))
+                 for rows, c, n in ((children, column, 1), (parent, parent_column, 0))]
+    counted = (union_all(ends).groupBy("_reference", "parent_id").agg(F.sum("_child").alias("children"), F.min("_child").alias("_least"))
+               .filter((F.col("children") > 0) & (F.col("_least") == 0)))
+    child_name, parent_name = (F.array(*[F.lit(r[k]) for r in references])[F.col("_reference")] for k in (0, 3))
+    return counted.select(parent_name.alias("parent_table"), "parent_id", child_name.alias("child_table"), "children")

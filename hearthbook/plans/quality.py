@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, protecting_children,
+from hearthbook.operators.dedupe import distinct_rows
+from hearthbook.operators.integrity import (broken_rules, duplicate_key_values, missing_references, protected_parents,
                                             row_violations, union_all)
 from hearthbook.session import ensure_checkpoint_dir
 from hearthbook.sources.schemas import MODELS, TableSpec
@@ -34,7 +35,7 @@ def all_duplicate_keys(tables: dict[str, DataFrame], model: str) -> DataFrame:
     (including keys compared trimmed and lower-cased, such as member emails)."""
     frames = []
     for spec in MODELS[model]:
-        rows = tables[spec.name].distinct()
+        rows = distinct_rows(tables[spec.name], [*spec.unique, *spec.normalized_unique])
         for name, expr in _unique_keys(spec):
             frames.append(duplicate_key_values(rows, spec.name, name, expr))
     return union_all(frames)
@@ -53,11 +54,8 @@ def all_orphans(tables: dict[str, DataFrame], model: str) -> DataFrame:
 def all_protected_parents(tables: dict[str, DataFrame], model: str) -> DataFrame:
     """Per declared reference, the parents that existing children protect from
     deletion, with the number of distinct children."""
-    frames = []
-    for spec in MODELS[model]:
-        for column, parent, parent_column, _ in spec.references:
-            frames.append(protecting_children(tables[spec.name], spec.name, column, tables[parent], parent, parent_column))
-    return union_all(frames)
+    return protected_parents([(spec.name, tables[spec.name], column, parent, tables[parent], parent_column)
+                              for spec in MODELS[model] for column, parent, parent_column, _ in spec.references])
 
 
 def flag_rows(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:

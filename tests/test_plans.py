@@ -3,7 +3,10 @@ do not depend on how many partitions a shuffle uses."""
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from hearthbook.jobs import hotel, quality, service
+from hearthbook.operators.dedupe import distinct_rows
 from hearthbook.operators.intervals import within_reach
 from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
@@ -70,3 +73,15 @@ def test_changes_are_applied_in_one_pass_over_the_stays(spark, odd):
             rows[c.booking_id] = c.after
     assert {c.action for c in changes.filter("applied").collect()} == {"CREATE", "UPDATE", "DELETE"}
     assert sorted(map(repr, map(tuple, new.collect()))) == sorted(repr(tuple(r)) for r in rows.values())
+
+
+def test_protected_parents_are_counted_without_joins(spark, odd):
+    assert "Join" not in _plan(quality.protected_parents(spark, odd))
+
+
+def test_distinct_rows_tell_null_columns_apart(spark):
+    rows = [(1, None, "x", 2), (1, "x", None, 2), (1, "x", None, 2), (1, "", None, 2), (1, None, None, 2), (None, "x", None, 2), (2, "x", None, None)]
+    df = spark.createDataFrame(rows, "k long, a string, b string, n int")
+    got = distinct_rows(df, ["k"])
+    assert got.columns == ["k"]
+    assert sorted(got.groupBy("k").count().collect(), key=str) == sorted(df.distinct().groupBy("k").agg(F.count(F.lit(1))).collect(), key=str)
