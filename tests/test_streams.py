@@ -198,7 +198,7 @@ def test_stays_and_payments_in_many_small_files_take_one_batch(spark, odd, tmp_p
 
 
 @pytest.mark.parametrize("job, name", [
-    (streams.htl_payment_stream, "htl_payment_requests"), (streams.svc_member_request_stream, "svc_member_requests")])
+    (streams.htl_payment_stream, "htl_payment_requests"), (streams.svc_member_request_stream, "svc_member_requests"), (streams.svc_booking_request_stream, "svc_booking_requests")])
 def test_a_feed_in_many_small_files_is_decided_at_once(spark, sf0001, tmp_path, job, name):
     read_table(spark, sf0001, name).repartition(6).write.parquet(str(tmp_path / "in"))
     job(spark, sf0001, source=f"{tmp_path}/in/*.parquet", state_root=str(tmp_path / "state"))
