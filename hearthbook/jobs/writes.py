@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs.quality import id_counters
+from hearthbook.operators.dedupe import distinct_by_key
 from hearthbook.operators.integrity import union_all
+from hearthbook.operators.touched import split_touched
 from hearthbook.plans import hotel_writes as hw
 from hearthbook.plans import service_writes as sw
 from hearthbook.plans.merging import merge_duplicate_members
 from hearthbook.plans.rehousing import rehouse_double_bookings
-from hearthbook.session import output_root
+from hearthbook.session import ensure_checkpoint_dir, output_root
 from hearthbook.sources.schemas import HOTEL_REQUESTS, SERVICE_REQUESTS
 from hearthbook.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, committed, manifest, publish
 from hearthbook.sources.tables import read_table
@@ -98,29 +100,39 @@ def svc_member_overlap_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _service_cycle(spark: SparkSession, state: str, feeds: dict[str, DataFrame], as_of: str, out: str | None,
-                   start_ids: dict[str, int] | None = None) -> tuple[str, dict[str, DataFrame]]:
+                   start_ids: dict[str, int] | None = None, repeated: bool = True) -> tuple[str, dict[str, DataFrame]]:
     """One write cycle on the tables under ``state``. Returns the published snapshot and the
-    outcomes of each feed. New ids are not below ``start_ids`` (by table)."""
-    start_ids = start_ids or {"svc_members": 1, "svc_bookings": 1}
+    outcomes of each feed. New ids are not below ``start_ids`` (by table). ``repeated`` is false
+    if no stored booking comes twice, as in the snapshots that cycles publish.
+
+    Members and bookings that no request can touch go from the old snapshot to the new one
+    without a shuffle; the three steps work on the others."""
+    ensure_checkpoint_dir(spark)
     members, bookings, items = (read_table(spark, state, f"svc_{t}") for t in ("members", "bookings", "booking_items"))
+    if repeated:
+        bookings = distinct_by_key(bookings, "booking_id").checkpoint()
     member_reqs, member_bad = _quarantine(feeds["svc_member_requests"], ["request_seq", "email", "full_name"])
     booking_reqs, booking_bad = _quarantine(feeds["svc_booking_requests"],
                                             ["request_seq", "member_id", "start_time", "end_time", "status"])
     cancel_reqs, cancel_bad = _quarantine(feeds["svc_cancel_requests"], ["request_seq", "booking_id"])
-    upserts, members2 = sw.upsert_members(members, member_reqs, as_of, start_ids["svc_members"])
-    upserts = upserts.checkpoint()
-    members2 = members2.checkpoint()
-    cascade, bookings2 = sw.deactivation_cancellations(upserts, bookings, as_of)
-    bookings2 = bookings2.checkpoint()
-    admitted, bookings3 = sw.admit_booking_requests(booking_reqs, members2, bookings2, as_of, start_id=start_ids["svc_bookings"])
-    bookings3 = bookings3.checkpoint()
+    stored = {"svc_members": members, "svc_bookings": bookings, "svc_booking_items": items}
+    free = {name: max(n, (start_ids or {}).get(name, 1)) for name, n in id_counters(stored, "svc").items()}
+    asked, other_members = split_touched(members, {c: member_reqs.select(c) for c in ("member_id", "email")})
+    upserts, asked = sw.upsert_members(asked.checkpoint(), member_reqs, as_of, free["svc_members"])
+    upserts, asked = upserts.checkpoint(), asked.checkpoint()
+    named = booking_reqs.select("booking_id").unionByName(cancel_reqs.select("booking_id"))
+    touched, other_bookings = split_touched(bookings, {"booking_id": named, "member_id": sw.deactivations(upserts).select("member_id")})
+    cascade, touched = sw.deactivation_cancellations(upserts, touched.checkpoint(), as_of)
+    members = other_members.unionByName(asked)
+    admitted, touched = sw.admit_booking_requests(booking_reqs, members, touched.checkpoint(), as_of, start_id=free["svc_bookings"],
+                                                  unnamed=other_bookings)
     admitted = admitted.checkpoint()
-    cancels, bookings4 = sw.cancel_bookings(bookings3, cancel_reqs, as_of)
-    bookings4 = bookings4.checkpoint()
-    tables = {"svc_members": members2, "svc_bookings": bookings4, "svc_booking_items": items}
-    counters = {name: max(free, start_ids.get(name, 1)) for name, free in id_counters(tables, "svc").items()}
+    cancels, touched = sw.cancel_bookings(touched.checkpoint(), cancel_reqs, as_of)
+    touched = touched.checkpoint()
+    counters = free | {"svc_members": max(free["svc_members"], hw.id_floor((asked, "member_id"))),
+                       "svc_bookings": max(free["svc_bookings"], hw.id_floor((touched, "booking_id")))}
     snap = _publish(spark, out, "svc", {
-        **tables,
+        "svc_members": members, "svc_bookings": other_bookings.unionByName(touched), "svc_booking_items": items,
         "rejects_member_requests": _rejects(upserts), "rejects_booking_requests": _rejects(admitted),
         "rejects_cancel_requests": _rejects(cancels), "deactivation_cancellations": cascade,
         "quarantine_member_requests": member_bad, "quarantine_booking_requests": booking_bad,
@@ -167,7 +179,7 @@ def svc_successive_cycles(spark: SparkSession, path: str, out: str | None = None
     start_ids = {table: hw.id_floor(*columns) for table, columns in named.items()}
     state, rows = path, []
     for week, requests, as_of in _weeks(feeds):
-        state, outcomes = _service_cycle(spark, state, requests, as_of, out, start_ids)
+        state, outcomes = _service_cycle(spark, state, requests, as_of, out, start_ids, repeated=state == path)
         sizes = {r.table_name: r for r in manifest(spark, state).collect()}
         rows.append((week, *_decided(outcomes["members"]), spark.read.parquet(f"{state}/deactivation_cancellations").count(),
                      *_decided(outcomes["bookings"]), *_decided(outcomes["cancels"]), sizes["svc_members"].row_count, sizes["svc_bookings"].row_count))

@@ -323,11 +323,15 @@ def _fold_admissions(rows: list[dict]) -> list[tuple]:
 
 def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: DataFrame,
                            as_of: str | dt.datetime = DEFAULT_AS_OF,
-                           bucket_seconds: int = 86400, start_id: int = 1) -> tuple[DataFrame, DataFrame]:
+                           bucket_seconds: int = 86400, start_id: int = 1,
+                           unnamed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply booking inserts and updates in request order: validation rules first,
     then no overlap with the member's other active bookings. Returns
     ``(outcomes, new_bookings)``; new ids are not below ``start_id``.
 
+    ``unnamed`` holds further stored bookings, with ids below ``start_id``, that no request
+    names. They block requests like all others but are not part of ``new_bookings``.
+
     Stored bookings that no request touches never change, so a request that
     overlaps one of them is rejected by a time-bucketed join. The remaining
     requests, with the stored bookings they update, form islands of requests that
@@ -343,7 +347,8 @@ def admit_booking_requests(requests: DataFrame, members: DataFrame, bookings: Da
     dynamic = distinct_by_key(bookings.join(touched, "booking_id", "left_semi"), "booking_id",
                               ["member_id", "start_time", "end_time", "status"])
     active = F.col("status").isin(*SVC_ACTIVE)
-    near = near_rows(bookings.filter(active), "member_id", "start_time", "end_time", cands.filter(active), "start_time", "end_time", bucket_seconds)
+    stored = bookings if unnamed is None else bookings.unionByName(unnamed)
+    near = near_rows(stored.filter(active), "member_id", "start_time", "end_time", cands.filter(active), "start_time", "end_time", bucket_seconds)
     static = (distinct_by_key(near, "booking_id", ["member_id", "start_time", "end_time"])
               .join(touched, "booking_id", "left_anti")
               .select("member_id", F.col("start_time").alias("_s"), F.col("end_time").alias("_e")).checkpoint())

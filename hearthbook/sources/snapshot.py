@@ -51,7 +51,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, model:
     has been committed."""
     base = f"{root.rstrip('/')}/{model}/snapshots/{new_snapshot_id()}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{base}/{name}")
     ids = next_id if isinstance(next_id, dict) else {name: next_id for name in tables}
     counts = [(name, spark.read.parquet(f"{base}/{name}").count(), ids.get(name)) for name in tables]
     spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
