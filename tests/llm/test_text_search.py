@@ -35,6 +35,18 @@ def test_equals_scoring_every_document(spark, texts, monkeypatch, group):
     assert {(r.query_id, r["rank"]): r.doc_id for r in found} == brute_force(rows, queries, 5)
 
 
+def test_texts_are_read_once_for_all_groups(spark, texts, monkeypatch, tmp_path):
+    monkeypatch.setattr(text_search, "GROUP_TERMS", 200)
+    random.seed(5)
+    # Made-up texts in two languages that share no word but one.
+    rows = [(i, " ".join(["and", *(f"{'ab'[i % 2]}{int(random.paretovariate(0.8))}" for _ in range(40))])) for i in range(300)]
+    texts(rows).write.parquet(str(tmp_path / "texts"))
+    queries = [(i, t) for i, t in rows if i % 15 == 0]
+    found = text_search.top_documents(spark.read.parquet(str(tmp_path / "texts")), spark.createDataFrame(queries, "query_id long, text string"), k=5)
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+    assert {(r.query_id, r["rank"]): r.doc_id for r in found.collect()} == brute_force(rows, queries, 5)
+
+
 def test_repeated_rows_take_one_place(spark, texts):
     rows = [(i, "w " * (i + 1) + f"x{i}") for i in range(20)]
     query = spark.createDataFrame([(1, "w")], "query_id long, text string")
